@@ -46,9 +46,9 @@ def remove_chars(col: Column | str, chars: str) -> Column:
 
 def iso_date(col: Column | str) -> Column:
     """ISO 'yyyy-MM-dd' text as a date; empty or unreadable text becomes NULL."""
-    return F.try_to_date(as_col(col), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(as_col(col), "yyyy-MM-dd")
 
 
 def english_date(col: Column | str, fmt: str = ENGLISH_LONG_DATE) -> Column:
     """Dates written as 'January 7, 2018'; other text becomes NULL."""
-    return F.try_to_date(as_col(col), F.lit(fmt))
+    return F.try_to_date(as_col(col), fmt)
