@@ -62,10 +62,10 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str, ordered: bool = Fal
     if ordered:
         g = [tuple(_norm(v) for v in r.asDict(recursive=True).values()) for r in got]
         w = [tuple(_norm(v) for v in r) for r in want]
-        assert g == w, f"order differs: {g[:5]} vs {w[:5]}"
+        assert g == w, f"order differs: {str(g[:3])[:1000]} vs {str(w[:3])[:1000]}"
     else:
         g, w = normalized(got), normalized(want)
         assert len(g) == len(w), f"row counts differ: spark {len(g)} duckdb {len(w)}"
         diff = [(a, b) for a, b in zip(g, w) if a != b]
-        assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+        assert not diff, f"{len(diff)} rows differ, first: {str(diff[:2])[:2000]}"
     return len(got)
