@@ -73,25 +73,34 @@ def _batch_numbers(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
                                .cast("int")).drop("__in_page", "__offset")
 
 
-def movie_records(api_titles: DataFrame, first_day: str = MOVIE_FIRST_DAY, last_day: str = MOVIE_LAST_DAY,
-                  size: int = BATCH_SIZE) -> DataFrame:
-    """Flat drama-and-romance movie records released in [first_day, last_day], numbered
-    into JSON batches of ``size``. Re-fetched and repeated results stay separate rows."""
+def movie_rows(api_titles: DataFrame, first_day: str = MOVIE_FIRST_DAY, last_day: str = MOVIE_LAST_DAY) -> DataFrame:
+    """Flat drama-and-romance movie records released in [first_day, last_day].
+    Re-fetched and repeated results stay separate rows."""
     released = iso_date("release_date")
     movies = drama_romance(api_titles.filter(F.col("media_type") == "movie")) \
         .filter(released.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    flat = movies.select("page", "position", "id", "title", "release_date", "original_language", "overview",
+    return movies.select("page", "position", "id", "title", "release_date", "original_language", "overview",
                          "popularity", "vote_average", "vote_count", F.col("runtime").alias("duration"),
                          lead_name("cast").alias("main_actor"))
-    return _batch_numbers(flat, size).select(*flat.columns, "batch")
 
 
-def series_records(api_titles: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Flat drama-and-romance series records, any air date, in batches of ``size``
-    numbered separately from movies."""
+def series_rows(api_titles: DataFrame) -> DataFrame:
+    """Flat drama-and-romance series records, any air date."""
     series = drama_romance(api_titles.filter(F.col("media_type") == "tv"))
-    flat = series.select("page", "position", "id", "name", "first_air_date", "original_language", "overview",
+    return series.select("page", "position", "id", "name", "first_air_date", "original_language", "overview",
                          "popularity", "vote_average", "vote_count", lead_name("cast").alias("main_actor"))
+
+
+def movie_records(api_titles: DataFrame, first_day: str = MOVIE_FIRST_DAY, last_day: str = MOVIE_LAST_DAY,
+                  size: int = BATCH_SIZE) -> DataFrame:
+    """Movie records numbered into JSON batches of ``size`` in (page, position) order."""
+    flat = movie_rows(api_titles, first_day, last_day)
+    return _batch_numbers(flat, size).select(*flat.columns, "batch")
+
+
+def series_records(api_titles: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Series records in batches of ``size``, numbered separately from movies."""
+    flat = series_rows(api_titles)
     return _batch_numbers(flat, size).select(*flat.columns, "batch")
 
 

@@ -20,8 +20,8 @@ from quarry.functions.nested import lead_name
 from quarry.functions.parse import iso_date, whole_number
 from quarry.operators.sets import union_tagged
 from quarry.plans.catalog import trusted_movies
-from quarry.plans.media import (MOVIE_FIRST_DAY, MOVIE_LAST_DAY, api_titles_latest, drama_romance, movie_records,
-                                series_records)
+from quarry.plans.media import (MOVIE_FIRST_DAY, MOVIE_LAST_DAY, api_titles_latest, drama_romance, movie_rows,
+                                series_rows)
 from quarry.sources.tables import read_table
 
 MOVIE_KIND, SERIES_KIND = "Filme", "Serie"
@@ -75,8 +75,8 @@ def fact_ratings(shows: DataFrame) -> DataFrame:
 
 def shows_from_titles(api_titles: DataFrame, catalog: DataFrame) -> DataFrame:
     """The conformed shows built from stored responses and the raw catalog."""
-    movies = movie_runtime(movie_records(api_titles), trusted_movies(catalog))
-    return shows_conformed(movies, series_records(api_titles))
+    movies = movie_runtime(movie_rows(api_titles), trusted_movies(catalog))
+    return shows_conformed(movies, series_rows(api_titles))
 
 
 def publish_star_schema(shows: DataFrame, dim_show_path: str, dim_actor_path: str, fact_path: str) -> DataFrame:
@@ -210,7 +210,7 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_movie_runtime_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return movie_runtime(movie_records(_api(spark, folder)), trusted_movies(_catalog(spark, folder)))
+    return movie_runtime(movie_rows(_api(spark, folder)), trusted_movies(_catalog(spark, folder)))
 
 
 def star_shows_conformed_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,8 +239,8 @@ def star_schema_job_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.session import work_folder
     out = work_folder(spark, "star-schema")
     api, catalog = _api(spark, folder), _catalog(spark, folder)
-    movie_records(api).drop("batch").write.mode("overwrite").parquet(f"{out}/trusted/movies")
-    series_records(api).drop("batch").write.mode("overwrite").parquet(f"{out}/trusted/series")
+    movie_rows(api).write.mode("overwrite").parquet(f"{out}/trusted/movies")
+    series_rows(api).write.mode("overwrite").parquet(f"{out}/trusted/series")
     trusted_movies(catalog).write.mode("overwrite").parquet(f"{out}/trusted/catalog_movies")
     return star_schema_job(spark, f"{out}/trusted/movies", f"{out}/trusted/series", f"{out}/trusted/catalog_movies",
                            f"{out}/refined/dim_show", f"{out}/refined/dim_actor", f"{out}/refined/fact_ratings")
