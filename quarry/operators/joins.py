@@ -51,5 +51,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def exists_in(left: DataFrame, right: DataFrame, on: Column | str | Sequence[str], negate: bool = False) -> DataFrame:
-    """Rows of ``left`` with (or without) a match in ``right``; a semi or anti join."""
-    return left.join(right, on, "left_anti" if negate else "left_semi")
+    """Rows of ``left`` with (or without) a match in ``right``; a semi or anti join that
+    keeps ``left``'s columns in their order."""
+    return left.join(right, on, "left_anti" if negate else "left_semi").select(*left.columns)

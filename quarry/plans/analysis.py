@@ -106,13 +106,15 @@ def franchise_inflation_adjusted(latest: DataFrame, target_year: int = 2024) ->
     """Budget and revenue restated at ``target_year`` prices; NULL outside the index."""
     rows = franchise_budget_revenue(latest)
     index = price_index(latest.sparkSession)
-    target = index.filter(F.col("year") == target_year).select(F.col("level").alias("__target"))
-    levels = F.broadcast(index.join(target, how="inner").select(
-        F.col("year").alias("release_year"), (F.col("__target") / F.col("level")).alias("__factor")))
+    target = scalar(index.filter(F.col("year") == target_year), F.max("level"))
+    levels = F.broadcast(index.select(F.col("year").alias("release_year"), F.col("level").alias("__level")))
     joined = rows.join(levels, "release_year", "left")
+
+    def real(amount: str) -> Column:
+        return F.col(amount).cast("double") * target / F.col("__level")
+
     return joined.select("franchise_id", "franchise", "id", "title", "release_year", "budget", "revenue",
-                         (F.col("budget") * F.col("__factor")).alias("real_budget"),
-                         (F.col("revenue") * F.col("__factor")).alias("real_revenue"))
+                         real("budget").alias("real_budget"), real("revenue").alias("real_revenue"))
 
 
 def franchise_audience_share(latest: DataFrame) -> DataFrame:

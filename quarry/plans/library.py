@@ -174,3 +174,6 @@ def authors_most_published_from_tables(spark: SparkSession, folder: str) -> Data
 
 def authors_without_books_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return authors_without_books(read_table(spark, folder, "authors"), read_table(spark, folder, "books"))
+
+
+DISTINCT_BOOKS_SQL = "SELECT DISTINCT * FROM books"
