@@ -1,9 +1,10 @@
 """Join operators beyond a plain equi-join.
 
-Joins are left to Catalyst and adaptive execution: a side that turns out
-small at run time is broadcast, otherwise both sides shuffle on the key and
-skewed partitions are split. ``broadcast_if_small`` is the one place where a
-side is hinted, and only after its size has been checked.
+Joins are left to Catalyst and adaptive execution: a side whose size is
+known to be under the broadcast threshold (statically, or at run time from
+shuffle statistics) is broadcast, otherwise both sides shuffle on the key and
+skewed partitions are split. Plans hint a broadcast only for results with a
+fixed bound, such as a one-row pick.
 """
 
 from __future__ import annotations
@@ -13,10 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be hinted for broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def join_chain(df: DataFrame, links: Sequence[tuple[DataFrame, str | Sequence[str]]],
                how: str = "inner") -> DataFrame:
     """Joins a foreign-key chain: each (dimension, key) pair in turn."""
@@ -40,16 +37,6 @@ def override_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         .drop("__rk", "__rv", "__matched")
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side proven to hold at most ``limit`` rows.
-
-    The check counts the side once (one cheap job over a small table); a side
-    above the limit is returned unchanged and joined by shuffle.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def exists_in(left: DataFrame, right: DataFrame, on: Column | str | Sequence[str], negate: bool = False) -> DataFrame:
     """Rows of ``left`` with (or without) a match in ``right``; a semi or anti join that
     keeps ``left``'s columns in their order."""

@@ -91,11 +91,17 @@ def approx_frequent_names(names: DataFrame, support_percent: float = 1.0) -> Dat
     return counts.select("given_name", share.alias("est_share")).filter(F.col("est_share") >= support_percent)
 
 
-def export_names(names: DataFrame, target: str) -> None:
+def export_names(names: DataFrame, target: str, spread: int = 8) -> None:
     """Writes upper-cased names as JSON lines partitioned by sex, then birth_year as written,
-    replacing any earlier export. NULL values go to the default partition."""
+    replacing any earlier export. NULL values go to the default partition.
+
+    Rows are shuffled on (sex, birth_year, salt) with ``spread`` salt values, so
+    each output partition is written by at most ``spread`` tasks (bounding the
+    file count) and a very common (sex, year) is still split across tasks.
+    """
     rows = names.select(F.upper("given_name").alias("given_name"), "total", "sex", "birth_year")
-    rows.repartition("sex", "birth_year").write.mode("overwrite").partitionBy("sex", "birth_year") \
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(spread))
+    rows.repartition("sex", "birth_year", salt).write.mode("overwrite").partitionBy("sex", "birth_year") \
         .option("ignoreNullFields", False).json(target)
 
 

@@ -10,8 +10,8 @@ wrote, so no row is lost or applied twice across stops and restarts.
 * ``run_seller_revenue``: running completed revenue per seller, kept in
   Spark's state store and published as a versioned table.
 * ``run_daily_units``: daily completed units with a lateness rule decided
-  per row, so the totals do not depend on arrival order; late rows go to
-  their own table.
+  per row, so the totals do not depend on arrival order; each day is emitted
+  once the load clock passes its deadline, and late rows go to their own table.
 """
 
 from __future__ import annotations
@@ -89,8 +89,9 @@ def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root:
 
     Whether a row is late is decided from its own sale day and load time, so
     totals do not depend on the order rows arrive in. Each batch writes its
-    partial sums under ``partials/batch_id=<id>`` and its late rows under
-    ``late/batch_id=<id>``, both replaced if the batch is replayed.
+    partial sums under ``partials/batch_id=<id>``, its late rows under
+    ``late/batch_id=<id>`` and the days its load times closed under
+    ``closed/batch_id=<id>``, all replaced if the batch is replayed.
     """
     rows = _source(spark, source_dir, schema, max_files).filter(F.col("status") == F.lit(status)) \
         .withColumn("on_time", on_time(lateness_days))
@@ -105,18 +106,44 @@ def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root:
             partial.write.mode("overwrite").parquet(f"{out_root}/partials/batch_id={batch_id}")
             batch.filter(~F.col("on_time")).drop("on_time").write.mode("overwrite") \
                 .parquet(f"{out_root}/late/batch_id={batch_id}")
+            _emit_closed_days(batch.sparkSession, out_root, batch_id, lateness_days)
         finally:
             batch.unpersist()
 
     _run(rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
+def _deadline(lateness_days: int):
+    return F.to_timestamp(F.date_add(F.col("sold_on"), lateness_days + 1)).cast("timestamp_ntz")
+
+
+def _emit_closed_days(spark: SparkSession, out_root: str, batch_id: int, lateness_days: int) -> None:
+    """Writes the days whose deadline the load clock passed with this batch, with their
+    totals so far, under ``closed/batch_id=<id>``. The clock is the latest load time
+    seen; a replayed batch recomputes the same rows."""
+    partials = spark.read.parquet(f"{out_root}/partials").filter(F.col("batch_id") <= batch_id)
+    clocks = partials.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_loaded_at"))).alias("before"),
+                          F.max("max_loaded_at").alias("after"))
+    totals = partials.groupBy("sold_on").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.sum("n_on_time").cast("bigint").alias("n_on_time"), F.sum("n_late").cast("bigint").alias("n_late"))
+    deadline = _deadline(lateness_days)
+    closed = totals.join(F.broadcast(clocks), (deadline <= F.col("after"))
+                         & (F.col("before").isNull() | (deadline > F.col("before"))), "left_semi")
+    closed.write.mode("overwrite").parquet(f"{out_root}/closed/batch_id={batch_id}")
+
+
+def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
+    """Days emitted as closed, each once, with the batch that closed it."""
+    return spark.read.parquet(f"{out_root}/closed")
+
+
 def daily_units(spark: SparkSession, out_root: str, lateness_days: int = 2) -> DataFrame:
     """Per-day totals over all written batches, with ``closed`` true once the load clock
     (the latest load time seen) has passed the day's lateness deadline."""
     partials = spark.read.parquet(f"{out_root}/partials")
     clock = partials.select(F.max("max_loaded_at")).scalar()
-    deadline = F.to_timestamp(F.date_add(F.col("sold_on"), lateness_days + 1)).cast("timestamp_ntz")
+    deadline = _deadline(lateness_days)
     return partials.groupBy("sold_on").agg(
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
         F.sum("n_on_time").cast("bigint").alias("n_on_time"), F.sum("n_late").cast("bigint").alias("n_late")) \

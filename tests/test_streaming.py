@@ -75,4 +75,6 @@ def test_daily_units_do_not_depend_on_arrival_order(spark, scratch):
         daily = jobs.daily_units(spark, out).collect()
         results.append(sorted((str(r.sold_on), r.units, r.n_on_time, r.n_late, r.closed) for r in daily))
         assert jobs.late_rows(spark, out).count() == 1
+        closed = jobs.closed_days(spark, out).collect()
+        assert [str(r.sold_on) for r in closed] == ["2024-01-10"]
     assert results[0] == results[1] == [("2024-01-10", 12, 2, 1, True), ("2024-01-20", 2, 1, 0, False)]
