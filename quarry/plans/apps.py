@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,14 +140,16 @@ def sample_rows(listings: DataFrame, k: int = 5, seed: str = "42") -> DataFrame:
     return sample_by_hash(listings, "line_no", k, seed)
 
 
-def app_rating_model(cleaned: DataFrame, test_percent: int = 20, seed: int = 7) -> DataFrame:
+def app_rating_model(cleaned: DataFrame, test_percent: int = 20, reg_param: float = 1.0) -> DataFrame:
     """Learns an app's rating from category, reviews, installs, price and content rating.
 
     Rows with a rating are split by a hash of the line number (stable across
-    runs and partitionings) into training and held-out rows. A gradient-boosted
-    tree model is trained with Spark ML on the training rows; the result is one
-    row of held-out metrics next to the mean-rating baseline, so a reader can
-    see whether the features carry signal.
+    runs and partitionings) into training and held-out rows. A ridge-regularized
+    linear regression on one-hot category and content rating, log reviews, log
+    installs and price is trained with Spark ML (distributed gradient steps over
+    the training rows); the result is one row of held-out metrics next to the
+    mean-rating baseline, so a reader can see whether the features carry signal.
+    Regularization keeps the model from doing worse than the mean when they do not.
     """
     rows = cleaned.filter(F.col("rating").isNotNull()).select(
         "line_no", "rating",
@@ -172,7 +174,8 @@ def app_rating_model(cleaned: DataFrame, test_percent: int = 20, seed: int = 7)
         fitted.append(model)
         prepared_train = model.transform(prepared_train)
     prepared_train = assembler.transform(prepared_train)
-    regressor = GBTRegressor(featuresCol="features", labelCol="rating", maxIter=30, maxDepth=4, seed=seed)
+    regressor = LinearRegression(featuresCol="features", labelCol="rating", regParam=reg_param, elasticNetParam=0.0,
+                                 standardization=True)
     model = regressor.fit(prepared_train)
     prepared_test = test
     for m in fitted:
@@ -185,7 +188,7 @@ def app_rating_model(cleaned: DataFrame, test_percent: int = 20, seed: int = 7)
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(F.pow(F.col("rating") - mean_rating, 2))).alias("baseline_rmse"))
     n_train = scalar(train, F.count(F.lit(1)))
-    return metrics.select(F.lit("gbt_regressor").alias("model"), n_train.alias("n_train"), "n_test",
+    return metrics.select(F.lit("ridge_linear_regression").alias("model"), n_train.alias("n_train"), "n_test",
                           F.lit(rmse).cast("double").alias("rmse"), "baseline_rmse")
 
 

@@ -94,6 +94,20 @@ def api_catalog_title_match(api_titles: DataFrame, catalog: DataFrame) -> DataFr
                       F.coalesce("n_loose", F.lit(0)).alias("n_loose"))
 
 
+API_CATALOG_TITLE_MATCH_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY media_type, id
+                                              ORDER BY fetched_at DESC, page, position) AS rn FROM api_titles)
+  WHERE rn = 1 AND media_type = 'movie' AND title IS NOT NULL),
+refs AS (SELECT DISTINCT title_ref, primary_title FROM title_catalog WHERE source_file = 'movies.csv')
+SELECT m.id, m.title,
+       (SELECT count(DISTINCT r.title_ref) FROM refs r WHERE r.primary_title = m.title) AS n_exact,
+       (SELECT count(DISTINCT r.title_ref) FROM refs r
+        WHERE lower(trim(r.primary_title)) = lower(trim(m.title))) AS n_loose
+FROM latest m
+"""
+
+
 def artist_collaboration_components(catalog: DataFrame) -> DataFrame:
     """Connected groups of artists linked by shared titles; see ``quarry.operators.graph``."""
     from quarry.operators.graph import connected_components

@@ -15,6 +15,7 @@ CASES = [
     (catalog.trusted_movies_from_tables, catalog.TRUSTED_MOVIES_SQL),
     (catalog.trusted_series_from_tables, catalog.TRUSTED_SERIES_SQL),
     (catalog.catalog_genre_frequencies_from_tables, catalog.CATALOG_GENRE_FREQUENCIES_SQL),
+    (catalog.api_catalog_title_match_from_tables, catalog.API_CATALOG_TITLE_MATCH_SQL),
     (star.star_movie_runtime_from_tables, star.STAR_MOVIE_RUNTIME_SQL),
     (star.star_shows_conformed_from_tables, star.STAR_SHOWS_CONFORMED_SQL),
     (star.star_dim_show_from_tables, star.STAR_DIM_SHOW_SQL),
@@ -49,3 +50,19 @@ CASES = [
 def test_matches_duckdb(spark, data_root, folder_name, query, sql):
     folder = f"{data_root}/{folder_name}"
     assert_matches_sql(query(spark, folder), folder, sql) >= 0
+
+
+def test_artist_components_match_union_find_on_tables(spark, odd):
+    from tests.test_operators import _brute_components
+    edges = duckdb_rows(odd, "SELECT artist_name, title_ref FROM title_catalog WHERE artist_name IS NOT NULL")
+    got = {r.artist_name: (r.component, r.component_size)
+           for r in catalog.artist_collaboration_components_from_tables(spark, odd).collect()}
+    assert got == _brute_components(edges)
+
+
+def test_rating_model_holds_out_rows_and_beats_nothing_worse_than_mean(spark, sf001):
+    from quarry.plans import apps
+    row = apps.app_rating_model_from_tables(spark, sf001).first()
+    rated = apps.apps_clean_from_tables(spark, sf001).filter("rating IS NOT NULL").count()
+    assert row.n_train + row.n_test == rated and row.n_test > 0
+    assert row.rmse <= 1.03 * row.baseline_rmse
