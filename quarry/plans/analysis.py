@@ -117,6 +117,21 @@ def franchise_inflation_adjusted(latest: DataFrame, target_year: int = 2024) ->
                          real("budget").alias("real_budget"), real("revenue").alias("real_revenue"))
 
 
+def franchise_profit_ranking(latest: DataFrame, target_year: int = 2024) -> DataFrame:
+    """Franchises by inflation-adjusted revenue minus budget, over movies with both known.
+
+    Per franchise: movies counted, real budget and revenue summed, their
+    difference; most profitable first, ties by franchise id.
+    """
+    rows = franchise_inflation_adjusted(latest, target_year) \
+        .filter(F.col("real_budget").isNotNull() & F.col("real_revenue").isNotNull())
+    totals = rows.groupBy("franchise_id").agg(
+        F.max("franchise").alias("franchise"), F.count(F.lit(1)).alias("n_movies"),
+        F.sum("real_budget").alias("real_budget"), F.sum("real_revenue").alias("real_revenue"))
+    return totals.withColumn("real_profit", F.col("real_revenue") - F.col("real_budget")) \
+        .orderBy(F.col("real_profit").desc(), F.col("franchise_id").asc())
+
+
 def franchise_audience_share(latest: DataFrame) -> DataFrame:
     """Each franchise movie's share of its franchise's votes and popularity.
 
@@ -202,6 +217,10 @@ def franchise_inflation_adjusted_from_tables(spark: SparkSession, folder: str) -
     return franchise_inflation_adjusted(_latest(spark, folder))
 
 
+def franchise_profit_ranking_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return franchise_profit_ranking(_latest(spark, folder))
+
+
 def franchise_audience_share_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return franchise_audience_share(_latest(spark, folder))
 
@@ -273,3 +292,15 @@ SELECT count(*) AS n,
        CASE WHEN count(*) >= 2 AND var_pop(runtime) > 0 AND var_pop(vote_average) > 0
             THEN regr_r2(vote_average, runtime) END AS r2
 FROM latest WHERE media_type = 'movie' AND runtime > 0 AND vote_count > 0 AND vote_average IS NOT NULL"""
+FRANCHISE_PROFIT_RANKING_SQL = _LATEST_SQL + """,
+idx AS (SELECT y AS year, 100 + 5 * (y - 1960) AS level FROM range(1960, 2025) t(y)),
+rows AS (SELECT collection.id AS franchise_id, collection.name AS franchise,
+                CAST(year(TRY_CAST(release_date AS DATE)) AS INTEGER) AS release_year,
+                nullif(budget, 0) AS budget, nullif(revenue, 0) AS revenue FROM fm),
+adj AS (SELECT r.franchise_id, r.franchise,
+               r.budget * (SELECT level FROM idx WHERE year = 2024) / CAST(i.level AS DOUBLE) AS real_budget,
+               r.revenue * (SELECT level FROM idx WHERE year = 2024) / CAST(i.level AS DOUBLE) AS real_revenue
+        FROM rows r JOIN idx i ON r.release_year = i.year)
+SELECT franchise_id, max(franchise) AS franchise, count(*) AS n_movies, sum(real_budget) AS real_budget,
+       sum(real_revenue) AS real_revenue, sum(real_revenue) - sum(real_budget) AS real_profit
+FROM adj WHERE real_budget IS NOT NULL AND real_revenue IS NOT NULL GROUP BY franchise_id"""

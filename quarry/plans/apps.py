@@ -146,8 +146,8 @@ def app_rating_model(cleaned: DataFrame, test_percent: int = 20, reg_param: floa
     Rows with a rating are split by a hash of the line number (stable across
     runs and partitionings) into training and held-out rows. A ridge-regularized
     linear regression on one-hot category and content rating, log reviews, log
-    installs and price is trained with Spark ML (distributed gradient steps over
-    the training rows); the result is one row of held-out metrics next to the
+    installs and price is trained with Spark ML (its normal equations are summed
+    across the training rows' partitions); the result is one row of held-out metrics next to the
     mean-rating baseline, so a reader can see whether the features carry signal.
     Regularization keeps the model from doing worse than the mean when they do not.
     """

@@ -116,6 +116,37 @@ def artist_collaboration_components(catalog: DataFrame) -> DataFrame:
         .select(F.col("member").alias("artist_name"), F.col("component"), F.col("component_size"))
 
 
+def catalog_runtime_by_genre(catalog: DataFrame, source_file: str = MOVIES_FILE) -> DataFrame:
+    """Runtime statistics per single genre over distinct catalog titles.
+
+    A title's runtime is the largest of its rows' readable runtimes; titles
+    without one are left out. Genre pieces follow the rules of the genre
+    frequencies. Titles are reduced before genres are exploded, so a title
+    with hundreds of credit rows counts once.
+    """
+    rows = catalog.filter(F.col("source_file") == source_file)
+    titles = rows.groupBy("title_ref").agg(F.max(whole_number("runtime_minutes", "int")).alias("runtime")) \
+        .filter(F.col("runtime").isNotNull())
+    genres = rows.select("title_ref", F.explode(F.split("genres", ",")).alias("genre")) \
+        .filter((F.trim("genre") != "") & (F.col("genre") != MISSING)).distinct()
+    return genres.join(titles, "title_ref").groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n_titles"), F.avg("runtime").alias("mean_runtime"),
+        F.min("runtime").alias("min_runtime"), F.max("runtime").alias("max_runtime"))
+
+
+CATALOG_RUNTIME_BY_GENRE_SQL = """
+WITH titles AS (SELECT title_ref, max(TRY_CAST(runtime_minutes AS INTEGER)) AS runtime FROM title_catalog
+                WHERE source_file = 'movies.csv' GROUP BY title_ref),
+genres AS (SELECT DISTINCT title_ref, genre
+           FROM (SELECT title_ref, unnest(string_split(genres, ',')) AS genre FROM title_catalog
+                 WHERE source_file = 'movies.csv')
+           WHERE trim(genre) <> '' AND genre <> '\\N')
+SELECT genre, count(*) AS n_titles, avg(runtime) AS mean_runtime, min(runtime) AS min_runtime,
+       max(runtime) AS max_runtime
+FROM genres JOIN titles USING (title_ref) WHERE runtime IS NOT NULL GROUP BY genre
+"""
+
+
 def trusted_movies_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return trusted_movies(read_table(spark, folder, "title_catalog"))
 
@@ -134,3 +165,7 @@ def api_catalog_title_match_from_tables(spark: SparkSession, folder: str) -> Dat
 
 def artist_collaboration_components_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return artist_collaboration_components(read_table(spark, folder, "title_catalog"))
+
+
+def catalog_runtime_by_genre_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_runtime_by_genre(read_table(spark, folder, "title_catalog"))

@@ -46,8 +46,14 @@ def upper_names(names: DataFrame) -> DataFrame:
 
 
 def names_latest_first(names: DataFrame) -> DataFrame:
-    """Every row, names upper-cased, latest year first (NULL years last)."""
-    return upper_names(names).orderBy(F.col("birth_year").desc_nulls_last())
+    """Every row, names upper-cased, latest year first (NULL years last).
+
+    Name, sex and total follow the year as sort keys: they keep the order
+    reproducible and let the range partitioner split a very common year
+    across several tasks instead of sending all its rows to one.
+    """
+    return upper_names(names).orderBy(F.col("birth_year").desc_nulls_last(), F.col("given_name").asc_nulls_last(),
+                                      F.col("sex").asc_nulls_last(), F.col("total").asc_nulls_last())
 
 
 def names_top_by_sex(names: DataFrame) -> DataFrame:

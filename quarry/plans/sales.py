@@ -313,6 +313,50 @@ def approx_price_quantiles_by_channel(sales: DataFrame, accuracy: int = 10_000)
                                         for i, name in enumerate(("p50", "p90", "p99"))])
 
 
+def seller_monthly_revenue(sales: DataFrame, sellers: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Completed revenue and commission per seller and calendar month of the sale day.
+
+    Aggregated per (seller, month) before the join with sellers, so the join
+    carries one row per seller-month; commission rounds half up to cents.
+    """
+    monthly = completed(sales, status).groupBy("seller_id", F.trunc("sold_on", "month").alias("month")) \
+        .agg(_exact_sum(_amount()).alias("revenue"))
+    rates = sellers.select("seller_id", "seller_name", "commission_pct")
+    commission = F.round(F.col("revenue") * F.col("commission_pct") / F.lit(100), 2).cast("decimal(38,2)")
+    return monthly.join(rates, "seller_id").select("seller_id", "seller_name", "month", "revenue",
+                                                   commission.alias("commission")) \
+        .orderBy("seller_id", "month")
+
+
+SELLER_MONTHLY_REVENUE_SQL = """
+SELECT s.seller_id, s.seller_name, r.month, CAST(r.revenue AS DECIMAL(38,2)) AS revenue,
+       CAST(round(r.revenue * s.commission_pct * 0.01, 2) AS DECIMAL(38,2)) AS commission
+FROM (SELECT seller_id, CAST(date_trunc('month', sold_on) AS DATE) AS month,
+             coalesce(sum(quantity * unit_price), 0) AS revenue
+      FROM sale_records WHERE status = 'Concluído' GROUP BY ALL) r
+JOIN sellers s USING (seller_id)
+"""
+
+
+def late_load_share_by_state(sales: DataFrame, lateness_days: int = 2) -> DataFrame:
+    """Per state as written: sale rows, rows loaded after their day plus ``lateness_days``
+    (at or after midnight starting day sold_on + lateness + 1), and the late percentage."""
+    deadline = F.to_timestamp(F.date_add(F.col("sold_on"), lateness_days + 1)).cast("timestamp_ntz")
+    counts = sales.groupBy("state").agg(F.count(F.lit(1)).alias("n_rows"),
+                                        F.count_if(F.col("loaded_at") >= deadline).alias("n_late"))
+    return counts.withColumn("late_share", F.lit(100.0) * F.col("n_late") / F.col("n_rows")) \
+        .orderBy(F.col("late_share").desc(), F.col("state").asc_nulls_last())
+
+
+LATE_LOAD_SHARE_BY_STATE_SQL = """
+SELECT state, count(*) AS n_rows,
+       count(*) FILTER (WHERE loaded_at >= CAST(sold_on + INTERVAL 3 DAY AS TIMESTAMP)) AS n_late,
+       100.0 * count(*) FILTER (WHERE loaded_at >= CAST(sold_on + INTERVAL 3 DAY AS TIMESTAMP)) / count(*)
+         AS late_share
+FROM sale_records GROUP BY state
+"""
+
+
 # -- table-level entry points: each reads its tables from a folder ----------
 
 def seller_commissions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,3 +420,11 @@ def approx_distinct_customers_by_state_from_tables(spark: SparkSession, folder:
 
 def approx_price_quantiles_by_channel_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return approx_price_quantiles_by_channel(read_table(spark, folder, "sale_records"))
+
+
+def seller_monthly_revenue_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_monthly_revenue(read_table(spark, folder, "sale_records"), read_table(spark, folder, "sellers"))
+
+
+def late_load_share_by_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return late_load_share_by_state(read_table(spark, folder, "sale_records"))

@@ -12,7 +12,6 @@ fetch, one catalog runtime per title, so counts are not inflated.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from quarry.operators.sets import union_tagged
 from quarry.plans.catalog import trusted_movies
 from quarry.plans.media import (MOVIE_FIRST_DAY, MOVIE_LAST_DAY, api_titles_latest, drama_romance, movie_rows,
                                 series_rows)
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 MOVIE_KIND, SERIES_KIND = "Filme", "Serie"
@@ -82,18 +82,17 @@ def shows_from_titles(api_titles: DataFrame, catalog: DataFrame) -> DataFrame:
 def publish_star_schema(shows: DataFrame, dim_show_path: str, dim_actor_path: str, fact_path: str) -> DataFrame:
     """Publishes the three tables as Parquet, each replacing its previous version.
 
-    The shared input is persisted (memory, spilling to disk) so the three
-    writes read it once; it is released afterwards. Returns each table's name
-    and the row count read back from what was written.
+    The shared input is checkpointed once to the cluster's checkpoint folder,
+    so the three writes read it once and a lost executor does not send them
+    back to the sources. Returns each table's name and the row count read back
+    from what was written.
     """
-    shared = shows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outputs = [("dim_show", dim_show(shared), dim_show_path), ("dim_actor", dim_actor(shared), dim_actor_path),
-                   ("fact_ratings", fact_ratings(shared), fact_path)]
-        for _, table, path in outputs:
-            table.write.mode("overwrite").parquet(path)
-    finally:
-        shared.unpersist()
+    checkpoint_root(shows.sparkSession)
+    shared = shows.checkpoint(eager=True)
+    outputs = [("dim_show", dim_show(shared), dim_show_path), ("dim_actor", dim_actor(shared), dim_actor_path),
+               ("fact_ratings", fact_ratings(shared), fact_path)]
+    for _, table, path in outputs:
+        table.write.mode("overwrite").parquet(path)
     spark = shows.sparkSession
     counts = None
     for name, _, path in outputs:

@@ -31,9 +31,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return (1, "nan")
-        return (2, round(value, 6))
+        return (2, float(f"{value:.9g}"))
     if isinstance(value, decimal.Decimal):
-        return (2, round(float(value), 6))
+        return (2, float(f"{float(value):.9g}"))
     if isinstance(value, bool):
         return (3, int(value))
     if isinstance(value, int):

@@ -16,6 +16,8 @@ CASES = [
     (catalog.trusted_series_from_tables, catalog.TRUSTED_SERIES_SQL),
     (catalog.catalog_genre_frequencies_from_tables, catalog.CATALOG_GENRE_FREQUENCIES_SQL),
     (catalog.api_catalog_title_match_from_tables, catalog.API_CATALOG_TITLE_MATCH_SQL),
+    (catalog.catalog_runtime_by_genre_from_tables, catalog.CATALOG_RUNTIME_BY_GENRE_SQL),
+    (analysis.franchise_profit_ranking_from_tables, analysis.FRANCHISE_PROFIT_RANKING_SQL),
     (star.star_movie_runtime_from_tables, star.STAR_MOVIE_RUNTIME_SQL),
     (star.star_shows_conformed_from_tables, star.STAR_SHOWS_CONFORMED_SQL),
     (star.star_dim_show_from_tables, star.STAR_DIM_SHOW_SQL),

@@ -29,6 +29,8 @@ CASES = [
     (sales.sales_exact_dedupe_from_tables, sales.SALES_EXACT_DEDUPE_SQL),
     (sales.sales_current_version_from_tables, sales.SALES_CURRENT_VERSION_SQL),
     (sales.mask_columns_from_tables, sales.MASK_COLUMNS_SQL),
+    (sales.seller_monthly_revenue_from_tables, sales.SELLER_MONTHLY_REVENUE_SQL),
+    (sales.late_load_share_by_state_from_tables, sales.LATE_LOAD_SHARE_BY_STATE_SQL),
 ]
 
 
