@@ -104,12 +104,13 @@ def series_records(api_titles: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return _batch_numbers(flat, size).select(*flat.columns, "batch")
 
 
-_LEAD_SQL = """CASE WHEN len("cast") = 0 THEN 'N/A'
+# DuckDB expression for the lead actor of a cast list, used by the statements below.
+LEAD_NAME_SQL = """CASE WHEN len("cast") = 0 THEN 'N/A'
      ELSE list_sort(list_transform("cast", lambda c: {'o': c.credit_order, 'n': c.name}))[1].n END"""
 
 MOVIE_RECORDS_SQL = f"""
 SELECT page, position, id, title, release_date, original_language, overview, popularity, vote_average, vote_count,
-       runtime AS duration, {_LEAD_SQL} AS main_actor,
+       runtime AS duration, {LEAD_NAME_SQL} AS main_actor,
        CAST((row_number() OVER (ORDER BY page, position) - 1) // 100 AS INTEGER) AS batch
 FROM api_titles
 WHERE media_type = 'movie' AND list_contains(genre_ids, 18) AND list_contains(genre_ids, 10749)
@@ -118,7 +119,7 @@ WHERE media_type = 'movie' AND list_contains(genre_ids, 18) AND list_contains(ge
 
 SERIES_RECORDS_SQL = f"""
 SELECT page, position, id, name, first_air_date, original_language, overview, popularity, vote_average,
-       vote_count, {_LEAD_SQL} AS main_actor,
+       vote_count, {LEAD_NAME_SQL} AS main_actor,
        CAST((row_number() OVER (ORDER BY page, position) - 1) // 100 AS INTEGER) AS batch
 FROM api_titles
 WHERE media_type = 'tv' AND list_contains(genre_ids, 18) AND list_contains(genre_ids, 10749)

@@ -19,8 +19,8 @@ from quarry.functions.nested import lead_name
 from quarry.functions.parse import iso_date, whole_number
 from quarry.operators.sets import union_tagged
 from quarry.plans.catalog import trusted_movies
-from quarry.plans.media import (MOVIE_FIRST_DAY, MOVIE_LAST_DAY, api_titles_latest, drama_romance, movie_rows,
-                                series_rows)
+from quarry.plans.media import (LEAD_NAME_SQL, MOVIE_FIRST_DAY, MOVIE_LAST_DAY, api_titles_latest, drama_romance,
+                                movie_rows, series_rows)
 from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
@@ -134,19 +134,16 @@ def shows_unique(api_titles: DataFrame, catalog: DataFrame) -> DataFrame:
     return movies.unionByName(series)
 
 
-_LEAD_SQL = """CASE WHEN len("cast") = 0 THEN 'N/A'
-     ELSE list_sort(list_transform("cast", lambda c: {'o': c.credit_order, 'n': c.name}))[1].n END"""
-
 _STAR_STAGES_SQL = f"""
 WITH movies AS (
   SELECT page, position, id, title, release_date, original_language, overview, popularity, vote_average,
-         vote_count, runtime AS duration, {_LEAD_SQL} AS main_actor
+         vote_count, runtime AS duration, {LEAD_NAME_SQL} AS main_actor
   FROM api_titles
   WHERE media_type = 'movie' AND list_contains(genre_ids, 18) AND list_contains(genre_ids, 10749)
     AND TRY_CAST(release_date AS DATE) BETWEEN DATE '1980-01-01' AND DATE '1990-12-31'),
 series AS (
   SELECT id, name, first_air_date, original_language, overview, popularity, vote_average, vote_count,
-         {_LEAD_SQL} AS main_actor
+         {LEAD_NAME_SQL} AS main_actor
   FROM api_titles
   WHERE media_type = 'tv' AND list_contains(genre_ids, 18) AND list_contains(genre_ids, 10749)),
 catalog AS (
@@ -185,14 +182,14 @@ runtimes AS (
     AND regexp_matches(genres, '(^|[^A-Za-z0-9_])(Drama|Romance)([^A-Za-z0-9_]|$)')
   GROUP BY primary_title),
 uniq AS (
-  SELECT 'Filme' AS kind, l.id, l.title, l.original_language, l.overview, {_LEAD_SQL} AS main_actor,
+  SELECT 'Filme' AS kind, l.id, l.title, l.original_language, l.overview, {LEAD_NAME_SQL} AS main_actor,
          l.popularity, l.release_date, l.vote_average, l.vote_count,
          CASE WHEN r.primary_title IS NOT NULL THEN r.runtime ELSE CAST(l.runtime AS INTEGER) END AS runtime
   FROM latest l LEFT JOIN runtimes r ON l.title = r.primary_title
   WHERE l.media_type = 'movie'
     AND TRY_CAST(l.release_date AS DATE) BETWEEN DATE '1980-01-01' AND DATE '1990-12-31'
   UNION ALL
-  SELECT 'Serie', id, name, original_language, overview, {_LEAD_SQL}, popularity, first_air_date,
+  SELECT 'Serie', id, name, original_language, overview, {LEAD_NAME_SQL}, popularity, first_air_date,
          vote_average, vote_count, CAST(NULL AS INTEGER)
   FROM latest WHERE media_type = 'tv')
 """

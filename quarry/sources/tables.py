@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; Parquet keeps filter pushdown and column pruning."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).sale_records``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self._spark, self._folder, name)
