@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.common import session_timestamps
 from quarry.functions.nested import has_all, lead_name
 from quarry.functions.parse import iso_date
 from quarry.operators.sets import newest_per_key
@@ -149,7 +150,7 @@ GROUP BY word
 
 
 def api_titles_latest_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return api_titles_latest(read_table(spark, folder, "api_titles"))
+    return session_timestamps(api_titles_latest(read_table(spark, folder, "api_titles")))
 
 
 def movie_records_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.common import session_timestamps
 from quarry.functions.hashing import sha1_hex
 from quarry.operators.relational import scalar, top_k
 from quarry.sources.tables import read_table
@@ -403,15 +404,15 @@ def sales_channel_share_from_tables(spark: SparkSession, folder: str) -> DataFra
 
 
 def sales_exact_dedupe_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_exact_dedupe(read_table(spark, folder, "sale_records"))
+    return session_timestamps(sales_exact_dedupe(read_table(spark, folder, "sale_records")))
 
 
 def sales_current_version_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_current_version(read_table(spark, folder, "sale_records"))
+    return session_timestamps(sales_current_version(read_table(spark, folder, "sale_records")))
 
 
 def mask_columns_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return mask_columns(read_table(spark, folder, "sale_records"), ["customer_name"])
+    return session_timestamps(mask_columns(read_table(spark, folder, "sale_records"), ["customer_name"]))
 
 
 def approx_distinct_customers_by_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.common import session_timestamps
 from quarry.plans.catalog import CATALOG_COLUMNS, MOVIES_FILE, SERIES_FILE, trusted_movies, trusted_series
 from quarry.plans.media import TITLE_COLUMNS, movie_records, newest_first, series_records
 from quarry.plans.sales import seller_commissions
@@ -32,7 +33,7 @@ API_TITLE_SCHEMA = (
     "first_air_date string, original_language string, overview string, popularity double, vote_average double, "
     "vote_count bigint, runtime bigint, genre_ids array<bigint>, "
     "cast array<struct<name:string,character:string,credit_order:int>>, budget bigint, revenue bigint, "
-    "collection struct<id:bigint,name:string>, fetched_at timestamp_ntz")
+    "collection struct<id:bigint,name:string>, fetched_at timestamp")
 
 API_TITLE_COLUMNS = ["media_type", "page", "position", "id", "title", "name", "release_date", "first_air_date",
                      "original_language", "overview", "popularity", "vote_average", "vote_count", "runtime",
@@ -149,12 +150,12 @@ def ingest_series_records_from_tables(spark: SparkSession, folder: str) -> DataF
 
 def api_titles_latest_merged_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     table = work_folder(spark, "trusted-titles")
-    return merge_latest_titles_job(spark, read_table(spark, folder, "api_titles"), table)
+    return session_timestamps(merge_latest_titles_job(spark, read_table(spark, folder, "api_titles"), table))
 
 
 def sales_current_version_merged_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     table = work_folder(spark, "trusted-sales")
-    return merge_current_sales_job(spark, read_table(spark, folder, "sale_records"), table)
+    return session_timestamps(merge_current_sales_job(spark, read_table(spark, folder, "sale_records"), table))
 
 
 def sales_report_csv_export_from_tables(spark: SparkSession, folder: str) -> DataFrame:
