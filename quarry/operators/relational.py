@@ -77,7 +77,7 @@ def collapse_rare(df: DataFrame, col: str, numerator: int, denominator: int, lab
     partial aggregation; the per-value counts are small and joined back.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    total = scalar(df, F.count(F.lit(1)))
+    total = scalar(counts, F.sum("__n"))
     rare = counts.filter(F.lit(denominator) * F.col("__n") < F.lit(numerator) * total) \
         .select(F.col(col).alias("__rare_value"), F.lit(True).alias("__is_rare"))
     joined = df.join(rare, df[col].eqNullSafe(rare["__rare_value"]), "left")
