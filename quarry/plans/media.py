@@ -54,21 +54,28 @@ def drama_romance(titles: DataFrame) -> DataFrame:
     return titles.filter(has_all("genre_ids", [DRAMA, ROMANCE]))
 
 
-def _batch_numbers(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+def _batch_numbers(records: DataFrame, size: int = BATCH_SIZE, pages_per_block: int = 1024) -> DataFrame:
     """Adds ``batch``: rows ordered by (page, position) cut into consecutive groups of ``size``.
 
-    The global row number is a per-page offset plus the row's rank within its
-    page. Ranking within a page touches at most one page of rows; the offsets
-    come from the small table of per-page counts, so no window ever spans the
-    whole record set.
+    A row's global number is its page's offset plus its rank within the page.
+    Ranking touches one page at a time. Offsets are running sums of per-page
+    counts, computed in two levels: within blocks of ``pages_per_block`` pages
+    (a window partitioned by block) and across blocks (a window over the block
+    totals, a table ``pages_per_block`` times smaller than the page counts).
+    No window spans the record set.
     """
     ranked = records.withColumn("__in_page", F.row_number().over(
         Window.partitionBy("page").orderBy("position")) - 1)
-    per_page = records.groupBy("page").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = per_page.select(
-        "page", (F.sum("__n").over(Window.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    offsets = offsets.select("page", F.coalesce("__offset", F.lit(0)).alias("__offset"))
+    before = Window.unboundedPreceding
+    per_page = records.groupBy("page").agg(F.count(F.lit(1)).alias("__n")) \
+        .withColumn("__block", F.floor(F.col("page") / F.lit(pages_per_block)))
+    within = per_page.select("page", "__block", F.coalesce(F.sum("__n").over(
+        Window.partitionBy("__block").orderBy("page").rowsBetween(before, -1)), F.lit(0)).alias("__in_block"))
+    blocks = per_page.groupBy("__block").agg(F.sum("__n").alias("__bn"))
+    block_offsets = blocks.select("__block", F.coalesce(F.sum("__bn").over(
+        Window.orderBy("__block").rowsBetween(before, -1)), F.lit(0)).alias("__block_offset"))
+    offsets = within.join(block_offsets, "__block") \
+        .select("page", (F.col("__block_offset") + F.col("__in_block")).alias("__offset"))
     numbered = ranked.join(offsets, "page")
     return numbered.withColumn("batch", F.floor((F.col("__offset") + F.col("__in_page")) / F.lit(size))
                                .cast("int")).drop("__in_page", "__offset")

@@ -152,3 +152,11 @@ def test_names_export_partitions_and_reads_back(spark, scratch):
     got = sorted((r.given_name, r.total, r.sex, r.birth_year) for r in rows)
     assert got == sorted([("ANA", "5", "F", "2001"), ("ANA", "3", "F", "2001"), ("JOSÉ", None, "M", "n/a"),
                           ("ZÉ", "2", None, None)])
+
+
+def test_batch_numbers_cross_page_blocks(spark):
+    from quarry.plans.media import _batch_numbers
+    rows = spark.range(0, 3000).select((F.col("id") % 600 + 1).cast("int").alias("page"),
+                                       (F.floor(F.col("id") / 600)).cast("int").alias("position"))
+    got = _batch_numbers(rows, size=7, pages_per_block=16).orderBy("page", "position").collect()
+    assert [r.batch for r in got] == [i // 7 for i in range(3000)]
