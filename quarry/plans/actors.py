@@ -66,9 +66,9 @@ def actors_by_total_gross(actors: DataFrame) -> DataFrame:
 
 
 def write_actor_csv(actors: DataFrame, path: str) -> None:
-    """Writes the actor table as one quoted CSV with a header (standard quoting: a field
+    """Writes the actor table as quoted CSV with a header (standard quoting: a field
     holding a comma or quote is quoted, quotes doubled)."""
-    actors.select(*ACTOR_COLUMNS).coalesce(1).write.mode("overwrite") \
+    actors.select(*ACTOR_COLUMNS).write.mode("overwrite") \
         .option("header", True).option("quote", '"').option("escape", '"') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
@@ -84,8 +84,9 @@ def read_actor_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_lines(lines: DataFrame, path: str) -> None:
-    """One formatted line per row, in the frame's order, as a single text file."""
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    """One formatted line per row, keeping the frame's order: a sorted frame is range
+    partitioned, so its part files in name order hold the lines in order."""
+    lines.write.mode("overwrite").text(path)
 
 
 def actors_report_job(spark: SparkSession, source_csv: str, target: str) -> DataFrame:

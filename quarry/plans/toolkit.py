@@ -58,10 +58,12 @@ def scan_csv_quoted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_json_multiline(spark: SparkSession, folder: str) -> DataFrame:
-    """API titles as JSON array files (one per media type), read back with a schema."""
+    """API titles as JSON array files (one per media type and page, at most 20 results),
+    read back with a schema."""
     titles = read_table(spark, folder, "api_titles")
     path = f"{work_folder(spark, 'scan-json')}/titles"
-    write_json_arrays(titles, path, "media_type", ["page", "position"])
+    files = titles.withColumn("file", F.concat_ws("-", "media_type", F.col("page").cast("string")))
+    write_json_arrays(files, path, "file", ["page", "position"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in titles.schema)
     return read_json_arrays(spark, path, schema).select(*titles.columns)
 
@@ -112,10 +114,9 @@ def sink_text_report(spark: SparkSession, folder: str) -> DataFrame:
     revenue = _sales(spark, folder).filter(F.col("status") == COMPLETED).groupBy("seller_id") \
         .agg(F.sum(_amount()).alias("revenue"))
     lines = revenue.select(F.format_string("%d: %s", "seller_id", F.col("revenue").cast("string")).alias("value"),
-                           "revenue")
+                           "revenue", "seller_id")
     path = f"{work_folder(spark, 'sink-text')}/report"
-    write_text_lines(lines.select("value", "revenue").coalesce(1).sortWithinPartitions(F.col("revenue").desc())
-                     .select("value"), path)
+    write_text_lines(lines, path, [F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()])
     return read_text(spark, path)
 
 

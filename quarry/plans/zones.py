@@ -21,7 +21,7 @@ from quarry.plans.catalog import CATALOG_COLUMNS, MOVIES_FILE, SERIES_FILE, trus
 from quarry.plans.media import TITLE_COLUMNS, movie_records, newest_first, series_records
 from quarry.plans.sales import seller_commissions
 from quarry.session import work_folder
-from quarry.sources.files import read_csv, read_json_arrays, write_csv, write_json_arrays
+from quarry.sources.files import read_csv, read_json_arrays, write_json_arrays, write_single_csv
 from quarry.sources.lake import (as_date, land_raw_zone, read_dated_snapshot, read_raw_zone, read_versioned,
                                  register_table, upsert_newest, write_dated_snapshot)
 from quarry.sources.tables import read_table
@@ -118,11 +118,11 @@ def sales_report_csv_export_job(spark: SparkSession, sales: DataFrame, sellers:
     The report has one row per seller, so it is gathered into one task, sorted
     there and written as a single file.
     """
-    report = seller_commissions(sales, sellers).coalesce(1) \
-        .sortWithinPartitions(F.col("commission").desc_nulls_last(), F.col("seller_id").asc())
-    as_text = report.select(*[F.col(c).cast("string").alias(c)
-                              for c in ("seller_id", "seller_name", "revenue", "commission")])
-    write_csv(as_text, target)
+    columns = ("seller_id", "seller_name", "revenue", "commission")
+    report = seller_commissions(sales, sellers).select(
+        *[F.col(c).cast("string").alias(c) for c in columns],
+        F.col("commission").alias("__commission"), F.col("seller_id").alias("__seller"))
+    write_single_csv(report, target, [F.col("__commission").desc_nulls_last(), F.col("__seller").asc()], columns)
     return spark.read.schema("seller_id string, seller_name string, revenue string, commission string") \
         .option("header", True).option("escape", '"').csv(target)
 

@@ -42,11 +42,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mod
     df.write.mode(mode).option("header", header).option("sep", sep).options(**EXACT_CSV).csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str, order: Sequence[Column], header: bool = True) -> None:
-    """One CSV file in the given order: the (already aggregated, report-sized) rows are
-    gathered into one task and sorted there, so the file order is the report order."""
-    df.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", header) \
-        .options(**EXACT_CSV).csv(path)
+def write_single_csv(df: DataFrame, path: str, order: Sequence[Column], columns: Sequence[str] | None = None,
+                     header: bool = True) -> None:
+    """One CSV file in the given order, for report-sized results (one row per seller, say):
+    the rows are gathered into one task and sorted there, then ``columns`` are written."""
+    one = df.coalesce(1).sortWithinPartitions(*order)
+    if columns:
+        one = one.select(*columns)
+    one.write.mode("overwrite").option("header", header).options(**EXACT_CSV).csv(path)
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -54,12 +57,13 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_text_lines(lines: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:
-    """One line per row of a single-column frame, as one file, in ``order``."""
-    one = lines.coalesce(1)
-    if order:
-        one = one.sortWithinPartitions(*order)
-    one.write.mode("overwrite").text(path)
+def write_text_lines(lines: DataFrame, path: str, order: Sequence[Column] | None = None,
+                     column: str = "value") -> None:
+    """One text line per row from ``column``. With ``order``, rows are range-partitioned
+    and sorted, so the part files read in name order give the lines in that order;
+    no single task has to hold the whole output."""
+    out = lines.orderBy(*order) if order else lines
+    out.select(column).write.mode("overwrite").text(path)
 
 
 def write_json_arrays(records: DataFrame, path: str, group: str, order: Sequence[str]) -> None:
