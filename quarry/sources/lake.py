@@ -131,10 +131,16 @@ def register_table(spark: SparkSession, name: str, path: str, file_format: str =
                    partitioned: bool = False, options: Mapping[str, str] | None = None) -> DataFrame:
     """Makes a lake directory queryable by name, discovering its partitions.
 
-    A partitioned table registered over existing files is empty until its
-    partitions are recovered, so that step is part of registration.
+    The table is external: it points at ``path`` and dropping it never removes
+    files. An existing external table of that name is re-pointed; a managed
+    table of that name is left alone and an error is raised. A partitioned
+    table registered over existing files is empty until its partitions are
+    recovered, so that step is part of registration.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists as a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=file_format, **dict(options or {}))
     if partitioned:
         spark.catalog.recoverPartitions(name)
