@@ -1,0 +1 @@
+"""DataFrame operators: row selection, joins, sets and graph components."""

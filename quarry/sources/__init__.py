@@ -1,0 +1 @@
+"""Readers, writers and lake-zone layouts."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpoints and batch-keyed, idempotent sinks."""
