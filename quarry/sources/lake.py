@@ -127,6 +127,33 @@ def upsert_newest(spark: SparkSession, root: str, updates: DataFrame, keys: Sequ
     return version
 
 
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Deletes one version folder of an upserted table. Callers pass only versions
+    they wrote themselves in the same run."""
+    fs, path = _fs(spark, f"{root.rstrip('/')}/version={version}")
+    if fs.exists(path):
+        fs.delete(path, True)
+
+
+class VersionsWritten:
+    """Tracks the versions a long-running job wrote, and removes the superseded ones.
+
+    Only versions recorded here (written by this process in this run) are ever
+    removed, and the ``keep`` newest always stay, so a reader that listed the
+    table a moment ago still finds the version it chose.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self._spark, self._root, self._keep, self._versions = spark, root, keep, []
+
+    def add(self, version: int) -> None:
+        if version not in self._versions:
+            self._versions.append(version)
+        self._versions.sort()
+        while len(self._versions) > self._keep:
+            remove_version(self._spark, self._root, self._versions.pop(0))
+
+
 def register_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet",
                    partitioned: bool = False, options: Mapping[str, str] | None = None) -> DataFrame:
     """Makes a lake directory queryable by name, discovering its partitions.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.media import newest_first
 from quarry.plans.sales import COMPLETED
-from quarry.sources.lake import read_versioned, upsert_newest
+from quarry.sources.lake import VersionsWritten, read_versioned, upsert_newest
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int | None) -> DataFrame:
@@ -44,10 +44,14 @@ def run_titles_upsert(spark: SparkSession, source_dir: str, schema: str, table_r
 
     Each micro-batch is merged with the previous version into version
     ``batch_id``; a late, older fetch never replaces a newer one because the
-    merge keeps the newest row per key. Returns the current table.
+    merge keeps the newest row per key. Versions this run superseded are
+    removed, the two newest kept. Returns the current table.
     """
+    written = VersionsWritten(spark, table_root)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_newest(batch.sparkSession, table_root, batch, ["media_type", "id"], newest_first(), version=batch_id)
+        written.add(upsert_newest(batch.sparkSession, table_root, batch, ["media_type", "id"], newest_first(),
+                                  version=batch_id))
 
     _run(_source(spark, source_dir, schema, max_files).writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint))
@@ -67,10 +71,12 @@ def run_seller_revenue(spark: SparkSession, source_dir: str, schema: str, table_
         F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
         F.count(F.lit(1)).alias("n_rows"))
 
+    written = VersionsWritten(spark, table_root)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("__batch", F.lit(batch_id))
-        upsert_newest(batch.sparkSession, table_root, stamped, ["seller_id"], [F.col("__batch").desc()],
-                      version=batch_id)
+        written.add(upsert_newest(batch.sparkSession, table_root, stamped, ["seller_id"],
+                                  [F.col("__batch").desc()], version=batch_id))
 
     _run(totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
     table = read_versioned(spark, table_root)

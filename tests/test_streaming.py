@@ -78,3 +78,14 @@ def test_daily_units_do_not_depend_on_arrival_order(spark, scratch):
         closed = jobs.closed_days(spark, out).collect()
         assert [str(r.sold_on) for r in closed] == ["2024-01-10"]
     assert results[0] == results[1] == [("2024-01-10", 12, 2, 1, True), ("2024-01-20", 2, 1, 0, False)]
+
+
+def test_superseded_versions_written_in_the_run_are_removed(spark, scratch):
+    t = dt.datetime
+    source, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
+    for i in range(5):
+        _arrive(spark, [("movie", i, 0, i, f"t{i}", t(2024, 1, 1 + i))], TITLE_SCHEMA, source, f"f{i}")
+    jobs.run_titles_upsert(spark, f"{source}/*", TITLE_SCHEMA, table, ckpt, max_files=1)
+    versions = sorted(d for d in os.listdir(table) if d.startswith("version="))
+    assert versions == ["version=3", "version=4"]
+    assert read_versioned(spark, table).count() == 5
