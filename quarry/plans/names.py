@@ -97,6 +97,40 @@ def approx_frequent_names(names: DataFrame, support_percent: float = 1.0) -> Dat
     return counts.select("given_name", share.alias("est_share")).filter(F.col("est_share") >= support_percent)
 
 
+def name_popularity_trend(names: DataFrame) -> DataFrame:
+    """Registrations per trimmed, upper-cased name and decade of birth, with the name's
+    percentage of its decade's registrations.
+
+    Decade totals are a grouped aggregate joined back, not a window, so a decade
+    holding most rows is not sent to a single task.
+    """
+    rows = names.select(F.upper(F.trim("given_name")).alias("given_name"),
+                        (F.floor(whole_number("birth_year", "int") / 10) * 10).cast("int").alias("decade"),
+                        whole_number("total", "bigint").alias("total")).filter(F.col("decade").isNotNull())
+    per_name = rows.groupBy("given_name", "decade").agg(
+        F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("registrations"),
+        F.count(F.lit(1)).alias("n_rows"))
+    per_decade = per_name.groupBy("decade").agg(F.sum("registrations").alias("__decade_total"))
+    return per_name.join(per_decade, "decade").select(
+        "given_name", "decade", "registrations", "n_rows",
+        F.try_divide(F.lit(100.0) * F.col("registrations"), F.col("__decade_total").cast("double"))
+        .alias("decade_share"))
+
+
+NAME_POPULARITY_TREND_SQL = """
+WITH r AS (SELECT upper(trim(given_name)) AS given_name,
+                  CAST(floor(TRY_CAST(birth_year AS INTEGER) / 10) * 10 AS INTEGER) AS decade,
+                  TRY_CAST(total AS BIGINT) AS total
+           FROM name_counts WHERE TRY_CAST(birth_year AS INTEGER) IS NOT NULL),
+n AS (SELECT given_name, decade, CAST(coalesce(sum(total), 0) AS BIGINT) AS registrations, count(*) AS n_rows
+      FROM r GROUP BY ALL)
+SELECT given_name, decade, registrations, n_rows,
+       CASE WHEN sum(registrations) OVER (PARTITION BY decade) = 0 THEN NULL
+            ELSE 100.0 * registrations / sum(registrations) OVER (PARTITION BY decade) END AS decade_share
+FROM n
+"""
+
+
 def export_names(names: DataFrame, target: str, spread: int = 8) -> None:
     """Writes upper-cased names as JSON lines partitioned by sex, then birth_year as written,
     replacing any earlier export. NULL values go to the default partition.
@@ -213,3 +247,7 @@ SELECT upper(trim(given_name)) AS given_name, upper(sex) AS sex, TRY_CAST(birth_
        CAST(coalesce(sum(TRY_CAST(total AS BIGINT)), 0) AS BIGINT) AS registrations, count(*) AS n_rows
 FROM name_counts GROUP BY ALL
 """
+
+
+def name_popularity_trend_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return name_popularity_trend(_names(spark, folder))

@@ -358,6 +358,30 @@ FROM sale_records GROUP BY state
 """
 
 
+def seller_return_rate(sales: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Per seller, completed rows and how many are returns (quantity zero or below).
+
+    units_sold sums positive quantities, units_returned the negated others;
+    return_share is the percentage of the seller's rows that are returns.
+    """
+    q = F.col("quantity")
+    counts = completed(sales, status).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(q <= 0).alias("n_returns"),
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum(F.when(q <= 0, -q)), F.lit(0)).cast("bigint").alias("units_returned"))
+    return counts.withColumn("return_share", F.lit(100.0) * F.col("n_returns") / F.col("n_rows")) \
+        .orderBy(F.col("return_share").desc(), F.col("seller_id").asc())
+
+
+SELLER_RETURN_RATE_SQL = """
+SELECT seller_id, count(*) AS n_rows, count(*) FILTER (WHERE quantity <= 0) AS n_returns,
+       CAST(coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS units_sold,
+       CAST(coalesce(sum(-quantity) FILTER (WHERE quantity <= 0), 0) AS BIGINT) AS units_returned,
+       100.0 * count(*) FILTER (WHERE quantity <= 0) / count(*) AS return_share
+FROM sale_records WHERE status = 'Concluído' GROUP BY seller_id
+"""
+
+
 # -- table-level entry points: each reads its tables from a folder ----------
 
 def seller_commissions_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,3 +453,7 @@ def seller_monthly_revenue_from_tables(spark: SparkSession, folder: str) -> Data
 
 def late_load_share_by_state_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return late_load_share_by_state(read_table(spark, folder, "sale_records"))
+
+
+def seller_return_rate_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_return_rate(read_table(spark, folder, "sale_records"))

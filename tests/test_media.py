@@ -44,6 +44,7 @@ CASES = [
     (names.names_top_by_sex_from_tables, names.NAMES_TOP_BY_SEX_SQL),
     (names.names_earliest_rows_from_tables, names.NAMES_EARLIEST_ROWS_SQL),
     (names.names_total_registrations_from_tables, names.NAMES_TOTAL_REGISTRATIONS_SQL),
+    (names.name_popularity_trend_from_tables, names.NAME_POPULARITY_TREND_SQL),
 ]
 
 

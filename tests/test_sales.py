@@ -31,6 +31,7 @@ CASES = [
     (sales.mask_columns_from_tables, sales.MASK_COLUMNS_SQL),
     (sales.seller_monthly_revenue_from_tables, sales.SELLER_MONTHLY_REVENUE_SQL),
     (sales.late_load_share_by_state_from_tables, sales.LATE_LOAD_SHARE_BY_STATE_SQL),
+    (sales.seller_return_rate_from_tables, sales.SELLER_RETURN_RATE_SQL),
 ]
 
 
