@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import scalar, top_k
+from quarry.operators.relational import top_k
 from quarry.plans.media import api_titles_latest
 from quarry.sources.tables import read_table
 
