@@ -25,6 +25,7 @@ from quarry.sources.files import (read_csv, read_json_arrays, read_quoted_csv, r
 from quarry.sources.lake import read_dated_snapshot, write_dated_snapshot
 from quarry.sources.tables import read_table
 
+
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sale_records")
 
