@@ -131,17 +131,16 @@ FROM n
 """
 
 
-def export_names(names: DataFrame, target: str, spread: int = 8) -> None:
+def export_names(names: DataFrame, target: str) -> None:
     """Writes upper-cased names as JSON lines partitioned by sex, then birth_year as written,
     replacing any earlier export. NULL values go to the default partition.
 
-    Rows are shuffled on (sex, birth_year, salt) with ``spread`` salt values, so
-    each output partition is written by at most ``spread`` tasks (bounding the
-    file count) and a very common (sex, year) is still split across tasks.
+    A rebalance on the partition columns lets adaptive execution size the
+    write: small (sex, year) groups are coalesced into few files, and a very
+    common one is split across several tasks instead of landing on one.
     """
     rows = names.select(F.upper("given_name").alias("given_name"), "total", "sex", "birth_year")
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(spread))
-    rows.repartition("sex", "birth_year", salt).write.mode("overwrite").partitionBy("sex", "birth_year") \
+    rows.hint("rebalance", "sex", "birth_year").write.mode("overwrite").partitionBy("sex", "birth_year") \
         .option("ignoreNullFields", False).json(target)
 
 
@@ -181,9 +180,11 @@ def names_report_job(spark: SparkSession, source_csv: str, target: str) -> DataF
         names.unpersist()
     out = None
     for name in [*reports, "export"]:
-        path = f"{target.rstrip('/')}/export" if name == "export" else f"{target.rstrip('/')}/reports/{name}"
-        one = spark.read.json(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"),
-                                                                                 "n_rows")
+        if name == "export":
+            written = read_names_export(spark, f"{target.rstrip('/')}/export")
+        else:
+            written = spark.read.json(f"{target.rstrip('/')}/reports/{name}")
+        one = written.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
         out = one if out is None else out.unionByName(one)
     return out
 
