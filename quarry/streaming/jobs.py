@@ -12,6 +12,7 @@ wrote, so no row is lost or applied twice across stops and restarts.
 * ``run_daily_units``: daily completed units with a lateness rule decided
   per row, so the totals do not depend on arrival order; each day is emitted
   once the load clock passes its deadline, and late rows go to their own table.
+  The per-day totals are a small versioned table that each batch adds to.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from quarry.plans.media import newest_first
 from quarry.plans.sales import COMPLETED
-from quarry.sources.lake import VersionsWritten, read_versioned, upsert_newest
+from quarry.operators.relational import scalar
+from quarry.sources.lake import VersionsWritten, committed_versions, read_versioned, upsert_newest
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int | None) -> DataFrame:
@@ -91,28 +93,43 @@ def on_time(lateness_days: int = 2):
 
 def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root: str, checkpoint: str,
                     max_files: int | None = None, lateness_days: int = 2, status: str = COMPLETED) -> None:
-    """Streams completed sale rows into per-day partial totals and a late-rows table.
+    """Streams completed sale rows into a per-day totals table and a late-rows table.
 
     Whether a row is late is decided from its own sale day and load time, so
-    totals do not depend on the order rows arrive in. Each batch writes its
-    partial sums under ``partials/batch_id=<id>``, its late rows under
+    totals do not depend on the order rows arrive in. Each batch adds its
+    per-day sums to the previous version of the daily table (one row per day)
+    and writes version ``batch_id``; it writes its late rows under
     ``late/batch_id=<id>`` and the days its load times closed under
-    ``closed/batch_id=<id>``, all replaced if the batch is replayed.
+    ``closed/batch_id=<id>``. A replayed batch rewrites exactly these outputs
+    from the same previous version, so nothing is counted twice, and the work
+    per batch grows with the number of days, not with the stream's history.
     """
     rows = _source(spark, source_dir, schema, max_files).filter(F.col("status") == F.lit(status)) \
         .withColumn("on_time", on_time(lateness_days))
+    daily_root = f"{out_root}/daily"
+    written = VersionsWritten(spark, daily_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch = batch.persist()
         try:
             partial = batch.groupBy("sold_on").agg(
-                F.sum(F.when(F.col("on_time"), F.col("quantity"))).cast("bigint").alias("units"),
+                F.coalesce(F.sum(F.when(F.col("on_time"), F.col("quantity"))), F.lit(0)).cast("bigint")
+                .alias("units"),
                 F.count_if(F.col("on_time")).alias("n_on_time"), F.count_if(~F.col("on_time")).alias("n_late"),
                 F.max("loaded_at").alias("max_loaded_at"))
-            partial.write.mode("overwrite").parquet(f"{out_root}/partials/batch_id={batch_id}")
+            earlier = [v for v in committed_versions(session, daily_root) if v < batch_id]
+            previous = read_versioned(session, daily_root, earlier[-1]) if earlier else None
+            merged = partial if previous is None else previous.unionByName(partial)
+            daily = merged.groupBy("sold_on").agg(
+                F.sum("units").cast("bigint").alias("units"), F.sum("n_on_time").cast("bigint").alias("n_on_time"),
+                F.sum("n_late").cast("bigint").alias("n_late"), F.max("max_loaded_at").alias("max_loaded_at"))
+            daily.write.mode("overwrite").parquet(f"{daily_root}/version={batch_id}")
             batch.filter(~F.col("on_time")).drop("on_time").write.mode("overwrite") \
                 .parquet(f"{out_root}/late/batch_id={batch_id}")
-            _emit_closed_days(batch.sparkSession, out_root, batch_id, lateness_days)
+            current = read_versioned(session, daily_root, batch_id)
+            _emit_closed_days(previous, current, f"{out_root}/closed/batch_id={batch_id}", lateness_days)
+            written.add(batch_id)
         finally:
             batch.unpersist()
 
@@ -123,20 +140,15 @@ def _deadline(lateness_days: int):
     return F.to_timestamp(F.date_add(F.col("sold_on"), lateness_days + 1)).cast("timestamp_ntz")
 
 
-def _emit_closed_days(spark: SparkSession, out_root: str, batch_id: int, lateness_days: int) -> None:
+def _emit_closed_days(previous: DataFrame | None, current: DataFrame, path: str, lateness_days: int) -> None:
     """Writes the days whose deadline the load clock passed with this batch, with their
-    totals so far, under ``closed/batch_id=<id>``. The clock is the latest load time
-    seen; a replayed batch recomputes the same rows."""
-    partials = spark.read.parquet(f"{out_root}/partials").filter(F.col("batch_id") <= batch_id)
-    clocks = partials.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("max_loaded_at"))).alias("before"),
-                          F.max("max_loaded_at").alias("after"))
-    totals = partials.groupBy("sold_on").agg(
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.sum("n_on_time").cast("bigint").alias("n_on_time"), F.sum("n_late").cast("bigint").alias("n_late"))
+    totals so far. The clock is the latest load time seen, before and after the batch."""
+    after = scalar(current, F.max("max_loaded_at"))
     deadline = _deadline(lateness_days)
-    closed = totals.join(F.broadcast(clocks), (deadline <= F.col("after"))
-                         & (F.col("before").isNull() | (deadline > F.col("before"))), "left_semi")
-    closed.write.mode("overwrite").parquet(f"{out_root}/closed/batch_id={batch_id}")
+    closed = current.filter(deadline <= after)
+    if previous is not None:
+        closed = closed.filter(deadline > scalar(previous, F.max("max_loaded_at")))
+    closed.select("sold_on", "units", "n_on_time", "n_late").write.mode("overwrite").parquet(path)
 
 
 def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
@@ -145,15 +157,12 @@ def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def daily_units(spark: SparkSession, out_root: str, lateness_days: int = 2) -> DataFrame:
-    """Per-day totals over all written batches, with ``closed`` true once the load clock
-    (the latest load time seen) has passed the day's lateness deadline."""
-    partials = spark.read.parquet(f"{out_root}/partials")
-    clock = partials.select(F.max("max_loaded_at")).scalar()
-    deadline = _deadline(lateness_days)
-    return partials.groupBy("sold_on").agg(
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.sum("n_on_time").cast("bigint").alias("n_on_time"), F.sum("n_late").cast("bigint").alias("n_late")) \
-        .withColumn("closed", deadline <= clock)
+    """The latest per-day totals, with ``closed`` true once the load clock (the latest
+    load time seen) has passed the day's lateness deadline."""
+    daily = read_versioned(spark, f"{out_root}/daily")
+    clock = scalar(daily, F.max("max_loaded_at"))
+    return daily.select("sold_on", "units", "n_on_time", "n_late", (_deadline(lateness_days) <= clock)
+                        .alias("closed"))
 
 
 def late_rows(spark: SparkSession, out_root: str) -> DataFrame:
