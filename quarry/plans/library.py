@@ -146,6 +146,27 @@ ORDER BY author_name, author_id
 """
 
 
+def author_publication_span(authors: DataFrame, books: DataFrame) -> DataFrame:
+    """Per author with at least one book: first and latest publication dates, distinct
+    books and editions, and the span in years. Books are reduced per author before the
+    join with authors, so a prolific author is combined on the map side."""
+    per_author = books.filter(F.col("author_id").isNotNull()).groupBy("author_id").agg(
+        F.min("published_on").alias("first_published"), F.max("published_on").alias("latest_published"),
+        F.countDistinct("book_id").alias("n_books"),
+        F.countDistinct("book_id", "edition").alias("n_editions"))
+    return authors.select("author_id", "author_name").join(per_author, "author_id").withColumn(
+        "span_years", (F.year("latest_published") - F.year("first_published")).cast("int"))
+
+
+AUTHOR_PUBLICATION_SPAN_SQL = """
+SELECT a.author_id, a.author_name, min(b.published_on) AS first_published, max(b.published_on) AS latest_published,
+       count(DISTINCT b.book_id) AS n_books, count(DISTINCT (b.book_id, b.edition)) AS n_editions,
+       CAST(year(max(b.published_on)) - year(min(b.published_on)) AS INTEGER) AS span_years
+FROM authors a JOIN books b USING (author_id)
+GROUP BY a.author_id, a.author_name
+"""
+
+
 def books_published_after_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return books_published_after(read_table(spark, folder, "books"))
 
@@ -177,3 +198,7 @@ def authors_without_books_from_tables(spark: SparkSession, folder: str) -> DataF
 
 
 DISTINCT_BOOKS_SQL = "SELECT DISTINCT * FROM books"
+
+
+def author_publication_span_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return author_publication_span(read_table(spark, folder, "authors"), read_table(spark, folder, "books"))

@@ -18,6 +18,7 @@ CASES = [
     (library.authors_outside_states_from_tables, library.AUTHORS_OUTSIDE_STATES_SQL),
     (library.authors_most_published_from_tables, library.AUTHORS_MOST_PUBLISHED_SQL),
     (library.authors_without_books_from_tables, library.AUTHORS_WITHOUT_BOOKS_SQL),
+    (library.author_publication_span_from_tables, library.AUTHOR_PUBLICATION_SPAN_SQL),
     (apps.apps_clean_from_tables, apps.APPS_CLEAN_SQL),
     (apps.apps_rejected_rows_from_tables, apps.APPS_REJECTED_ROWS_SQL),
     (apps.apps_top_installs_from_tables, apps.APPS_TOP_INSTALLS_SQL),
