@@ -66,6 +66,15 @@ def apps_rejected_rows(listings: DataFrame) -> DataFrame:
     return flagged.select("line_no", reason.alias("reason"), "installs").filter(F.col("reason").isNotNull())
 
 
+def apps_quarantine_job(listings: DataFrame, trusted_path: str, quarantine_path: str) -> DataFrame:
+    """Writes the cleaned listing to ``trusted_path`` and the rejected lines, with their
+    reasons, to the quarantine table at ``quarantine_path`` (both Parquet, replacing
+    earlier output). Returns the quarantine table read back."""
+    apps_clean(listings).write.mode("overwrite").parquet(trusted_path)
+    apps_rejected_rows(listings).write.mode("overwrite").parquet(quarantine_path)
+    return listings.sparkSession.read.parquet(quarantine_path)
+
+
 def relabelled(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows with rare categories relabelled 'Other'."""
     return collapse_rare(cleaned, "category", RARE_NUMERATOR, RARE_DENOMINATOR, OTHER)
@@ -263,7 +272,9 @@ def apps_clean_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apps_rejected_rows_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return apps_rejected_rows(read_table(spark, folder, "app_listings"))
+    from quarry.session import work_folder
+    out = work_folder(spark, "apps-quarantine")
+    return apps_quarantine_job(read_table(spark, folder, "app_listings"), f"{out}/trusted", f"{out}/quarantine")
 
 
 def apps_top_installs_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -213,16 +213,26 @@ def star_shows_conformed_from_tables(spark: SparkSession, folder: str) -> DataFr
     return shows_from_titles(_api(spark, folder), _catalog(spark, folder))
 
 
+def _published(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Writes one star-schema table as Parquet in a fresh folder, replacing it, and reads it back."""
+    from quarry.session import work_folder
+    path = f"{work_folder(spark, 'star-' + name)}/{name}"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def star_dim_show_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_show(shows_from_titles(_api(spark, folder), _catalog(spark, folder)))
+    return _published(spark, dim_show(shows_from_titles(_api(spark, folder), _catalog(spark, folder))), "dim_show")
 
 
 def star_dim_actor_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_actor(shows_from_titles(_api(spark, folder), _catalog(spark, folder)))
+    return _published(spark, dim_actor(shows_from_titles(_api(spark, folder), _catalog(spark, folder))),
+                      "dim_actor")
 
 
 def star_fact_ratings_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_ratings(shows_from_titles(_api(spark, folder), _catalog(spark, folder)))
+    return _published(spark, fact_ratings(shows_from_titles(_api(spark, folder), _catalog(spark, folder))),
+                      "fact_ratings")
 
 
 def star_shows_unique_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from quarry.plans import actors, analysis, apps, catalog, library, media, names, sales, star, toolkit
 
 # Calling these writes files or fits a model, so their plans are checked by running them elsewhere.
-EAGER = {"app_rating_model_from_tables", "star_schema_job_from_tables"}
+EAGER = {"app_rating_model_from_tables", "star_schema_job_from_tables", "apps_rejected_rows_from_tables",
+         "star_dim_show_from_tables", "star_dim_actor_from_tables", "star_fact_ratings_from_tables"}
 PLAN_MODULES = [sales, library, apps, actors, names, media, catalog, star, analysis]
 
 
