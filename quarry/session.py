@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -47,29 +47,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written intermediates.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint directory).
-    Only when neither is set, as in a bare local session, a fresh local folder
-    is created and registered as the checkpoint directory.
+    When neither is set, a local session gets a fresh temporary folder. On a
+    cluster that folder would be private to each machine, so a session there
+    must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
+        if current := context.getCheckpointDir():
             return current
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's outputs."""
-    root = checkpoint_root(spark)
-    name = f"quarry-{purpose}-{uuid.uuid4().hex[:12]}"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}"
-    path = os.path.join(root, name)
-    os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder under the checkpoint root for one run's outputs,
+    created through Hadoop's file system, so that any store Spark writes to will do."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/quarry-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return folder
