@@ -1,9 +1,18 @@
-"""Keeping chosen rows of a document table whole."""
+"""Working on a document table's whole rows: keeping chosen ones, adding columns computed from their texts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from quarry.llm.text import utf8
+
+ROWS_AT_ONCE = 500
 
 
 def keep_rows(documents: DataFrame, id_column: str, key: Column, stays: DataFrame) -> DataFrame:
@@ -19,3 +28,28 @@ def keep_rows(documents: DataFrame, id_column: str, key: Column, stays: DataFram
     joined = rows.join(chosen, F.col("id").eqNullSafe(F.col("stay_id")) & (F.col("k") == F.col("stay_k")))
     first = F.row_number().over(Window.partitionBy("id", "k").orderBy(F.lit(1)))
     return joined.withColumn("n", first).filter("n = 1").select("row.*")
+
+
+def map_texts(documents: DataFrame, text: Column, function: Callable[[list[bytes]], Sequence], fields: str,
+              keep: Sequence[str] = ("*",)) -> DataFrame:
+    """Adds columns that Python computes from whole texts, without a shuffle.
+
+    ``function`` gets some hundred texts at a time as UTF-8 bytes (NULL: empty)
+    and returns one sequence of values for each of ``fields`` (a DDL list).
+    The result has the kept columns in a struct named ``row``, where their
+    names can't clash with those of the fields.
+    """
+    rows = documents.select(F.struct(*keep).alias("row"), utf8(text).alias("text"))
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(fields)])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(schema)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                values = function(part.column(1).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(v, f.type) for v, f in zip(values, list(arrow)[1:], strict=True))],
+                    names=arrow.names)
+
+    return rows.mapInArrow(apply, schema)
