@@ -87,20 +87,26 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int
     return Trees(base, feature, threshold, value)
 
 
-def labelled_features(documents: DataFrame, labels: DataFrame, target: str, features: Features,
-                      rows: int = 60_000) -> tuple[np.ndarray, np.ndarray]:
-    """Features and 0/1 labels of at most ``rows`` labelled documents, on the driver.
+def labelled_texts(documents: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
+    """``doc_id, label, text`` of at most ``rows`` labelled documents.
 
     Beyond that many, those with the smallest hash of their id are taken, a
     uniform choice that does not depend on partitioning. The chosen ids are few
-    enough to be broadcast, so only their documents' features are computed.
+    enough to be broadcast, so the texts stay where they lie.
     """
     chosen = labels.filter(F.col(target).isNotNull()).select("doc_id", F.col(target).alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    found = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def labelled_features(documents: DataFrame, labels: DataFrame, target: str, features: Features,
+                      rows: int = 60_000) -> tuple[np.ndarray, np.ndarray]:
+    """Features and 0/1 labels of at most ``rows`` labelled documents, on the driver."""
+    found = labelled_texts(documents, labels, target, rows)
     table = map_texts(found, F.col("text"), lambda texts: [[features(t) for t in texts]], "features array<double>",
                       keep=("doc_id", "label")).select("row.doc_id", "row.label", "features").toPandas()
-    table = table.sort_values("doc_id", kind="stable")  # the fit is then the same however the rows arrive
+    table["features"] = table.features.map(tuple)
+    table = table.sort_values(["doc_id", "features"])  # the fit is then the same however the rows arrive
     width = len(features(b""))
     return np.array(table.features.to_list(), float).reshape(-1, width), table.label.to_numpy(float)
 

@@ -1,25 +1,29 @@
 """Toxicity by boosted trees over dense features, calibrated to probabilities.
 
-Features count insults from a lexicon (plain, and with letters replaced by
-look-alikes or split by signs), how close they stand to words for the reader,
-and how much of the text shouts: capitals, exclamation marks, repeated signs.
-The trees' margins are turned into probabilities by isotonic regression on
-labelled texts that the trees did not see. See ``boosting`` for the trees.
+Features count insults from a lexicon of words and word beginnings (plain, and
+with letters replaced by look-alikes or split by signs), how close they stand
+to words for the reader, and how much of the text shouts: capitals,
+exclamation marks, repeated signs. The trees' margins are turned into
+probabilities by isotonic regression, where each labelled text's margin comes
+from trees that did not see it. See ``boosting`` for the trees.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import partial
 from itertools import pairwise
-from math import log1p
+from math import log, log1p
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.boosting import fit_trees, labelled_features, learning_fold, probability, score_texts
-from quarry.llm.text import LOWER, lower_ascii
+from quarry.llm.boosting import (fit_trees, labelled_features, labelled_texts, learning_fold, probability,
+                                 score_texts)
+from quarry.llm.rows import map_texts
+from quarry.llm.text import LOWER
 from quarry.sources.tables import read_table
 
 # Insults to start from; more are learned from labelled texts.
@@ -39,52 +43,72 @@ LOOKALIKE = bytes.maketrans(b"013457@$", b"oieastas")
 SPLIT_WORD = re.compile(rb"(?<![a-z])[a-z](?:[ .*_-][a-z]){2,}(?![a-z])")
 STARRED = re.compile(rb"[a-z][*#$%@!]{2,}[a-z]?")
 NEAR = 6
+FOLDS = 4
+CLEAR = log(20)  # the weight of a word that hardly occurs in other texts
 
 
-def learn_lexicon(labelled: DataFrame, labels: DataFrame, least: int = 6, ratio: float = 20.0,
+STEM = 5
+
+
+def plain_words(low: bytes) -> list[bytes]:
+    """The letter runs of a lower-cased text."""
+    return low.translate(LETTERS).split()
+
+
+def stem(word: bytes) -> bytes:
+    """A word's beginning, marked so that it can't be taken for a whole word."""
+    return word[:STEM] + b"*"
+
+
+def learn_lexicon(labelled: DataFrame, labels: DataFrame, rows: int = 30_000, least: int = 5, ratio: float = 5.0,
                   words: int = 5_000) -> dict[bytes, float]:
     """Insults with their weights: the log of how much likelier a toxic text has the word than another one.
 
-    Takes words of at least ``least`` toxic texts that are ``ratio`` times as
-    frequent there, at most ``words`` of them, and those of INSULTS that the
-    labelled texts don't contradict.
+    Takes words and word beginnings that ``least`` toxic texts have and that are
+    ``ratio`` times as frequent there, at most ``words`` of them, and those of
+    INSULTS that the labelled texts (at most ``rows``) don't contradict.
     """
-    texts = labelled.select("doc_id", "text").join(labels.filter("toxic IS NOT NULL"), "doc_id")
-    totals = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
+    texts = labelled_texts(labelled, labels, "toxic", rows)
+
+    def distinct_terms(batch: list[bytes]) -> list:
+        found = [set(plain_words(t.translate(LOWER))) for t in batch]
+        return [[sorted(w | {stem(x) for x in w if len(x) > STEM}) for w in found]]
+
+    terms = map_texts(texts, F.col("text"), distinct_terms, "terms array<binary>", keep=("label",))
+    totals = texts.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     toxic, clean = (totals[0] or 0), (totals[1] or 0)
-    split = F.array_distinct(F.split(lower_ascii(F.col("text")), r"[\x00-\x60\x7B-\x7F]+"))
-    weight = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
-    counts = texts.select("toxic", F.explode(split).alias("word")).filter("word <> ''").groupBy("word") \
-        .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).withColumn("weight", weight)
-    start = INSULTS.split()
-    learned = counts.filter((F.col("t") >= least) & (F.col("weight") >= float(np.log(ratio)))) \
-        .orderBy(F.desc("weight"), "word").limit(words).collect()
-    known = counts.filter(F.col("word").isin(start) & (F.col("t") + F.col("c") >= least)).collect()
-    lexicon = dict.fromkeys(start, float(np.log(ratio)))
-    for row in known:
-        lexicon[row.word] = row.weight
-    lexicon |= {row.word: row.weight for row in learned}
-    return {word.encode(): w for word, w in lexicon.items() if w > 1}
+    counts = terms.select("row.label", F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c")) \
+        .withColumn("weight", F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1)))
+    start = [w.encode() for w in INSULTS.split()]
+    telling = (F.col("t") >= least) & (F.col("weight") >= float(np.log(ratio)))
+    learned = counts.filter(telling).orderBy(F.desc("weight"), "term").limit(words).collect()
+    known = counts.filter(F.col("term").isin(start) & (F.col("t") + F.col("c") >= least)).collect()
+    lexicon = dict.fromkeys(start, float(np.log(ratio))) | {bytes(r.term): r.weight for r in [*known, *learned]}
+    return {word: w for word, w in lexicon.items() if w > 1}
 
 
 def toxicity_features(text: bytes, lexicon: dict[bytes, float]) -> list[float]:
     """The features that the trees see; all are defined for empty text."""
     low = text.translate(LOWER)
-    words = low.translate(LETTERS).split()
+    words = plain_words(low)
     n, size = max(len(words), 1), max(len(text), 1)
-    insults = [i for i, w in enumerate(words) if w in lexicon]
-    weights = [lexicon[w] for w in {words[i] for i in insults}]
+    known = {w: max(lexicon.get(w, 0), lexicon.get(stem(w), 0)) for w in set(words)}
+    insults = [i for i, w in enumerate(words) if known[w]]
+    weights = [known[w] for w in {words[i] for i in insults}]
     readers = np.array([i for i, w in enumerate(words) if w in READER], np.int64)
     at = np.array(insults, np.int64)
     place = np.searchsorted(readers, at)
     padded = np.concatenate(([-10**9], readers, [10**9]))
     gap = np.minimum(at - padded[place], padded[place + 1] - at) if insults else np.array([10**9])
-    disguised = sum(w in lexicon for w in low.translate(LOOKALIKE).translate(LETTERS).split()) - len(insults)
+    disguised = sum(w in lexicon and w not in known for w in plain_words(low.translate(LOOKALIKE)))
     disguised += sum(re.sub(rb"[^a-z]", b"", m) in lexicon for m in SPLIT_WORD.findall(low))
     upper = sum(w.isupper() and len(w) > 1 for w in text.split())
-    return [len(insults), len(weights), sum(weights), max(weights, default=0), len(insults) / n, log1p(n),
+    clear = sum(known[words[i]] > CLEAR for i in insults)
+    repeated = Counter(stem(words[i]) for i in insults).most_common(1)
+    return [len(insults), len(weights), sum(weights), clear, clear / n, repeated[0][1] if repeated else 0, max(weights, default=0), len(insults) / n, log1p(n),
             float((gap <= NEAR).sum()), float(np.exp(-gap.min() / NEAR)), len(readers) / n,
-            sum(b - a <= NEAR for a, b in pairwise(insults)), max(disguised, 0), len(STARRED.findall(low)) / n,
+            sum(b - a <= NEAR for a, b in pairwise(insults)), disguised, len(STARRED.findall(low)) / n,
             upper / n, text.count(b"!") / size, text.count(b"?") / size, text.count(b"!!") / size]
 
 
@@ -114,20 +138,23 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, labels: DataFrame
 
     Learns from ``labels`` (``doc_id, toxic``) of texts in ``labelled``
     (``doc_id, text``): a third of them gives the lexicon, the rest the trees
-    and, of that, a fourth the calibration. NULL texts count as empty; equal
-    texts score alike; with too few labels to calibrate, the trees' own
-    probability is the score.
+    and the calibration. NULL texts count as empty; equal texts score alike;
+    with labels of one kind only, or none, the trees' own probability is the
+    score.
     """
     part = F.pmod(F.xxhash64(F.lit("lexicon"), "doc_id"), F.lit(3))
     features = partial(toxicity_features, lexicon=learn_lexicon(labelled, labels.filter(part == 0)))
     rows, target = labelled_features(labelled, labels.filter(part > 0), "toxic", features)
-    calibrate = np.arange(len(target)) % 4 == 3
-    trees = fit_trees(rows[~calibrate], target[~calibrate])
-    x, share = fit_isotonic(trees.margin(rows[calibrate]), target[calibrate])
+    fit = partial(fit_trees, least_weight=1.0)
+    trees, fold = fit(rows, target), np.arange(len(target)) % FOLDS
+    margin = np.zeros(len(target))
+    for k in range(FOLDS):
+        margin[fold == k] = fit(rows[fold != k], target[fold != k]).margin(rows[fold == k])
+    x, share = fit_isotonic(margin, target)
 
     def score(rows: np.ndarray) -> np.ndarray:
         margin = trees.margin(rows)
-        return np.interp(margin, x, share) if len(np.unique(target[calibrate])) == 2 else probability(margin)
+        return np.interp(margin, x, share) if len(np.unique(target)) == 2 else probability(margin)
 
     return score_texts(documents, F.col(text_column), features, score, keep)
 
