@@ -30,16 +30,17 @@ def keep_rows(documents: DataFrame, id_column: str, key: Column, stays: DataFram
     return joined.withColumn("n", first).filter("n = 1").select("row.*")
 
 
-def map_texts(documents: DataFrame, text: Column, function: Callable[[list[bytes]], Sequence], fields: str,
-              keep: Sequence[str] = ("*",)) -> DataFrame:
+def map_texts(documents: DataFrame, text: Column, function: Callable[..., Sequence], fields: str,
+              keep: Sequence[str] = ("*",), beside: Column | None = None) -> DataFrame:
     """Adds columns that Python computes from whole texts, without a shuffle.
 
-    ``function`` gets some hundred texts at a time as UTF-8 bytes (NULL: empty)
-    and returns one sequence of values for each of ``fields`` (a DDL list).
+    ``function`` gets some hundred texts at a time as UTF-8 bytes (NULL: empty),
+    with their values of ``beside`` if that is given, and returns one sequence of values for each of ``fields`` (a DDL list).
     The result has the kept columns in a struct named ``row``, where their
     names can't clash with those of the fields.
     """
-    rows = documents.select(F.struct(*keep).alias("row"), utf8(text).alias("text"))
+    rows = documents.select(F.struct(*keep).alias("row"), utf8(text).alias("text"),
+                            *([] if beside is None else [beside.alias("beside")]))
     schema = StructType([rows.schema["row"], *StructType.fromDDL(fields)])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +48,7 @@ def map_texts(documents: DataFrame, text: Column, function: Callable[[list[bytes
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                values = function(part.column(1).to_pylist())
+                values = function(*(c.to_pylist() for c in part.columns[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(v, f.type) for v, f in zip(values, list(arrow)[1:], strict=True))],
                     names=arrow.names)
