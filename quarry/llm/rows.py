@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 
 from quarry.llm.text import utf8
 
-ROWS_AT_ONCE = 500
-
 
 def keep_rows(documents: DataFrame, id_column: str, key: Column, stays: DataFrame) -> DataFrame:
     """The documents whose id and ``key`` (an expression over their text) are in
@@ -31,10 +29,11 @@ def keep_rows(documents: DataFrame, id_column: str, key: Column, stays: DataFram
 
 
 def map_texts(documents: DataFrame, text: Column, function: Callable[..., Sequence], fields: str,
-              keep: Sequence[str] = ("*",), beside: Column | None = None) -> DataFrame:
+              keep: Sequence[str] = ("*",), beside: Column | None = None,
+              at_once: int = 500) -> DataFrame:
     """Adds columns that Python computes from whole texts, without a shuffle.
 
-    ``function`` gets some hundred texts at a time as UTF-8 bytes (NULL: empty),
+    ``function`` gets at most ``at_once`` texts at a time as UTF-8 bytes (NULL: empty),
     with their values of ``beside`` if that is given, and returns one sequence of values for each of ``fields`` (a DDL list).
     The result has the kept columns in a struct named ``row``, where their
     names can't clash with those of the fields.
@@ -46,8 +45,8 @@ def map_texts(documents: DataFrame, text: Column, function: Callable[..., Sequen
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, at_once):
+                part = batch.slice(start, at_once)
                 values = function(*(c.to_pylist() for c in part.columns[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), *(pa.array(v, f.type) for v, f in zip(values, list(arrow)[1:], strict=True))],

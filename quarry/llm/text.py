@@ -25,4 +25,4 @@ def lower_ascii(text: Column) -> Column:
 
 def utf8(text: Column) -> Column:
     """The text's bytes; NULL counts as empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    return F.coalesce(text.cast("binary"), F.lit(bytearray()))
