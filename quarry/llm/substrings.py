@@ -9,8 +9,8 @@ are paths which several of them walk. The graph is never stored edge by edge:
    emits its anchors only, and those of a single document are dropped.
 2. The windows around one shared anchor are an unbranched piece of path. Equal
    pieces of all documents compact into one row by grouping, however many copies
-   there are; only those rows are opened into windows, to find the first document
-   of each.
+   there are. Only where paths part, so that an anchor has different pieces, are
+   those rows opened into windows, to find the first document of each.
 3. Joined back through their coordinates in the source, the pieces tell which
    words of a document are covered.
 
@@ -102,20 +102,30 @@ def covered_words(texts: DataFrame, size: int, anchor: int) -> DataFrame:
 
     map_texts(texts.join(wanted, [*KEY]), F.col("text"), open_pieces,
               "pieces array<struct<start: bigint, anchor: bigint, windows: array<bigint>>>", KEY, F.col("wanted")) \
-        .select("row.*", F.inline("pieces")).withColumn("piece", F.xxhash64("windows")).write.parquet(f"{folder}/pieces")
+        .select("row.*", F.inline("pieces"))\
+        .withColumns({"piece": F.xxhash64("windows"), "size": F.size("windows")}).write.parquet(f"{folder}/pieces")
     places = spark.read.parquet(f"{folder}/pieces")
 
-    # One row for each different piece, opened into its windows.
-    paths = places.groupBy("anchor", "piece").agg(F.min("doc").alias("first"), F.first("windows").alias("windows")) \
-        .select("anchor", "piece", "first", F.posexplode("windows").alias("at", "window"))
-    paths.write.parquet(f"{folder}/paths")
+    # One row for each different piece. Where an anchor has only one, all its windows were first in the same document.
+    places.groupBy("anchor", "piece").agg(F.min("doc").alias("owner"), F.max("size").alias("size")) \
+        .write.parquet(f"{folder}/paths")
     paths = spark.read.parquet(f"{folder}/paths")
-    owners = paths.groupBy("anchor", "window").agg(F.min("first").alias("owner"))
+    forks = paths.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    straight = paths.join(forks, "anchor", "left_anti").select(
+        "anchor", "piece", "owner", F.lit(0).alias("low"), (F.col("size") - 1).alias("high"))
+
+    # Other pieces are opened, as each of their windows may have been first elsewhere.
+    opened = places.join(forks, "anchor").groupBy("anchor", "piece") \
+        .agg(F.min("doc").alias("first"), F.first("windows").alias("windows")) \
+        .select("anchor", "piece", "first", F.posexplode("windows").alias("at", "window"))
+    opened.write.parquet(f"{folder}/windows")
+    opened = spark.read.parquet(f"{folder}/windows")
+    owners = opened.groupBy("anchor", "window").agg(F.min("first").alias("owner"))
     # Neighbouring windows that the same document has first go together again.
     run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "piece", "owner").orderBy("at"))
-    spans = paths.join(owners, ["anchor", "window"]).withColumn("run", run).groupBy("anchor", "piece", "owner", "run") \
-        .agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    return places.drop("windows").join(spans, ["anchor", "piece"]).filter("owner < doc") \
+    spans = opened.join(owners, ["anchor", "window"]).withColumn("run", run).groupBy("anchor", "piece", "owner", "run") \
+        .agg(F.min("at").alias("low"), F.max("at").alias("high")).drop("run").unionByName(straight)
+    return places.drop("windows", "size").join(spans, ["anchor", "piece"]).filter("owner < doc") \
         .select(*KEY, (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + size).alias("stop"))
 
 
