@@ -205,25 +205,33 @@ class Kinds:
         return int((self.shares + self.weights[:, at] @ n).argmax())
 
 
-def learn_kinds(documents: DataFrame, kinds: int, rows: int = 5_000, words: int = 2_000, steps: int = 25) -> Kinds:
-    """A mixture of ``kinds`` word distributions, fitted to the frequent words of at most ``rows`` documents."""
-    sample = documents.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).select("doc_id", "text").limit(rows)
-    top = lambda texts: [[[{"word": w, "n": n} for w, n in Counter(t.translate(LOWER).split()).most_common(200)] for t in texts]]
-    found = map_texts(sample, F.col("text"), top, "words array<struct<word: binary, n: bigint>>", ("doc_id",)) \
-        .select(F.xxhash64("row.doc_id", "words").alias("order"), "words").toPandas().sort_values("order")["words"]
-    rows = [{bytes(x["word"]): x["n"] for x in row} for row in found]
-    spread = Counter(w for row in rows for w in row)
+def learn_kinds(documents: DataFrame, kinds: int, rows: int = 3_000, words: int = 2_000, steps: int = 25) -> Kinds:
+    """A mixture of ``kinds`` word distributions, fitted to the most frequent words of at most ``rows`` documents."""
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    sample = documents.join(F.broadcast(chosen), "doc_id")
+
+    def frequent(texts: list[bytes]) -> list:
+        tops = [Counter(t.translate(LOWER).split()).most_common(100) for t in texts]
+        return [[[w for w, _ in top] for top in tops], [[min(n, 20) for _, n in top] for top in tops]]
+
+    found = map_texts(sample, F.col("text"), frequent, "words array<binary>, n array<int>", ("doc_id",)) \
+        .select(F.xxhash64("row.doc_id", "words").alias("order"), "words", "n").toPandas().sort_values("order")
+    spread = Counter(w for row in found["words"] for w in row)
     place = {w: i for i, (w, _) in enumerate(sorted(spread.items(), key=lambda x: (-x[1], x[0]))[:words])}
-    counts = np.zeros((len(rows), len(place)))
-    for i, row in enumerate(rows):
-        for w in row.keys() & place.keys():
-            counts[i, place[w]] = row[w]
-    fit = lambda member: np.log((member.T @ np.minimum(counts, 20) + 0.01) /
-                                (member.T @ np.minimum(counts, 20) + 0.01).sum(axis=1, keepdims=True))
+    counts = np.zeros((len(found), len(place)), np.float32)
+    for i, (row, n) in enumerate(zip(found["words"], found["n"])):
+        for w, k in zip(row, n):
+            if w in place:
+                counts[i, place[w]] = k
+
+    def fit(member: np.ndarray) -> np.ndarray:
+        sums = member.T @ counts + 0.01
+        return np.log(sums / sums.sum(axis=1, keepdims=True))
+
     if not counts.size:
         return Kinds({}, np.zeros((kinds, 0)), np.zeros(kinds))
     # Each kind starts from the document that the kinds so far fit worst.
-    weights = fit(np.ones((len(rows), 1)))
+    weights = fit(np.ones((len(found), 1)))
     for _ in range(kinds - 1):
         worst = np.argmin((counts @ weights.T).max(axis=1) / (counts.sum(axis=1) + 50))
         start = counts[worst] + 50 * np.exp(weights[0])
@@ -233,7 +241,7 @@ def learn_kinds(documents: DataFrame, kinds: int, rows: int = 5_000, words: int
         member = counts @ weights.T + shares
         member = np.exp(member - member.max(axis=1, keepdims=True))
         member /= member.sum(axis=1, keepdims=True)
-        weights, shares = fit(member), np.log((member.sum(axis=0) + 1) / (len(rows) + kinds))
+        weights, shares = fit(member), np.log((member.sum(axis=0) + 1) / (len(found) + kinds))
     return Kinds(place, weights, shares)
 
 
