@@ -260,20 +260,19 @@ def count_words(documents: DataFrame, learns: Column, kinds: Kinds) -> DataFrame
     n = len(kinds.shares)
 
     def count(texts: list[bytes], learns: list[bool]) -> list:
-        seen, learned = Counter(), [Counter() for _ in range(n)]
+        found = [Counter() for _ in range(n + 1)]  # the last is for documents that are not learned from
         for text, learn in zip(texts, learns):
             words = tokens_of(text)
-            seen.update(words)
-            if learn:
-                learned[kinds.choose(words)].update(words)
-        rows = [{"word": w, "kind": -1, "n": c} for w, c in seen.items()]
-        rows += [{"word": w, "kind": k, "n": c} for k in range(n) for w, c in learned[k].items()]
-        return [[rows, *[[]] * (len(texts) - 1)]]
-
-    counted = map_texts(documents, F.col("text"), count, "words array<struct<word: binary, kind: int, n: bigint>>",
-                        ("doc_id",), learns)
+            found[kinds.choose(words) if learn else n].update(words)
+        rest = [[]] * (len(texts) - 1)
+        return [[[w for words in found for w in words], *rest], [[k for k, words in enumerate(found) for _ in words], *rest],
+                [[c for words in found for c in words.values()], *rest]]
+
+    counted = map_texts(documents, F.col("text"), count, "word array<binary>, kind array<int>, n array<bigint>",
+                        ("doc_id",), learns, 2_000)
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
-    return counted.select(F.inline("words")).groupBy("word").agg(*[of(k).alias(f"n{k}") for k in range(n)], of(-1).alias("seen")) \
+    return counted.select(F.inline(F.arrays_zip("word", "kind", "n"))).groupBy("word") \
+        .agg(*[of(k).alias(f"n{k}") for k in range(n)], F.sum("n").alias("seen")) \
         .select("word", F.array(*[f"n{k}" for k in range(n)]).alias("counts"), "seen")
 
 
