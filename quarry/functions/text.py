@@ -28,14 +28,13 @@ def has_any_word(col: Column | str, words: Iterable[str]) -> Column:
 
 
 def strip_chars(col: Column | str, chars: str | None = None) -> Column:
-    """Removes surrounding characters: spaces by default, or the listed ones."""
-    c = as_col(col)
-    return F.btrim(c) if chars is None else F.btrim(c, F.lit(chars))
+    """Removes surrounding characters: white space by default, or the listed ones."""
+    return F.btrim(as_col(col), F.lit(" \t\n\r\x0b\x0c" if chars is None else chars))
 
 
 def match_text(col: Column | str) -> Column:
     """Loose comparison key: surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(as_col(col), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(as_col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def space_tokens(col: Column | str) -> Column:

@@ -61,9 +61,9 @@ def scalar(df: DataFrame, expr: Column) -> Column:
 
 def share_of_total(df: DataFrame, key: str | Sequence[str], measure: Column, name: str = "n",
                    share_name: str = "share", scale: float = 100.0) -> DataFrame:
-    """Per-group measure and its percentage of the grand total."""
+    """Per-group measure and its percentage of the grand total; rows without a key are left out of both."""
     keys = [key] if isinstance(key, str) else list(key)
-    grouped = df.groupBy(*keys).agg(measure.alias(name))
+    grouped = df.dropna(subset=keys).groupBy(*keys).agg(measure.alias(name))
     total = scalar(grouped, F.sum(name))
     return grouped.withColumn(
         share_name, F.try_divide(F.col(name).cast("double") * F.lit(scale), total.cast("double")))

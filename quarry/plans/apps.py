@@ -54,14 +54,9 @@ def apps_rejected_rows(listings: DataFrame) -> DataFrame:
     columns but line_no) comes earlier, else 'bad_installs'. Together with the
     cleaned stage the lines cover the listing exactly once."""
     others = [c for c in listings.columns if c != "line_no"]
-    firsts = listings.groupBy(*others).agg(F.min("line_no").alias("__first")) \
-        .select(*[F.col(c).alias(f"__k_{c}") for c in others], "__first")
-    cond = None
-    for c in others:
-        term = F.col(c).eqNullSafe(F.col(f"__k_{c}"))
-        cond = term if cond is None else cond & term
-    flagged = listings.join(firsts, cond, "inner").select("line_no", "installs", "__first")
-    reason = F.when(F.col("line_no") != F.col("__first"), F.lit("duplicate")) \
+    firsts = listings.groupBy(*others).agg(F.min("line_no").alias("__first")).select("__first")
+    flagged = listings.select("line_no", "installs").join(firsts, F.col("line_no") == F.col("__first"), "left")
+    reason = F.when(F.col("__first").isNull(), F.lit("duplicate")) \
         .when(_installs().isNull(), F.lit("bad_installs"))
     return flagged.select("line_no", reason.alias("reason"), "installs").filter(F.col("reason").isNotNull())
 
@@ -81,9 +76,9 @@ def relabelled(cleaned: DataFrame) -> DataFrame:
 
 
 def unique_apps(cleaned: DataFrame) -> DataFrame:
-    """The unique stage: per app name, the relabelled row with the most reviews
+    """The unique stage: per app name, the row with the most reviews
     (NULL reviews lose; ties to the smaller line number)."""
-    return best_row_per_key(relabelled(cleaned), ["app"],
+    return best_row_per_key(cleaned, ["app"],
                             [F.col("reviews").desc_nulls_last(), F.col("line_no").asc()])
 
 
@@ -120,7 +115,7 @@ def apps_top_reviews(cleaned: DataFrame, k: int = 10) -> DataFrame:
 
 def apps_category_mean_reviews(cleaned: DataFrame) -> DataFrame:
     """Mean reviews per category over the unique stage, 'Other' included."""
-    rows = unique_apps(cleaned).filter(F.col("reviews").isNotNull())
+    rows = unique_apps(relabelled(cleaned)).filter(F.col("reviews").isNotNull())
     return rows.groupBy("category").agg(F.avg("reviews").alias("mean_reviews")) \
         .orderBy(F.col("mean_reviews").desc(), F.col("category").asc_nulls_last())
 

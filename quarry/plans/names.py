@@ -140,8 +140,8 @@ def export_names(names: DataFrame, target: str) -> None:
     common one is split across several tasks instead of landing on one.
     """
     rows = names.select(F.upper("given_name").alias("given_name"), "total", "sex", "birth_year")
-    rows.hint("rebalance", "sex", "birth_year").write.mode("overwrite").partitionBy("sex", "birth_year") \
-        .option("ignoreNullFields", False).json(target)
+    rows.hint("rebalance", "sex", "birth_year").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("sex", "birth_year").option("ignoreNullFields", False).json(target)
 
 
 def read_names_export(spark: SparkSession, target: str) -> DataFrame:

@@ -173,13 +173,14 @@ GROUP BY s.product_id, s.channel ORDER BY units, s.product_id, s.channel LIMIT 1
 def state_average_spend(sales: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Exact mean completed sale amount per state, rounded half up to cents.
 
-    The mean is the exact decimal sum divided by the row count at 10 decimal
-    places before rounding, so no binary floating point is involved.
+    The mean is rounded once, from whole cents and the row count by integer
+    division, so neither binary floating point nor an earlier rounding is involved.
     """
     rows = completed(sales, status).filter(F.col("unit_price").isNotNull())
     sums = rows.groupBy("state").agg(F.sum(_amount()).cast("decimal(30,2)").alias("__sum"),
                                      F.count(F.lit(1)).cast("decimal(20,0)").alias("__n"))
-    mean = F.round(F.col("__sum") / F.col("__n"), 2).cast("decimal(38,2)")
+    rounded = F.expr("(2 * cast(abs(__sum) * 100 as decimal(34,0)) + __n) div (2 * __n)")
+    mean = (F.when(F.col("__sum") < 0, -rounded).otherwise(rounded).cast("decimal(20,0)") / 100).cast("decimal(38,2)")
     return sums.select("state", mean.alias("avg_spend")) \
         .orderBy(F.col("avg_spend").desc(), F.col("state").asc_nulls_last())
 

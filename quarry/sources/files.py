@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 
 from quarry.functions.nested import to_json_keep_nulls
 
-# Options that write and read back CSV text unchanged.
-EXACT_CSV = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-             "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""'}
+# Options that write CSV text unchanged, and those that read it back. An empty field is NULL and a quoted
+# empty one is empty text; the reader needs a NULL mark that no field holds to tell them apart.
+_EXACT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EXACT_CSV = _EXACT | {"nullValue": "", "emptyValue": '""'}
+READ_EXACT_CSV = _EXACT | {"nullValue": "\u0000", "emptyValue": ""}
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ",", infer: bool = False,
-             schema: str | None = None) -> DataFrame:
-    """A delimited file with a header; text columns unless ``infer`` or a ``schema``."""
-    reader = spark.read.option("header", header).option("sep", sep).options(**EXACT_CSV)
+             schema: str | None = None, line_breaks: bool = False) -> DataFrame:
+    """A delimited file with a header; text columns unless ``infer`` or a ``schema``.
+
+    ``line_breaks`` allows them inside quoted fields; each file is then read by one task.
+    """
+    reader = spark.read.option("header", header).option("sep", sep).option("multiLine", line_breaks) \
+        .options(**READ_EXACT_CSV)
     if schema:
         reader = reader.schema(schema)
     else:
@@ -45,8 +51,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mod
 def write_single_csv(df: DataFrame, path: str, order: Sequence[Column], columns: Sequence[str] | None = None,
                      header: bool = True) -> None:
     """One CSV file in the given order, for report-sized results (one row per seller, say):
-    the rows are gathered into one task and sorted there, then ``columns`` are written."""
-    one = df.coalesce(1).sortWithinPartitions(*order)
+    the finished rows are gathered into one task and sorted there, then ``columns`` are written."""
+    one = df.repartition(1).sortWithinPartitions(*order)
     if columns:
         one = one.select(*columns)
     one.write.mode("overwrite").option("header", header).options(**EXACT_CSV).csv(path)
@@ -72,7 +78,8 @@ def write_json_arrays(records: DataFrame, path: str, group: str, order: Sequence
     non-ASCII text are kept as they are.
 
     Each batch is gathered into one row (bounded by the batch size), so a
-    batch becomes exactly one file whatever the input partitioning.
+    batch becomes exactly one file whatever the input partitioning. All earlier
+    batches under ``path`` are replaced.
     """
     fields = [c for c in records.columns if c != group]
     keyed = records.select(group, F.struct(*[F.col(c) for c in order]).alias("__k"),
@@ -80,7 +87,8 @@ def write_json_arrays(records: DataFrame, path: str, group: str, order: Sequence
     arrays = keyed.groupBy(group).agg(F.array_sort(F.collect_list(F.struct("__k", "__json"))).alias("__items"))
     text = arrays.select(group, F.concat(F.lit("["), F.array_join(F.transform("__items", lambda i: i["__json"]), ","),
                                          F.lit("]")).alias("value"))
-    text.repartition(group).write.mode("overwrite").partitionBy(group).text(path)
+    text.repartition(group).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy(group).text(path)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sets import newest_per_key
-from quarry.sources.files import EXACT_CSV
+from quarry.sources.files import EXACT_CSV, READ_EXACT_CSV
 
 RAW_LAYER = "Raw"
+UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # where Spark looks for rows whose partition value is NULL
 ZONE_COLUMNS = ["layer", "origin", "file_format", "dataset", "ingest_date"]
 
 
@@ -39,16 +40,19 @@ def land_raw_zone(spark: SparkSession, source: str, root: str, run_date: str | d
     Every field stays text exactly as written (no trimming, case change or
     cast; a ``\\N`` marker stays two characters). Each row keeps the name of
     the file it came from, and ``datasets`` maps a file name to its dataset.
-    Only ``run_date``'s partitions are replaced; other dates stay unchanged.
+    ``run_date``'s files of every dataset are replaced; other dates stay unchanged.
     """
     day = as_date(run_date)
-    raw = spark.read.option("header", True).option("sep", sep).options(**EXACT_CSV).csv(source) \
+    raw = spark.read.option("header", True).option("sep", sep).options(**READ_EXACT_CSV).csv(source) \
         .withColumn("source_file_name", F.col("_metadata.file_name"))
     mapping = F.create_map(*[x for k, v in datasets.items() for x in (F.lit(k), F.lit(v))])
-    landed = raw.withColumns({"layer": F.lit(RAW_LAYER), "origin": F.lit(origin), "file_format": F.lit(file_format),
-                              "dataset": mapping[F.col("source_file_name")], "ingest_date": F.lit(day)})
-    landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*ZONE_COLUMNS) \
-        .option("header", True).option("sep", sep).options(**EXACT_CSV).csv(root)
+    landed = raw.withColumn("dataset", mapping[F.col("source_file_name")])
+    # One write for each dataset, so that one without rows today replaces an earlier run's, too.
+    for dataset in [*dict.fromkeys(datasets.values()), None]:
+        folder = f"{root}/layer={RAW_LAYER}/origin={origin}/file_format={file_format}" \
+                 f"/dataset={dataset or UNNAMED_PARTITION}/ingest_date={day}"
+        landed.filter(F.col("dataset").eqNullSafe(F.lit(dataset))).drop("dataset").write.mode("overwrite") \
+            .option("header", True).option("sep", sep).options(**EXACT_CSV).csv(folder)
 
 
 def read_raw_zone(spark: SparkSession, root: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
@@ -56,7 +60,7 @@ def read_raw_zone(spark: SparkSession, root: str, columns: Sequence[str], sep: s
     schema = ", ".join([f"`{c}` string" for c in [*columns, "source_file_name"]]
                        + ["layer string", "origin string", "file_format string", "dataset string",
                           "ingest_date date"])
-    return spark.read.schema(schema).option("header", True).option("sep", sep).options(**EXACT_CSV).csv(root)
+    return spark.read.schema(schema).option("header", True).option("sep", sep).options(**READ_EXACT_CSV).csv(root)
 
 
 def write_dated_snapshot(df: DataFrame, root: str, run_date: str | dt.date) -> None:

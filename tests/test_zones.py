@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import admissions, names, zones
 from quarry.plans.catalog import CATALOG_COLUMNS
+from quarry.sources import files, lake
 from quarry.sources.files import read_json_arrays, write_json_arrays
 from quarry.sources.lake import read_versioned, upsert_newest
 
@@ -160,3 +161,34 @@ def test_batch_numbers_cross_page_blocks(spark):
                                        (F.floor(F.col("id") / 600)).cast("int").alias("position"))
     got = _batch_numbers(rows, size=7, pages_per_block=16).orderBy("page", "position").collect()
     assert [r.batch for r in got] == [i // 7 for i in range(3000)]
+
+
+def test_csv_keeps_null_empty_text_and_line_breaks(spark, scratch):
+    rows = [("a", None), ("b", ""), ("c", "two\nlines"), ("d", 'a "quote", \\N'), ("e", " spaces ")]
+    files.write_csv(spark.createDataFrame(rows, "k string, v string"), f"{scratch}/exact", sep="|")
+    back = files.read_csv(spark, f"{scratch}/exact", sep="|", line_breaks=True)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_reruns_replace_all_earlier_output(spark, scratch):
+    source, root = os.path.join(scratch, "src"), os.path.join(scratch, "raw")
+    _write_catalog_files(source, {"movies.csv": [_catalog_line("tt01", "movies.csv", "A")],
+                                  "series.csv": [_catalog_line("tt02", "series.csv", "B")]})
+    zones.land_raw_catalog_job(spark, source, root, "2024-01-01")
+    zones.land_raw_catalog_job(spark, source, root, "2024-01-02")
+    only = os.path.join(scratch, "only-movies")
+    _write_catalog_files(only, {"movies.csv": [_catalog_line("tt03", "movies.csv", "C")]})
+    landed = zones.land_raw_catalog_job(spark, only, root, "2024-01-01")
+    assert [r.title_ref for r in landed.collect()] == ["tt03"]
+    assert lake.read_raw_zone(spark, root, CATALOG_COLUMNS).count() == 3
+
+    records = lambda n: spark.createDataFrame([(i // 100, i) for i in range(n)], "batch int, id int")
+    for n in (250, 120):
+        files.write_json_arrays(records(n), f"{scratch}/batches", "batch", ["id"])
+    assert files.read_json_arrays(spark, f"{scratch}/batches", "id int, batch int").count() == 120
+
+    people = spark.createDataFrame([("Ana", "1", "F", "1990"), ("Rui", "1", "M", "1990")],
+                                   "given_name string, total string, sex string, birth_year string")
+    names.export_names(people, f"{scratch}/names")
+    names.export_names(people.filter("sex = 'F'"), f"{scratch}/names")
+    assert [r.given_name for r in names.read_names_export(spark, f"{scratch}/names").collect()] == ["ANA"]
