@@ -35,6 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     job("trusted-series", "raw catalog series CSV to trusted Parquet", "source", "target")
     job("trusted-api-snapshot", "landed JSON batches to a dated Parquet snapshot", "source", "target",
         run_date=True)
+    job("trusted-movie-records", "landed movie records to a dated Parquet table", "source", "target", run_date=True)
+    job("trusted-series-records", "landed series records to a dated Parquet table", "source", "target", run_date=True)
+    job("media-lake", "every zone of the media lake for one day, from stored responses and catalog files",
+        "source", "catalog", "target", run_date=True)
     job("star-schema", "trusted movies, series and catalog to dim_show, dim_actor and fact_ratings",
         "movies", "series", "catalog", "dim-show", "dim-actor", "fact-ratings")
     job("merge-titles", "upsert API titles (Parquet) into the trusted title table", "source", "target")
@@ -65,6 +69,11 @@ def run(args: argparse.Namespace, spark=None) -> None:
         zones.trusted_catalog_job(spark, args.source, args.target, "Movies" if job == "trusted-movies" else "Series")
     elif job == "trusted-api-snapshot":
         zones.trusted_api_snapshot_job(spark, args.source, args.target, args.run_date)
+    elif job in ("trusted-movie-records", "trusted-series-records"):
+        zones.trusted_records_job(spark, args.source, args.target, args.run_date,
+                                  "movie" if job == "trusted-movie-records" else "tv")
+    elif job == "media-lake":
+        zones.media_lake_job(spark, args.source, args.catalog, args.target, args.run_date).show(200, truncate=False)
     elif job == "star-schema":
         star.star_schema_job(spark, args.movies, args.series, args.catalog, args.dim_show, args.dim_actor,
                              args.fact_ratings)

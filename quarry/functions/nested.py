@@ -39,8 +39,9 @@ def has_all(arr: Column | str, values: Iterable) -> Column:
 
 
 def to_json_keep_nulls(struct_col: Column) -> Column:
-    """JSON text of a struct, keeping NULL fields and non-ASCII text as is."""
-    return F.to_json(struct_col, {"ignoreNullFields": "false"})
+    """JSON text of a struct, keeping NULL fields, non-ASCII text and microseconds as they are."""
+    return F.to_json(struct_col, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                  "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
 def parse_json(col: Column | str, schema: str) -> Column:

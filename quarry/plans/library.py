@@ -202,3 +202,29 @@ DISTINCT_BOOKS_SQL = "SELECT DISTINCT * FROM books"
 
 def author_publication_span_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return author_publication_span(read_table(spark, folder, "authors"), read_table(spark, folder, "books"))
+
+
+def publisher_catalog_value(books: DataFrame, publishers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Number of books and listed price of their latest editions per publisher state.
+
+    Every book counts once; those without a known state form a row of their own.
+    """
+    latest = books.groupBy("book_id").agg(F.max_by(F.struct("publisher_id", "price"), "edition").alias("book")) \
+        .select("book.*")
+    states = publishers.select("publisher_id", "address_id").join(addresses.select("address_id", "state"), "address_id") \
+        .select("publisher_id", "state")
+    return latest.join(states, "publisher_id", "left").groupBy("state").agg(
+        F.count(F.lit(1)).alias("n_books"), F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(38,2)").alias("catalog_value"))
+
+
+PUBLISHER_CATALOG_VALUE_SQL = """
+SELECT a.state, count(*) AS n_books, CAST(coalesce(sum(b.price), 0) AS DECIMAL(38,2)) AS catalog_value
+FROM (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY edition DESC) AS rn FROM books) b
+LEFT JOIN publishers p ON b.publisher_id = p.publisher_id
+LEFT JOIN addresses a ON p.address_id = a.address_id
+WHERE b.rn = 1 GROUP BY a.state
+"""
+
+
+def publisher_catalog_value_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return publisher_catalog_value(*[read_table(spark, folder, t) for t in ("books", "publishers", "addresses")])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.common import session_timestamps
-from quarry.functions.nested import has_all, lead_name
+from quarry.functions.nested import NOT_AVAILABLE, has_all, lead_name
 from quarry.functions.parse import iso_date
 from quarry.operators.sets import newest_per_key
 from quarry.sources.tables import read_table
@@ -26,6 +26,9 @@ TITLE_COLUMNS = ["media_type", "id", "page", "position", "title", "name", "relea
                  "cast", "budget", "revenue", "collection", "fetched_at"]
 
 
+TITLE_KEY = ["media_type", "id"]
+
+
 def newest_first() -> list[Column]:
     """Fetch order from newest: latest fetched_at, then smallest page, then position."""
     return [F.col("fetched_at").desc(), F.col("page").asc(), F.col("position").asc()]
@@ -54,7 +57,7 @@ def drama_romance(titles: DataFrame) -> DataFrame:
     return titles.filter(has_all("genre_ids", [DRAMA, ROMANCE]))
 
 
-def _batch_numbers(records: DataFrame, size: int = BATCH_SIZE, pages_per_block: int = 1024) -> DataFrame:
+def _batch_numbers(records: DataFrame, size: int = BATCH_SIZE, pages_per_block: int = 1_000_000) -> DataFrame:
     """Adds ``batch``: rows ordered by (page, position) cut into consecutive groups of ``size``.
 
     A row's global number is its page's offset plus its rank within the page.
@@ -134,6 +137,40 @@ WHERE media_type = 'tv' AND list_contains(genre_ids, 18) AND list_contains(genre
 """
 
 
+def listed_results(pages: DataFrame) -> DataFrame:
+    """One row per result of stored discover pages (``media_type, page, results``); an empty page gives none."""
+    return pages.select("media_type", "page", F.inline("results"))
+
+
+def enriched_results(pages: DataFrame, details: DataFrame, credits: DataFrame) -> DataFrame:
+    """Discover results with their separately stored details and credits.
+
+    Movies and series have ids of their own, so both are looked up by media
+    type and id; ``details`` and ``credits`` hold one row for each. Every listed
+    result stays, repeated ids included. Without credits the lead actor is 'N/A'.
+    """
+    series = F.col("media_type") == "tv"
+    named = details.select(*TITLE_KEY, F.when(series, F.col("name")).otherwise(F.col("title")).alias("title"),
+                           F.when(series, F.col("first_air_date")).otherwise(F.col("release_date")).alias("release_date"),
+                           "original_language", "overview", "popularity", "vote_average", "vote_count", "runtime")
+    leads = credits.select(*TITLE_KEY, F.struct(lead_name("cast").alias("name")).alias("lead"))
+    lead = F.when(F.col("lead").isNull(), F.lit(NOT_AVAILABLE)).otherwise(F.col("lead.name"))
+    return listed_results(pages).join(named, TITLE_KEY, "left").join(leads, TITLE_KEY, "left").select(
+        "media_type", "page", "position", "id", *named.columns[2:], lead.alias("main_actor"))
+
+
+ENRICHED_RESULTS_SQL = f"""
+WITH latest AS ({API_TITLES_LATEST_SQL}),
+details AS (
+  SELECT media_type, id, CASE WHEN media_type = 'tv' THEN name ELSE title END AS title,
+         CASE WHEN media_type = 'tv' THEN first_air_date ELSE release_date END AS release_date,
+         original_language, overview, popularity, vote_average, vote_count, runtime, {LEAD_NAME_SQL} AS main_actor
+  FROM (SELECT * REPLACE (coalesce("cast", []) AS "cast") FROM latest))
+SELECT r.media_type, r.page, r.position, r.id, d.* EXCLUDE (media_type, id)
+FROM api_titles r LEFT JOIN details d ON r.media_type = d.media_type AND r.id = d.id
+"""
+
+
 def word_count(api_titles: DataFrame) -> DataFrame:
     """Occurrences of each space-separated token across all overviews.
 

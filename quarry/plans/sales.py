@@ -266,7 +266,7 @@ def sales_current_version(sales: DataFrame) -> DataFrame:
     """One row per sale: the newest by ``loaded_at`` (equal (sale_id, loaded_at) rows are copies).
 
     This is the merge rule of the trusted sales table; see
-    ``quarry.sources.lake.upsert_newest`` for the persisted upsert.
+    ``quarry.sources.lake.merge_newest`` for the persisted upsert.
     """
     from quarry.operators.sets import newest_per_key
     return newest_per_key(sales, ["sale_id"], [F.col("loaded_at").desc()])
@@ -458,3 +458,42 @@ def late_load_share_by_state_from_tables(spark: SparkSession, folder: str) -> Da
 
 def seller_return_rate_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return seller_return_rate(read_table(spark, folder, "sale_records"))
+
+
+def seller_dependents_profile(sellers: DataFrame, dependents: DataFrame, sale_rows: DataFrame,
+                              reference_date: str = "2024-12-31") -> DataFrame:
+    """Each seller's dependents by sex, their mean age in complete years, and the seller's completed revenue.
+
+    Both sides are reduced to one row per seller before they meet, so neither
+    multiplies the other. Dependents without a birth date, or born later than
+    ``reference_date``, count but have no age.
+    """
+    day, sex = F.lit(reference_date).cast("date"), F.col("sex")
+    age = F.when(F.col("born_on") <= day, F.floor(
+        ((F.year(day) * 10000 + F.month(day) * 100 + F.day(day))
+         - (F.year("born_on") * 10000 + F.month("born_on") * 100 + F.day("born_on"))) / 10000))
+    family = dependents.groupBy("seller_id").agg(
+        F.count_if(sex == "F").alias("n_female"), F.count_if(sex == "M").alias("n_male"),
+        F.count_if(F.coalesce(~sex.isin("F", "M"), F.lit(True))).alias("n_other"), F.avg(age).alias("mean_age"))
+    revenue = completed(sale_rows).groupBy("seller_id").agg(_exact_sum(_amount()).alias("revenue"))
+    zero = lambda name: F.coalesce(name, F.lit(0))
+    return sellers.select("seller_id", "seller_name").join(family, "seller_id", "left").join(revenue, "seller_id", "left") \
+        .select("seller_id", "seller_name", *[zero(F.col(c)).alias(c) for c in ("n_female", "n_male", "n_other")],
+                "mean_age", zero(F.col("revenue")).cast("decimal(38,2)").alias("revenue"))
+
+
+SELLER_DEPENDENTS_PROFILE_SQL = """
+SELECT s.seller_id, s.seller_name, coalesce(n_female, 0) AS n_female, coalesce(n_male, 0) AS n_male,
+       coalesce(n_other, 0) AS n_other, mean_age, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue
+FROM sellers s
+LEFT JOIN (SELECT seller_id, count(*) FILTER (WHERE sex = 'F') AS n_female, count(*) FILTER (WHERE sex = 'M') AS n_male,
+                  count(*) FILTER (WHERE sex IS NULL OR sex NOT IN ('F', 'M')) AS n_other,
+                  avg(date_sub('year', born_on, DATE '2024-12-31')) FILTER (WHERE born_on <= DATE '2024-12-31') AS mean_age
+           FROM dependents GROUP BY seller_id) d ON s.seller_id = d.seller_id
+LEFT JOIN (SELECT seller_id, sum(quantity * unit_price) AS revenue FROM sale_records WHERE status = 'Concluído'
+           GROUP BY seller_id) r ON s.seller_id = r.seller_id
+"""
+
+
+def seller_dependents_profile_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_dependents_profile(*[read_table(spark, folder, t) for t in ("sellers", "dependents", "sale_records")])

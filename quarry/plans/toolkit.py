@@ -90,11 +90,6 @@ def sql_over_csv_counts(spark: SparkSession, folder: str) -> DataFrame:
     return sql_over_csv(spark, path, "names_csv", "SELECT sex, count(*) AS n FROM names_csv GROUP BY sex")
 
 
-def scan_paged_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored discover results in fetch order: page, position and id per result."""
-    return read_table(spark, folder, "api_titles").select("media_type", "page", "position", "id")
-
-
 def sink_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers written as Parquet (replacing any earlier output) and read back."""
     path = f"{work_folder(spark, 'sink-parquet')}/sellers"

@@ -4,6 +4,8 @@
 * ``ingest_records_job``: stored API responses into dated JSON batches of 100.
 * ``trusted_catalog_job``: raw catalog CSV into trusted Parquet, filtered.
 * ``trusted_api_snapshot_job``: landed JSON batches into a dated Parquet snapshot.
+* ``trusted_records_job``: landed movie or series records into a dated Parquet table.
+* ``media_lake_job``: all zones for one day, with a report of how complete each table is.
 * ``merge_latest_titles_job`` / ``merge_current_sales_job``: upserts keeping the newest row per key.
 * ``sales_report_csv_export_job``: the commission report as one CSV file.
 * ``register_lake_tables``: names for the zone directories, partitions discovered.
@@ -12,18 +14,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.common import session_timestamps
 from quarry.plans.catalog import CATALOG_COLUMNS, MOVIES_FILE, SERIES_FILE, trusted_movies, trusted_series
-from quarry.plans.media import TITLE_COLUMNS, movie_records, newest_first, series_records
+from quarry.plans.media import TITLE_COLUMNS, TITLE_KEY, movie_records, newest_first, series_records
 from quarry.plans.sales import seller_commissions
+from quarry.plans.star import star_schema_job
 from quarry.session import work_folder
 from quarry.sources.files import read_csv, read_json_arrays, write_json_arrays, write_single_csv
-from quarry.sources.lake import (as_date, land_raw_zone, read_dated_snapshot, read_raw_zone, read_versioned,
-                                 register_table, upsert_newest, write_dated_snapshot)
+from quarry.sources.lake import (as_date, land_raw_zone, merge_newest, read_dated_snapshot, read_newest,
+                                 read_raw_zone, register_table, write_dated_snapshot)
 from quarry.sources.tables import read_table
 
 CATALOG_DATASETS = {MOVIES_FILE: "Movies", SERIES_FILE: "Series"}
@@ -89,26 +93,77 @@ def trusted_catalog_job(spark: SparkSession, source: str, target: str, dataset:
 
 def trusted_api_snapshot_job(spark: SparkSession, source: str, target: str, run_date: str | dt.date) -> DataFrame:
     """Reads the day's landed JSON array files with an explicit schema and stores them,
-    unfiltered, as the ``run_date`` partition of a Parquet snapshot. Returns that day."""
+    unfiltered, as the ``run_date`` partition of a Parquet snapshot. Returns that day.
+    Records of another kind, which have no media type, raise an error."""
     landed = read_json_arrays(spark, source, API_TITLE_SCHEMA).select(*API_TITLE_COLUMNS)
+    if landed.filter("media_type IS NOT NULL").isEmpty() and not landed.isEmpty():
+        raise ValueError(f"{source} holds no API titles: none of its records has a media_type")
     write_dated_snapshot(landed, target, run_date)
     return read_dated_snapshot(spark, target, run_date)
 
 
-def merge_latest_titles_job(spark: SparkSession, source: DataFrame, table_root: str,
-                            version: int | None = None) -> DataFrame:
+def trusted_records_job(spark: SparkSession, source: str, target: str, run_date: str | dt.date,
+                        media_type: str = "movie") -> DataFrame:
+    """Stores the day's landed movie or series records as the ``run_date`` partition of a
+    Parquet table, replacing only that day. Returns that day."""
+    schema = MOVIE_RECORD_SCHEMA if media_type == "movie" else SERIES_RECORD_SCHEMA
+    write_dated_snapshot(read_json_arrays(spark, source, schema), target, run_date)
+    return read_dated_snapshot(spark, target, run_date)
+
+
+def filled_columns(table: DataFrame, zone: str, name: str) -> DataFrame:
+    """One row per column: the table's rows, and those in which the column isn't NULL."""
+    counts = table.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(c) for c in table.columns])
+    columns = [F.struct(F.lit(c).alias("column_name"), "n_rows", F.col(c).alias("n_filled")) for c in table.columns]
+    return counts.select(F.lit(zone).alias("zone"), F.lit(name).alias("table_name"), F.inline(F.array(*columns)))
+
+
+def media_lake_job(spark: SparkSession, responses: str, catalog_files: str, root: str,
+                   run_date: str | dt.date) -> DataFrame:
+    """Runs the media lake for one day: lands stored responses (Parquet) and catalog files in the
+    raw zone, writes the trusted tables from there and the star schema from those.
+
+    Each zone reads only what the one before it wrote. Running a day again replaces
+    that day. Returns how many rows of each table have each column filled.
+    """
+    day, trusted, refined = as_date(run_date), f"{root}/trusted", f"{root}/refined"
+    land_raw_catalog_job(spark, catalog_files, f"{root}/raw_catalog", day)
+    tables = {}
+    for media_type, dataset, name in (("movie", "Movies", "movies"), ("tv", "Series", "series")):
+        ingest_records_job(spark, responses, root, day, media_type)
+        records = dated_path(root, "Raw", "TMDB", "JSON", dataset, run_date=day)
+        tables["trusted", name] = trusted_records_job(spark, records, f"{trusted}/{name}", day, media_type).drop("ingest_date")
+        landed = f"{root}/raw_catalog/layer=Raw/origin=Local/file_format=CSV/dataset={dataset}/ingest_date={day}"
+        tables["trusted", f"catalog_{name}"] = trusted_catalog_job(spark, landed, f"{trusted}/catalog_{name}", dataset)
+    star_tables = ("dim_show", "dim_actor", "fact_ratings")
+    star_schema_job(spark, f"{trusted}/movies/ingest_date={day}", f"{trusted}/series/ingest_date={day}",
+                    f"{trusted}/catalog_movies", *[f"{refined}/{name}" for name in star_tables])
+    tables |= {("refined", name): spark.read.parquet(f"{refined}/{name}") for name in star_tables}
+    return reduce(DataFrame.unionByName, [filled_columns(table, *place) for place, table in tables.items()])
+
+
+def latest_titles(spark: SparkSession, table_root: str) -> DataFrame:
+    """The trusted title table: the newest fetch of each title."""
+    return read_newest(spark, table_root, TITLE_KEY, newest_first())
+
+
+def current_sales(spark: SparkSession, table_root: str) -> DataFrame:
+    """The trusted sales table: the newest load of each sale."""
+    return read_newest(spark, table_root, ["sale_id"], [F.col("loaded_at").desc()])
+
+
+def merge_latest_titles_job(spark: SparkSession, source: DataFrame, table_root: str) -> DataFrame:
     """Upserts fetched titles into the trusted title table keyed by (media_type, id);
     the newer ``fetched_at`` wins (then smaller page and position). Returns the table."""
-    upsert_newest(spark, table_root, source, ["media_type", "id"], newest_first(), version)
-    return read_versioned(spark, table_root).select(*TITLE_COLUMNS)
+    merge_newest(source, table_root, TITLE_KEY, newest_first())
+    return latest_titles(spark, table_root).select(*TITLE_COLUMNS)
 
 
-def merge_current_sales_job(spark: SparkSession, source: DataFrame, table_root: str,
-                            version: int | None = None) -> DataFrame:
+def merge_current_sales_job(spark: SparkSession, source: DataFrame, table_root: str) -> DataFrame:
     """Upserts loaded sale rows into the trusted sales table keyed by sale_id; the newer
     ``loaded_at`` wins. Returns the table."""
-    upsert_newest(spark, table_root, source, ["sale_id"], [F.col("loaded_at").desc()], version)
-    return read_versioned(spark, table_root)
+    merge_newest(source, table_root, ["sale_id"], [F.col("loaded_at").desc()])
+    return current_sales(spark, table_root)
 
 
 def sales_report_csv_export_job(spark: SparkSession, sales: DataFrame, sellers: DataFrame, target: str) -> DataFrame:

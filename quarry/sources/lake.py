@@ -4,17 +4,19 @@ Layout conventions:
 
 * raw files land under ``<root>/<layer>/<origin>/<format>/<dataset>/ingest_date=<yyyy-mm-dd>``;
 * dated snapshots are Parquet partitioned by ``ingest_date``; a rerun of one
-  date replaces that partition only (dynamic partition overwrite);
-* an upserted table is a series of complete versions ``<root>/version=<n>``,
-  each the newest row per key of the previous version plus the new rows.
-  Readers use the highest committed version, so a failed merge never leaves
-  a half-written table visible, and merging the same rows again gives the
-  same content.
+  date replaces that partition only;
+* an upserted table is a set of merges ``<root>/merge=<name>``, each with the
+  newest row per key of one batch. A merge writes its own rows only; readers
+  take the newest row per key over all merges;
+* a small table of totals is a series of complete versions ``<root>/version=<n>``.
+  Readers use the highest committed version, so a failed write never leaves
+  a half-written table visible.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,13 +40,16 @@ def land_raw_zone(spark: SparkSession, source: str, root: str, run_date: str | d
     """Lands delimited text files untouched in the raw zone.
 
     Every field stays text exactly as written (no trimming, case change or
-    cast; a ``\\N`` marker stays two characters). Each row keeps the name of
-    the file it came from, and ``datasets`` maps a file name to its dataset.
+    cast; a ``\\N`` marker stays two characters). ``datasets`` maps a source
+    name to its dataset; a source is a file of that name or a folder of part
+    files. Each row keeps its source's name (else that of its file).
     ``run_date``'s files of every dataset are replaced; other dates stay unchanged.
     """
     day = as_date(run_date)
-    raw = spark.read.option("header", True).option("sep", sep).options(**READ_EXACT_CSV).csv(source) \
-        .withColumn("source_file_name", F.col("_metadata.file_name"))
+    known = F.filter(F.split("_metadata.file_path", "/"), lambda part: part.isin(*datasets))
+    raw = spark.read.option("header", True).option("sep", sep).option("recursiveFileLookup", True) \
+        .options(**READ_EXACT_CSV).csv(source) \
+        .withColumn("source_file_name", F.coalesce(F.get(known, F.size(known) - 1), F.col("_metadata.file_name")))
     mapping = F.create_map(*[x for k, v in datasets.items() for x in (F.lit(k), F.lit(v))])
     landed = raw.withColumn("dataset", mapping[F.col("source_file_name")])
     # One write for each dataset, so that one without rows today replaces an earlier run's, too.
@@ -66,8 +71,7 @@ def read_raw_zone(spark: SparkSession, root: str, columns: Sequence[str], sep: s
 def write_dated_snapshot(df: DataFrame, root: str, run_date: str | dt.date) -> None:
     """Writes one day's rows as Parquet under ``ingest_date=<run_date>``, replacing only that day."""
     day = as_date(run_date)
-    df.withColumn("ingest_date", F.lit(day)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("ingest_date").parquet(root)
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/ingest_date={day}")
 
 
 def read_dated_snapshot(spark: SparkSession, root: str, run_date: str | dt.date | None = None) -> DataFrame:
@@ -82,6 +86,29 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def merge_newest(updates: DataFrame, root: str, keys: Sequence[str], newest_first: Sequence[Column],
+                 name: str | None = None) -> None:
+    """Merges ``updates`` into the upserted table at ``root``: one row per key, the newest wins.
+
+    Only the updates are written, in a folder of their own. Merging the same
+    rows again, or in any order or split, gives the same table. With a ``name``,
+    a repeated merge replaces its first attempt. To compact a table, merge its
+    current rows into a new root.
+    """
+    newest_per_key(updates, keys, newest_first).write.mode("overwrite") \
+        .parquet(f"{root.rstrip('/')}/merge={name or uuid.uuid4().hex}")
+
+
+def read_newest(spark: SparkSession, root: str, keys: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
+    """The current rows of an upserted table: the newest per key over all merges."""
+    return newest_per_key(spark.read.parquet(root).drop("merge"), keys, newest_first)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of an upserted table whose write committed (a ``_SUCCESS`` marker exists)."""
     fs, hroot = _fs(spark, root)

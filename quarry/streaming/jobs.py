@@ -6,13 +6,17 @@ batch replayed after a crash (Spark re-runs the last uncommitted batch with
 the same id and the same files) overwrites exactly what its first attempt
 wrote, so no row is lost or applied twice across stops and restarts.
 
-* ``run_titles_upsert``: newest fetch per title, as a versioned table.
+* ``run_titles_upsert``: newest fetch per title, merged into the table that batch merges fill, too.
 * ``run_seller_revenue``: running completed revenue per seller, kept in
   Spark's state store and published as a versioned table.
 * ``run_daily_units``: daily completed units with a lateness rule decided
   per row, so the totals do not depend on arrival order; each day is emitted
-  once the load clock passes its deadline, and late rows go to their own table.
+  once the load clock passes its deadline and again when its totals change, and
+  late rows go to their own table.
   The per-day totals are a small versioned table that each batch adds to.
+
+The two jobs that keep totals number their versions by batch, so a new checkpoint
+needs a new table; they raise an error otherwise.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.media import newest_first
+from quarry.plans.media import TITLE_KEY, newest_first
 from quarry.plans.sales import COMPLETED
 from quarry.operators.relational import scalar
-from quarry.sources.lake import VersionsWritten, committed_versions, read_versioned, upsert_newest
+from quarry.operators.sets import newest_per_key
+from quarry.plans.zones import latest_titles
+from quarry.sources.lake import (VersionsWritten, committed_versions, merge_newest, path_exists, read_versioned,
+                                 upsert_newest)
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int | None) -> DataFrame:
@@ -33,6 +40,11 @@ def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int |
     return reader.parquet(source_dir)
 
 
+def _check_totals(spark: SparkSession, checkpoint: str, table_root: str) -> None:
+    if committed_versions(spark, table_root) and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{table_root} holds totals of another checkpoint; a new one would count its rows again")
+
+
 def _run(stream_writer) -> None:
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -44,20 +56,19 @@ def run_titles_upsert(spark: SparkSession, source_dir: str, schema: str, table_r
                       max_files: int | None = None) -> DataFrame:
     """Consumes title records and keeps the newest fetch of each (media_type, id).
 
-    Each micro-batch is merged with the previous version into version
-    ``batch_id``; a late, older fetch never replaces a newer one because the
-    merge keeps the newest row per key. Versions this run superseded are
-    removed, the two newest kept. Returns the current table.
+    Each micro-batch writes its own newest rows under a name made of the
+    checkpoint's id and the batch's, so a replayed batch replaces only itself and
+    never meets another stream's or a batch job's merge. A late, older fetch never
+    replaces a newer one. Returns the current table.
     """
-    written = VersionsWritten(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        written.add(upsert_newest(batch.sparkSession, table_root, batch, ["media_type", "id"], newest_first(),
-                                  version=batch_id))
+        stream = batch.sparkSession.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+        merge_newest(batch, table_root, TITLE_KEY, newest_first(), f"{stream}-{batch_id}")
 
     _run(_source(spark, source_dir, schema, max_files).writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint))
-    return read_versioned(spark, table_root)
+    return latest_titles(spark, table_root)
 
 
 def run_seller_revenue(spark: SparkSession, source_dir: str, schema: str, table_root: str, checkpoint: str,
@@ -68,6 +79,7 @@ def run_seller_revenue(spark: SparkSession, source_dir: str, schema: str, table_
     the sellers it changed (update mode), which are upserted into version
     ``batch_id`` of the totals table, the latest batch winning per seller.
     """
+    _check_totals(spark, checkpoint, table_root)
     rows = _source(spark, source_dir, schema, max_files).filter(F.col("status") == F.lit(status))
     totals = rows.groupBy("seller_id").agg(
         F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
@@ -99,14 +111,16 @@ def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root:
     totals do not depend on the order rows arrive in. Each batch adds its
     per-day sums to the previous version of the daily table (one row per day)
     and writes version ``batch_id``; it writes its late rows under
-    ``late/batch_id=<id>`` and the days its load times closed under
-    ``closed/batch_id=<id>``. A replayed batch rewrites exactly these outputs
+    ``late/batch_id=<id>`` and the closed days that it closed or changed under
+    ``closed/batch_id=<id>``. Rows of any status move the load clock. A replayed batch rewrites exactly these outputs
     from the same previous version, so nothing is counted twice, and the work
     per batch grows with the number of days, not with the stream's history.
     """
-    rows = _source(spark, source_dir, schema, max_files).filter(F.col("status") == F.lit(status)) \
-        .withColumn("on_time", on_time(lateness_days))
     daily_root = f"{out_root}/daily"
+    _check_totals(spark, checkpoint, daily_root)
+    counts = F.col("status").eqNullSafe(F.lit(status))
+    rows = _source(spark, source_dir, schema, max_files).withColumns(
+        {"on_time": counts & on_time(lateness_days), "late": counts & ~on_time(lateness_days)})
     written = VersionsWritten(spark, daily_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +130,7 @@ def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root:
             partial = batch.groupBy("sold_on").agg(
                 F.coalesce(F.sum(F.when(F.col("on_time"), F.col("quantity"))), F.lit(0)).cast("bigint")
                 .alias("units"),
-                F.count_if(F.col("on_time")).alias("n_on_time"), F.count_if(~F.col("on_time")).alias("n_late"),
+                F.count_if("on_time").alias("n_on_time"), F.count_if("late").alias("n_late"),
                 F.max("loaded_at").alias("max_loaded_at"))
             earlier = [v for v in committed_versions(session, daily_root) if v < batch_id]
             previous = read_versioned(session, daily_root, earlier[-1]) if earlier else None
@@ -125,7 +139,7 @@ def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root:
                 F.sum("units").cast("bigint").alias("units"), F.sum("n_on_time").cast("bigint").alias("n_on_time"),
                 F.sum("n_late").cast("bigint").alias("n_late"), F.max("max_loaded_at").alias("max_loaded_at"))
             daily.write.mode("overwrite").parquet(f"{daily_root}/version={batch_id}")
-            batch.filter(~F.col("on_time")).drop("on_time").write.mode("overwrite") \
+            batch.filter("late").drop("on_time", "late").write.mode("overwrite") \
                 .parquet(f"{out_root}/late/batch_id={batch_id}")
             current = read_versioned(session, daily_root, batch_id)
             _emit_closed_days(previous, current, f"{out_root}/closed/batch_id={batch_id}", lateness_days)
@@ -141,19 +155,21 @@ def _deadline(lateness_days: int):
 
 
 def _emit_closed_days(previous: DataFrame | None, current: DataFrame, path: str, lateness_days: int) -> None:
-    """Writes the days whose deadline the load clock passed with this batch, with their
-    totals so far. The clock is the latest load time seen, before and after the batch."""
-    after = scalar(current, F.max("max_loaded_at"))
-    deadline = _deadline(lateness_days)
-    closed = current.filter(deadline <= after)
-    if previous is not None:
-        closed = closed.filter(deadline > scalar(previous, F.max("max_loaded_at")))
-    closed.select("sold_on", "units", "n_on_time", "n_late").write.mode("overwrite").parquet(path)
+    """Writes the days whose deadline the load clock has passed, with their totals so far,
+    unless an earlier batch wrote the same. The clock is the latest load time seen."""
+    totals = ["sold_on", "units", "n_on_time", "n_late"]
+
+    def closed(daily: DataFrame) -> DataFrame:
+        clock = scalar(daily, F.max("max_loaded_at"))
+        return daily.filter((_deadline(lateness_days) <= clock) & (F.col("n_on_time") + F.col("n_late") > 0)).select(*totals)
+
+    days = closed(current) if previous is None else closed(current).exceptAll(closed(previous))
+    days.write.mode("overwrite").parquet(path)
 
 
 def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
-    """Days emitted as closed, each once, with the batch that closed it."""
-    return spark.read.parquet(f"{out_root}/closed")
+    """The days emitted as closed, each with its latest totals and the batch that emitted them."""
+    return newest_per_key(spark.read.parquet(f"{out_root}/closed"), ["sold_on"], [F.col("batch_id").desc()])
 
 
 def daily_units(spark: SparkSession, out_root: str, lateness_days: int = 2) -> DataFrame:
@@ -161,7 +177,7 @@ def daily_units(spark: SparkSession, out_root: str, lateness_days: int = 2) -> D
     load time seen) has passed the day's lateness deadline."""
     daily = read_versioned(spark, f"{out_root}/daily")
     clock = scalar(daily, F.max("max_loaded_at"))
-    return daily.select("sold_on", "units", "n_on_time", "n_late", (_deadline(lateness_days) <= clock)
+    return daily.filter("n_on_time + n_late > 0").select("sold_on", "units", "n_on_time", "n_late", (_deadline(lateness_days) <= clock)
                         .alias("closed"))
 
 

@@ -6,9 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from quarry.operators.sets import newest_per_key
-from quarry.plans import media, sales
-from quarry.sources.lake import read_versioned
+from quarry.plans import media, sales, zones
+from quarry.sources.lake import merge_newest, read_versioned
 from quarry.streaming import jobs
 from tests.oracle import normalized
 
@@ -33,7 +35,7 @@ def test_titles_upsert_survives_restart_and_late_rows(spark, scratch):
     _arrive(spark, same_time, TITLE_SCHEMA, source, "c")
     jobs.run_titles_upsert(spark, f"{source}/*", TITLE_SCHEMA, table, ckpt, max_files=1)
     jobs.run_titles_upsert(spark, f"{source}/*", TITLE_SCHEMA, table, ckpt)
-    got = sorted((r.media_type, r.id, r.title) for r in read_versioned(spark, table).collect())
+    got = sorted((r.media_type, r.id, r.title) for r in zones.latest_titles(spark, table).collect())
     assert got == [("movie", 7, "new"), ("movie", 8, "only"), ("tv", 7, "series")]
     everything = spark.createDataFrame(newer + older + same_time, TITLE_SCHEMA)
     want = newest_per_key(everything, ["media_type", "id"], media.newest_first())
@@ -81,11 +83,38 @@ def test_daily_units_do_not_depend_on_arrival_order(spark, scratch):
 
 
 def test_superseded_versions_written_in_the_run_are_removed(spark, scratch):
-    t = dt.datetime
     source, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
     for i in range(5):
-        _arrive(spark, [("movie", i, 0, i, f"t{i}", t(2024, 1, 1 + i))], TITLE_SCHEMA, source, f"f{i}")
-    jobs.run_titles_upsert(spark, f"{source}/*", TITLE_SCHEMA, table, ckpt, max_files=1)
+        _arrive(spark, [(i, i, 1, Decimal("1"), "Concluído", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))],
+                SALE_SCHEMA, source, f"f{i}")
+    jobs.run_seller_revenue(spark, f"{source}/*", SALE_SCHEMA, table, ckpt, max_files=1)
     versions = sorted(d for d in os.listdir(table) if d.startswith("version="))
     assert versions == ["version=3", "version=4"]
     assert read_versioned(spark, table).count() == 5
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.run_seller_revenue(spark, f"{source}/*", SALE_SCHEMA, table, f"{ckpt}-new")
+
+
+def test_titles_stream_adds_to_earlier_merges(spark, scratch):
+    source, table = (os.path.join(scratch, p) for p in ("src", "table"))
+    row = lambda i, title, day: ("movie", 1, 0, i, title, dt.datetime(2024, 1, day))
+    for i in range(3):
+        merge_newest(spark.createDataFrame([row(i, "batch", 2)], TITLE_SCHEMA), table, media.TITLE_KEY, media.newest_first())
+    _arrive(spark, [row(0, "older", 1), row(1, "newer", 3), row(9, "added", 1)], TITLE_SCHEMA, source, "a")
+    for checkpoint in ("first", "second"):
+        got = jobs.run_titles_upsert(spark, f"{source}/*", TITLE_SCHEMA, table, os.path.join(scratch, checkpoint))
+        assert {r.id: r.title for r in got.collect()} == {0: "batch", 1: "newer", 2: "batch", 9: "added"}
+
+
+def test_closed_days_are_emitted_again_when_they_change(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
+    first, unseen = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    sale = lambda i, n, day, loaded, status="Concluído": (i, 1, n, Decimal("1"), status, day, loaded)
+    arrivals = [[sale(1, 5, first, dt.datetime(2024, 1, 1))], [sale(2, 1, first, dt.datetime(2024, 1, 9), "Cancelado")],
+                [sale(3, 7, first, dt.datetime(2024, 1, 2)), sale(4, 2, unseen, dt.datetime(2024, 1, 2))]]
+    seen = []
+    for i, rows in enumerate(arrivals):
+        _arrive(spark, rows, SALE_SCHEMA, source, f"f{i}")
+        jobs.run_daily_units(spark, f"{source}/*", SALE_SCHEMA, out, ckpt)
+        seen.append({r.sold_on: r.units for r in jobs.closed_days(spark, out).collect()})
+    assert seen == [{}, {first: 5}, {first: 12, unseen: 2}]
