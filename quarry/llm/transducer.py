@@ -12,7 +12,8 @@ their joined text gives just these two. Other neighbours cost infinitely much,
 and exactly one way through is left: the encoding that merging would give.
 
 No piece runs from one word into the next, so texts are encoded word by word, and
-words that occur again are not encoded again.
+words that occur again are not encoded again. Most vocabularies have no piece of
+letters and punctuation either; with these, the two are encoded apart.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import re
 from functools import lru_cache
 from math import inf
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,10 @@ from quarry.llm.vocabulary import BPE, SPACE, Vocabulary, default_model, read_vo
 from quarry.sources.tables import read_table
 
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Words cut between Latin letters and other characters, and the places where that happens.
+LATIN = "A-Za-z\u00c0-\u024f"
+WORD_PART = re.compile(f"{SPACE}*(?:[{LATIN}]+|[^{LATIN}{SPACE}]+)|{SPACE}+")
+PART_BORDER = re.compile(f"[{LATIN}][^{LATIN}{SPACE}]|[^{LATIN}{SPACE}][{LATIN}]")
 REMEMBERED = 400_000
 # How much worse an unknown character is than the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -52,8 +58,12 @@ class Transducer:
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in vocabulary.normal):
             raise ValueError("a piece runs from one word into the next")
         self.vocabulary = vocabulary
+        self.word = WORD if any(map(PART_BORDER.search, vocabulary.normal)) else WORD_PART
         self.costs = {p: -vocabulary.scores[i] for p, i in vocabulary.normal.items()}
         self.longest = max(map(len, self.costs), default=1)
+        self.beginnings = ahocorasick.Automaton()
+        for piece in self.costs:
+            self.beginnings.add_word(piece, 0)
         self.unknown_cost = max(self.costs.values(), default=0) + UNKNOWN_PENALTY
         self.merges = lru_cache(100_000)(self._merges)
         self.follows = lru_cache(1_000_000)(self._follows)
@@ -97,15 +107,9 @@ class Transducer:
 
     def path(self, word: str) -> list[str]:
         """The pieces of the word's cheapest way through; a character without a piece stands for itself."""
-        back = self.merge_path(word) if self.vocabulary.kind == BPE else self.score_path(word)
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(back[end])
-            end -= len(back[end])
-        return pieces[::-1]
+        return self.merge_path(word) if self.vocabulary.kind == BPE else self.score_path(word)
 
     def score_path(self, word: str) -> list[str]:
-        """The last piece of the cheapest way to each character."""
         best, back = [0.0] + [inf] * len(word), [""] * (len(word) + 1)
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - self.longest), end):
@@ -113,29 +117,39 @@ class Transducer:
                 cost = best[start] + self.costs.get(piece, self.unknown_cost if end - start == 1 else inf)
                 if cost < best[end]:
                     best[end], back[end] = cost, piece
-        return back
+        pieces, end = [], len(word)
+        while end:
+            pieces.append(back[end])
+            end -= len(back[end])
+        return pieces[::-1]
 
     def merge_path(self, word: str) -> list[str]:
-        """The same where only neighbours have costs. Each character has one way of finite cost that leads to
-        it, so the search goes back from the end and looks at no more characters than it needs."""
-        back, open_ends = [""] + [None] * len(word), [(len(word), max(0, len(word) - self.longest))]
-        while open_ends:
-            end, start = open_ends.pop()
-            while back[end] is None:
-                piece = word[start:end]
-                if end - start == 1 or piece in self.costs and self.merges(piece):
-                    if back[start] is None:
-                        open_ends += [(end, start), (start, max(0, start - self.longest))]
-                        break
-                    if not start or self.follows(back[start], piece):
-                        back[end] = piece
-                start += 1
-        return back
+        """The same where only neighbours have costs. At most one way of finite cost leads to each character,
+        so the search takes the longest piece first, goes back where no piece can follow, and meets no
+        character twice."""
+        costs, merges, follows = self.costs, self.merges, self.follows
+        reach, longest = self.beginnings.longest_prefix, self.longest
+        pieces, before, at, end, size = [], "", 0, len(word), reach(word[:longest]) or 1
+        while at < end:
+            piece = word[at:at + size]
+            if (piece in costs and merges(piece) or len(piece) == 1) and (not at or follows(before, piece)):
+                pieces.append(piece)
+                before = piece
+                at += len(piece)
+                size = reach(word[at:at + longest]) or 1
+                continue
+            size = len(piece) - 1
+            while not size:
+                size = len(pieces.pop()) - 1
+                at -= size + 1
+                before = pieces[-1] if pieces else ""
+        return pieces
 
     def encode_word(self, word: str) -> list[int]:
-        normal, by_byte, ids = self.vocabulary.normal, self.vocabulary.byte_ids, []
-        for piece in self.path(word):
-            ids += [normal[piece]] if piece in normal else [by_byte[b] for b in piece.encode()]
+        normal, by_byte, pieces = self.vocabulary.normal, self.vocabulary.byte_ids, self.path(word)
+        ids = (*map(normal.get, pieces),)
+        if None in ids:
+            ids = tuple(i for p in pieces for i in ([normal[p]] if p in normal else [by_byte[b] for b in p.encode()]))
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         self.words[word] = ids
@@ -143,7 +157,7 @@ class Transducer:
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
-        for word in WORD.findall(normalise(text, self.vocabulary)):
+        for word in self.word.findall(normalise(text, self.vocabulary)):
             ids += self.words.get(word) or self.encode_word(word)
         return ids
 
