@@ -37,10 +37,12 @@ def unigram_file(tmp_path_factory):
 
 def test_merge_model_matches_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=default_model())
-    mine = transducer.Transducer(read_vocabulary(default_model()))
+    vocabulary = read_vocabulary(default_model())
+    mine, counter = transducer.Transducer(vocabulary), token_counts.TokenCounter(vocabulary)
     for text in [*TEXTS, *invented(300)]:
         ids = mine.encode(text)
         assert ids == library.encode(text), text
+        assert counter.count(text) == len(ids), text
         assert mine.decode(ids) == text.replace("▁", " ")
 
 
