@@ -8,8 +8,8 @@ vocabulary's own scores weight the pieces at first; the lattices of the words
 learned from then give each piece its expected count.
 
 Documents come in kinds with vocabularies of their own, such as languages. A
-mixture model finds them in a sample; each kind keeps its own shares and falls
-back on those of all documents.
+mixture model finds them in all documents to learn from; each kind keeps its own
+shares and falls back on those of all documents.
 
 A document tends to repeat its words. Its probability is therefore the marginal
 one over all word distributions around that of its kind (a Dirichlet prior),
@@ -22,8 +22,9 @@ a document's other words meet their probabilities in a join.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ from quarry.sources.tables import read_table
 
 HASH = np.uint64(0x100000001B3)
 CELLS = 1 << 16
+BUCKETS = 1 << 12
 LN10 = float(np.log(10))
 END = b"\n"  # stands for a text's end among its words, where it can't occur
 
@@ -160,21 +162,34 @@ def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
     return counts
 
 
+def add_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the ``size`` numbers that ``count`` makes of each task's rows."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = count(batches)
+        at = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], names=["i", "n"])
+
+    sums = rows.mapInArrow(send, "i bigint, n double").groupBy("i").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(size)
+    table[sums["i"].to_numpy(np.int64)] = sums["n"].to_numpy(float)
+    return table
+
+
 def learn_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> Pieces:
     """Weights that fit the spelling of ``words`` (``word``, each once); a part of them until the last round."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, n = np.zeros(len(pieces.texts)), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counts = np.zeros(len(pieces.texts) + 1)
         for batch in batches:
-            counts += expected_counts(batch.column(0).to_pylist(), pieces)
-            n += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(range(-1, len(counts))), pa.array([float(n), *counts])], names=["i", "n"])
+            counts[:-1] += expected_counts(batch.column(0).to_pylist(), pieces)
+            counts[-1] += batch.num_rows
+        return counts
 
     for k in range(rounds):
         part = words if k == rounds - 1 else words.filter(F.pmod(F.xxhash64("word"), F.lit(16)) == 0)
-        sums = part.select("word").mapInArrow(count, "i bigint, n double").groupBy("i").agg(F.sum("n")).toPandas()
-        found = dict(zip(*map(list, sums.to_numpy().T))) if len(sums) else {}
-        pieces = pieces.with_counts(np.array([found.get(i, 0.0) for i in range(len(pieces.texts))]), found.get(-1, 0.0))
+        *counts, n = add_tables(part.select("word"), count, len(pieces.texts) + 1)
+        pieces = pieces.with_counts(np.array(counts), n)
     return pieces
 
 
@@ -190,66 +205,113 @@ def log_repeats(weight, n, log):
     return log(weight) + log_gamma(weight + n, log) - log_gamma(weight + 1, log)
 
 
+def tokens_of(text: bytes) -> Counter:
+    """The text's words with their counts, and its end."""
+    counts = Counter(text.translate(LOWER).split())
+    counts[END] = 1
+    return counts
+
+
+def word_buckets(counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's bucket, and its count as far as it tells the document's kind: a word often repeated counts 20 times."""
+    at = np.fromiter(map(crc32, counts), np.int64, len(counts)) % BUCKETS
+    return at, np.minimum(np.fromiter(counts.values(), np.float32, len(counts)), 20)
+
+
 @dataclass(frozen=True)
 class Kinds:
-    """Kinds of documents: ``words`` with their columns in ``weights``, log-probabilities by kind and word."""
+    """Kinds of documents: the log-probability of each bucket of words by kind, and of the kinds themselves."""
 
-    words: dict[bytes, int]
     weights: np.ndarray
     shares: np.ndarray
 
-    def choose(self, counts: dict[bytes, int]) -> int:
+    def choose(self, counts: Counter) -> int:
         """The likeliest kind of a document with these words."""
-        known = [(self.words[w], n) for w, n in counts.items() if w in self.words]
-        at, n = np.array(known, np.int64).reshape(-1, 2).T
-        return int((self.shares + self.weights[:, at] @ n).argmax())
-
-
-def learn_kinds(documents: DataFrame, kinds: int, rows: int = 3_000, words: int = 2_000, steps: int = 25) -> Kinds:
-    """A mixture of ``kinds`` word distributions, fitted to the most frequent words of at most ``rows`` documents."""
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = documents.join(F.broadcast(chosen), "doc_id")
-
-    def frequent(texts: list[bytes]) -> list:
-        tops = [Counter(t.translate(LOWER).split()).most_common(100) for t in texts]
-        return [[[w for w, _ in top] for top in tops], [[min(n, 20) for _, n in top] for top in tops]]
-
-    found = map_texts(sample, F.col("text"), frequent, "words array<binary>, n array<int>", ("doc_id",)) \
-        .select(F.xxhash64("row.doc_id", "words").alias("order"), "words", "n").toPandas().sort_values("order")
-    spread = Counter(w for row in found["words"] for w in row)
-    place = {w: i for i, (w, _) in enumerate(sorted(spread.items(), key=lambda x: (-x[1], x[0]))[:words])}
-    counts = np.zeros((len(found), len(place)), np.float32)
-    for i, (row, n) in enumerate(zip(found["words"], found["n"])):
-        for w, k in zip(row, n):
-            if w in place:
-                counts[i, place[w]] = k
-
-    def fit(member: np.ndarray) -> np.ndarray:
-        sums = member.T @ counts + 0.01
-        return np.log(sums / sums.sum(axis=1, keepdims=True))
-
-    if not counts.size:
-        return Kinds({}, np.zeros((kinds, 0)), np.zeros(kinds))
-    # Each kind starts from the document that the kinds so far fit worst.
-    weights = fit(np.ones((len(found), 1)))
-    for _ in range(kinds - 1):
-        worst = np.argmin((counts @ weights.T).max(axis=1) / (counts.sum(axis=1) + 50))
-        start = counts[worst] + 50 * np.exp(weights[0])
-        weights = np.vstack([weights, np.log(start / start.sum())])
-    shares = np.zeros(kinds)
-    for _ in range(steps):
-        member = counts @ weights.T + shares
-        member = np.exp(member - member.max(axis=1, keepdims=True))
-        member /= member.sum(axis=1, keepdims=True)
-        weights, shares = fit(member), np.log((member.sum(axis=0) + 1) / (len(found) + kinds))
-    return Kinds(place, weights, shares)
+        at, n = word_buckets(counts)
+        return int((n @ self.weights[at] + self.shares).argmax())
 
 
-def tokens_of(text: bytes) -> Counter:
-    """The text's words with their counts, and its end."""
-    counts = Counter(text.translate(LOWER).split())
-    counts[END] = 1
-    return counts
+def bucket_tables(batches: Iterator[pa.RecordBatch], at_once: int = 250) -> Iterator[np.ndarray]:
+    """Documents (``bucket, n``) as tables of counts by document and bucket."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, at_once):
+            bucket, n = batch.slice(start, at_once).columns
+            sizes = np.diff(bucket.offsets.to_numpy())
+            table = np.zeros((len(sizes), BUCKETS), np.float32)
+            table[np.repeat(np.arange(len(sizes)), sizes), bucket.flatten().to_numpy()] = n.flatten().to_numpy()
+            yield table
+
+
+def learn_kinds(documents: DataFrame, kinds: int, steps: int = 25) -> Kinds:
+    """A mixture of ``kinds`` distributions of word buckets, fitted to all documents in at most ``steps`` steps.
+
+    The documents stay in Spark. A step's tasks add up their documents by kind
+    and bucket, and only the sum of these tables comes back.
+    """
+    folder = work_folder(documents.sparkSession, "document-kinds")
+
+    def shorten(texts: list[bytes]) -> list:
+        sums = [np.bincount(*word_buckets(tokens_of(t)), BUCKETS) for t in texts]
+        at = [np.flatnonzero(s) for s in sums]
+        return [at, [s[i] for s, i in zip(sums, at)]]
+
+    map_texts(documents, F.col("text"), shorten, "bucket array<int>, n array<float>", ("doc_id",)) \
+        .select("bucket", "n").write.parquet(f"{folder}/buckets")
+    rows = documents.sparkSession.read.parquet(f"{folder}/buckets")
+
+    def fit(weights: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Better weights and shares, and the documents' log-probability by the given ones."""
+        size = len(shares)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            sums, members, fitted = np.zeros((BUCKETS, size)), np.zeros(size), 0.0
+            for table in bucket_tables(batches):
+                member = table @ weights + shares
+                most = member.max(axis=1, keepdims=True)
+                member = np.exp(member - most)
+                whole = member.sum(axis=1, keepdims=True)
+                member /= whole
+                sums += table.T @ member
+                members += member.sum(axis=0)
+                fitted += float((most + np.log(whole)).sum())
+            return np.array([*sums.ravel(), *members, fitted])
+
+        found = add_tables(rows, count, BUCKETS * size + size + 1)
+        sums, members = found[:BUCKETS * size].reshape(BUCKETS, size) + 0.01, found[BUCKETS * size:-1]
+        return (np.log(sums / sums.sum(axis=0)).astype(np.float32),
+                np.log((members + 1) / (members.sum() + size)).astype(np.float32), found[-1])
+
+    def worst(weights: np.ndarray) -> np.ndarray:
+        """The counts of the document that loses most by the kinds so far, against a kind of its own."""
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            most, found = -np.inf, None
+            for table in bucket_tables(batches):
+                sizes = table.sum(axis=1)
+                own = (table * np.log(np.maximum(table, 1))).sum(axis=1) - sizes * np.log(sizes)
+                loss = own - (table @ weights).max(axis=1)
+                if loss.max() > most:
+                    most, found = float(loss.max()), table[loss.argmax()].tolist()
+            if found:
+                yield pa.RecordBatch.from_pylist([{"loss": most, "n": found}])
+
+        return np.array(rows.mapInArrow(find, "loss double, n array<double>").orderBy(F.desc("loss"), "n").first()["n"])
+
+    weights, shares, _ = fit(np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
+    if rows.isEmpty():
+        return Kinds(np.zeros((BUCKETS, kinds), np.float32), np.zeros(kinds, np.float32))
+    # Each kind starts half from all documents and half from the one that the kinds so far fit worst.
+    for _ in range(kinds - 1):
+        start = worst(weights)
+        start = (start / start.sum() + np.exp(weights[:, 0])) / 2
+        weights = np.column_stack([weights, np.log(start)]).astype(np.float32)
+    shares, before = np.zeros(kinds, np.float32), -np.inf
+    for _ in range(steps):
+        weights, shares, fitted = fit(weights, shares)
+        if fitted - before < 1e-5 * abs(fitted):
+            break
+        before = fitted
+    return Kinds(weights, shares)
 
 
 def count_words(documents: DataFrame, learns: Column, kinds: Kinds) -> DataFrame:

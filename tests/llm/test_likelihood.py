@@ -90,3 +90,12 @@ def test_nothing_to_learn_from(spark, vocabulary):
     scored = likelihood.document_scores(table(spark, [(1, "some text"), (2, None)]), F.lit(False), vocabulary).collect()
     assert all(np.isfinite(r.score) and r.base_score == 0 and r.n_known == 0 for r in scored) and len(scored) == 2
     assert likelihood.document_scores(table(spark, []), F.lit(True), vocabulary).count() == 0
+
+
+def test_rare_documents_get_a_kind(spark):
+    """However few they are and wherever they stand: here the last by a hash of their ids."""
+    ids = [r.id for r in spark.range(3_300).orderBy(F.xxhash64("id")).collect()]
+    texts = [(i, "the cat and the dog in the house" if n < 3_200 else "der hund und die katze im haus") for n, i in enumerate(ids)]
+    kinds = likelihood.learn_kinds(table(spark, texts), 2)
+    chosen = {t: kinds.choose(likelihood.tokens_of(t.encode())) for _, t in texts}
+    assert len(set(chosen.values())) == 2
