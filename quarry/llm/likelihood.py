@@ -177,7 +177,7 @@ def add_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.n
 
 
 def learn_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> Pieces:
-    """Weights that fit the spelling of ``words`` (``word``, each once); a part of them until the last round."""
+    """Weights that fit the spelling of ``words`` (``word``, each once); without words, the given ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(len(pieces.texts) + 1)
@@ -186,9 +186,10 @@ def learn_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> Pieces:
             counts[-1] += batch.num_rows
         return counts
 
-    for k in range(rounds):
-        part = words if k == rounds - 1 else words.filter(F.pmod(F.xxhash64("word"), F.lit(16)) == 0)
-        *counts, n = add_tables(part.select("word"), count, len(pieces.texts) + 1)
+    for _ in range(rounds):
+        *counts, n = add_tables(words.select("word"), count, len(pieces.texts) + 1)
+        if not n:
+            break
         pieces = pieces.with_counts(np.array(counts), n)
     return pieces
 

@@ -99,3 +99,13 @@ def test_rare_documents_get_a_kind(spark):
     kinds = likelihood.learn_kinds(table(spark, texts), 2)
     chosen = {t: kinds.choose(likelihood.tokens_of(t.encode())) for _, t in texts}
     assert len(set(chosen.values())) == 2
+
+
+def test_pieces_learn_from_every_word(spark, pieces):
+    made = [b"thing", b"house"]
+    words = spark.createDataFrame([(bytearray(w),) for w in made], "word binary")
+    want = pieces
+    for _ in range(2):
+        want = want.with_counts(likelihood.expected_counts(made, want), len(made))
+    assert np.allclose(likelihood.learn_pieces(words, pieces, 2).weights, want.weights)
+    assert likelihood.learn_pieces(words.limit(0), pieces, 2) is pieces
