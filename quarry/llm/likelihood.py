@@ -201,9 +201,16 @@ def log_gamma(x, log):
     return (y - 0.5) * log(y) - y + 0.9189385332046727 + (1 - (1 / 30 - 1 / (105 * y * y)) / (y * y)) / (12 * y) - shift
 
 
-def log_repeats(weight, n, log):
-    """The log-weight of drawing a word n times when each draw adds one to its weight."""
-    return log(weight) + log_gamma(weight + n, log) - log_gamma(weight + 1, log)
+def log_repeats(log_weight, n, of):
+    """The log-weight of drawing a word n times when each draw adds one to its weight; ``of`` is numpy or Spark's functions."""
+    weight = of.exp(log_weight)
+    return log_weight + log_gamma(weight + n, of.log) - log_gamma(weight + 1, of.log)
+
+
+def log_add(share: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The logarithm of a sum, given one part (0 or more) and the logarithm of the other, which may be too small for a float."""
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(share), rest)
 
 
 def tokens_of(text: bytes) -> Counter:
@@ -372,12 +379,13 @@ def document_scores(documents: DataFrame, learns: Column, vocabulary: Vocabulary
     discount = (once + 1) / (once + 2 * twice + 2)
     sizes, free = [float(max(n, 1)) for n in by_kind[:kinds]], []
     for n, different in zip(by_kind[:kinds], by_kind[kinds:]):
-        free.append(discount * different / n if n else 1.0)
+        free.append(float(np.log(discount * different / n)) if n else 0.0)
+    free_of_all = np.log(discount * distinct / total) if total else 0.0
 
     def weigh(words: list[bytes], n: list[int]) -> list:
-        """Each word's general probability, from its count and its spelling."""
+        """The logarithm of each word's general probability, from its count and its spelling."""
         seen = np.maximum(np.array(n, float) - discount, 0) / max(total, 1)
-        return [np.maximum(seen + (discount * distinct / total if total else 1) * np.exp(spell(words, pieces)), 1e-300)]
+        return [log_add(seen, free_of_all + spell(words, pieces))]
 
     map_texts(counts, F.col("word"), weigh, "general double", ("word", "counts", "count", "seen"), F.col("count"), 10_000) \
         .select("row.*", "general").write.parquet(f"{folder}/weights")
@@ -386,8 +394,8 @@ def document_scores(documents: DataFrame, learns: Column, vocabulary: Vocabulary
     table = spark.read.parquet(f"{folder}/frequent").toPandas()
     places = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(table["word"])})
     own = np.array(table["counts"].to_list(), float).reshape(-1, kinds)
-    own = np.maximum(own - discount, 0) / sizes + np.outer(table["general"], free)
-    arrays = spark.sparkContext.broadcast((table["count"].to_numpy(float), own * prior))
+    own = log_add(np.maximum(own - discount, 0) / sizes, np.add.outer(table["general"].to_numpy(float), free))
+    arrays = spark.sparkContext.broadcast((table["count"].to_numpy(float), own + np.log(prior)))
 
     def score(texts: list[bytes]) -> list:
         rows, (counted, weighed), place = [], arrays.value, places.value
@@ -399,7 +407,7 @@ def document_scores(documents: DataFrame, learns: Column, vocabulary: Vocabulary
             rare = [{"word": w, "n": k} for (w, k), i in zip(words.items(), at.tolist()) if i < 0]
             size, at, n = int(n.sum()), at[at >= 0], n[at >= 0]
             seen, whole = counted[at], np.array([float(prior), prior + size])
-            drawn = log_repeats(weighed[at, kind], n, np.log).sum() + shares[kind]
+            drawn = log_repeats(weighed[at, kind], n, np).sum() + shares[kind]
             spread = np.diff(log_gamma(whole + 1, np.log) - np.log(whole))[0]
             rows.append((kind, size, int(n[seen > 0].sum()),
                          float(n @ np.log(seen + 1) - size * np.log(total + distinct + 1)), float(drawn - spread), rare))
@@ -413,13 +421,14 @@ def document_scores(documents: DataFrame, learns: Column, vocabulary: Vocabulary
     scored = spark.read.parquet(f"{folder}/documents")
     by_kind = lambda values: F.array(*map(F.lit, values))[F.col("kind")]
     own = F.greatest(F.col("counts")[F.col("kind")] - discount, F.lit(0.0)) / by_kind(sizes)
-    weight = prior * (own + by_kind([float(x) for x in free]) * F.col("general"))
+    rest = by_kind(free) + F.col("general")
+    weight = F.log(F.lit(prior)) + F.when(own > 0, F.log(own + F.exp(rest))).otherwise(rest)
     rare = scored.select("number", "kind", F.inline("rare")).join(weights.drop("seen"), "word") \
         .select("number", "n", "count", weight.alias("weight"))
     sums = rare.groupBy("number").agg(
         F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("known"),
         F.sum(F.col("n") * F.log(F.col("count") + 1.0)).alias("more_base"),
-        F.sum(log_repeats(F.col("weight"), F.col("n"), F.log)).alias("more_score"))
+        F.sum(log_repeats(F.col("weight"), F.col("n"), F)).alias("more_score"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rare").join(sums, "number", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),

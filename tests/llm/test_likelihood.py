@@ -92,6 +92,15 @@ def test_nothing_to_learn_from(spark, vocabulary):
     assert likelihood.document_scores(table(spark, []), F.lit(True), vocabulary).count() == 0
 
 
+def test_long_unseen_word_costs_its_spelling(spark, vocabulary, pieces):
+    """Also where its probability is too small for a float."""
+    words = ["語" * 500, "zq" * 500]  # made up for the test
+    rows = likelihood.document_scores(table(spark, [*enumerate(words), (9, "")]), F.lit(False), vocabulary, prior=100.0).collect()
+    scores = {r.doc_id: r.score for r in rows}
+    for i, spelled in enumerate(likelihood.spell([w.encode() for w in words], pieces)):
+        assert spelled < -1_000 and scores[i] - scores[9] == pytest.approx((spelled + log(100 / 101)) / log(10))
+
+
 def test_rare_documents_get_a_kind(spark):
     """However few they are and wherever they stand: here the last by a hash of their ids."""
     ids = [r.id for r in spark.range(3_300).orderBy(F.xxhash64("id")).collect()]
