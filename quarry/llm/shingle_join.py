@@ -6,6 +6,8 @@ shingles in both are at least a given percentage of those in either.
 1. Linked documents share most of their shingles, so they share several of those
    with the smallest hashes. Every document emits these few; where too few of them
    are in other documents, it has no partner and is done. Equal sets count once.
+   Having several in common, a document can leave out all but one of them, and
+   leaves out the most frequent, such as those of a passage that many share.
 2. Each shingle's documents elect the one most of whose shingles are shared, which
    is mostly the text that the others are edited copies of. All documents with the
    same elected one form a family, and linked documents meet in a family at least.
@@ -37,6 +39,10 @@ from quarry.operators.graph import connected_components
 from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
+# One in so many of a set's shingles are kept beyond the number that a linked set may lack.
+SPARE = 5
+# Shingles are counted by buckets of their hashes to tell the most frequent ones.
+BUCKETS = 1 << 14
 # DivideSkip's weight of a binary search against merging: higher means fewer long lists.
 SEARCH_COST = 0.01
 
@@ -54,34 +60,33 @@ def least_overlap(size, percent: int):
 
 def least_shared(size, percent: int):
     """How many of its smallest hashes a set shares with any linked one, given what ``smallest`` keeps."""
-    return np.maximum(least_overlap(size, percent) // 10, 1)
+    return np.maximum(least_overlap(size, percent) // SPARE, 1)
 
 
 def smallest(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """As many of the smallest hashes as a linked set may lack, and a tenth of all.
+    """As many of the smallest hashes as a linked set may lack, and some to spare.
 
     Of two linked sets, take the one whose last kept hash is smaller: the other
-    keeps all that they share up to there, which is that tenth at least.
+    keeps all that they share up to there, which are as many as were to spare at least.
     """
     n = len(hashes)
-    return hashes[:n - least_overlap(n, percent) + max(n // 10, 1)]
+    return hashes[:n - least_overlap(n, percent) + max(n // SPARE, 1)]
 
 
-def split_shared(kept: list[np.ndarray], nodes: np.ndarray) -> tuple[list, list]:
-    """For each text, those of its hashes that another text of the batch has, and those to compare with other batches.
+def split_shared(kept: list[np.ndarray], nodes: np.ndarray) -> list[list[np.ndarray]]:
+    """For each text, those of its hashes that no other text of the batch has, those that another one has,
+    and those of the latter that it compares with other batches on behalf of all.
 
-    Of texts that share a hash, only one compares it with other batches, so that
-    a very common shingle leaves a batch once. Texts with equal sets count once.
+    A very common shingle so leaves a batch once. Texts with equal sets count once.
     """
     first = np.zeros(len(nodes), bool)
     first[np.unique(nodes, return_index=True)[1]] = True
     kept = [k if f else k[:0] for k, f in zip(kept, first)]
-    owner, hashes = np.repeat(np.arange(len(kept)), list(map(len, kept))), np.concatenate([*kept, np.empty(0, np.int64)])
+    hashes, cut = np.concatenate([*kept, np.empty(0, np.int64)]), np.cumsum(list(map(len, kept)))[:-1]
     _, lead, place, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     met, leads = times[place] > 1, np.zeros(len(hashes), bool)
     leads[lead] = True
-    cut = np.cumsum(np.bincount(owner, minlength=len(kept)))[:-1]
-    return [[h[m] for h, m in zip(np.split(hashes, cut), np.split(chosen, cut))] for chosen in (met, leads)]
+    return [[h[c] for h, c in zip(np.split(hashes, cut), np.split(chosen, cut))] for chosen in (~met, met, met & leads)]
 
 
 class InvertedLists:
@@ -224,33 +229,39 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         nodes = np.array([xxhash.xxh64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
         return [[len(s) for s in sets], nodes, *split_shared([smallest(s, percent) for s in sets], nodes)]
 
-    map_texts(texts, F.col("text"), read, "n bigint, node bigint, met array<bigint>, leads array<bigint>",
-              ("doc_id", "doc", "digest"), at_once=2_000).select("row.*", "n", "node", "met", "leads").write.parquet(f"{folder}/rows")
+    map_texts(texts, F.col("text"), read, "n bigint, node bigint, alone array<bigint>, met array<bigint>, leads array<bigint>",
+              ("doc_id", "doc", "digest"), at_once=2_000) \
+        .select("row.*", "n", "node", "alone", "met", "leads").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-
-    # Which of the smallest hashes are in several sets.
-    of_hash = Window.partitionBy("hash")
-    across = rows.select("node", F.explode("leads").alias("hash")) \
-        .select("node", "hash", (F.min("node").over(of_hash) < F.max("node").over(of_hash)).alias("shared")).filter("shared")
-    rows.select("node", F.explode("met").alias("hash")).unionByName(across.drop("shared")).distinct().write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-
-    need = F.greatest(F.floor(F.ceil(F.col("n") * percent / 100) / 10), F.lit(1))
     nodes = rows.groupBy("node").agg(F.min("n").alias("n"), F.min(F.struct("doc", "digest")).alias("text"), F.min("doc_id").alias("smallest"))
     nodes.write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    shared.groupBy("node").agg(F.count(F.lit(1)).alias("found")).join(nodes, "node").filter(F.col("found") >= need) \
-        .select("node", "text.*", (F.col("found") / F.col("n")).alias("share")).write.parquet(f"{folder}/candidates")
+
+    # Which of the smallest hashes are in several sets.
+    of_hash, each = Window.partitionBy("hash"), lambda column: rows.select("node", F.explode(column).alias("hash"))
+    across = each("alone").withColumn("alone", F.lit(True)).unionByName(each("leads").withColumn("alone", F.lit(False))) \
+        .withColumn("shared", F.min("node").over(of_hash) < F.max("node").over(of_hash)).filter("alone AND shared")
+    across.select("node", "hash").unionByName(each("met")).write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared").withColumn("bucket", F.pmod("hash", F.lit(BUCKETS)))
+
+    # A set with enough of them leaves out all but one of as many as it shares with any linked set, the most frequent first.
+    # As all sets agree on that order, the least frequent one that two linked sets share stays in both.
+    counts = shared.groupBy("bucket").agg(F.count(F.lit(1)).alias("times"))
+    need = F.greatest(F.floor(F.ceil(F.col("n") * percent / 100) / SPARE), F.lit(1)).cast("int")
+    found = shared.join(F.broadcast(counts), "bucket").groupBy("node").agg(F.collect_set(F.struct("times", "hash")).alias("found"))
+    found.join(nodes, "node").filter(F.size("found") >= need).select(
+        "node", "text", (F.size("found") / F.col("n")).alias("share"),
+        F.slice(F.sort_array("found"), F.lit(1), F.size("found") - need + 1)["hash"].alias("hashes")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    # Written, so that adaptive execution can split the joins where one shingle has very many documents.
-    listed = shared.join(candidates.select("node", "share"), "node")
+    # Written, so that adaptive execution can split the join where one shingle has very many documents.
+    listed = candidates.select("node", "share", F.explode("hashes").alias("hash"))
     listed.groupBy("hash").agg(F.max(F.struct("share", "node")).alias("best"), F.count(F.lit(1)).alias("size")) \
         .filter("size > 1").select("hash", F.col("best.node").alias("elected")).write.parquet(f"{folder}/elected")
     listed.select("node", "hash").join(spark.read.parquet(f"{folder}/elected"), "hash").select("elected", "node").distinct() \
         .write.parquet(f"{folder}/families")
 
-    wanted = texts.join(candidates.drop("share"), ["doc", "digest"]).groupBy("node").agg(F.first("text").alias("text"))
+    wanted = texts.join(candidates.select("node", "text.*"), ["doc", "digest"]).groupBy("node").agg(F.first("text").alias("text"))
     map_texts(wanted, F.col("text"), lambda batch: [[shingle_set(t, width) for t in batch]], "hashes array<bigint>", ("node",)) \
         .select("row.node", "hashes").write.parquet(f"{folder}/sets")
     link_families(spark.read.parquet(f"{folder}/families"), spark.read.parquet(f"{folder}/sets"), percent, at_once) \
