@@ -1,19 +1,14 @@
-"""Document probabilities from words and, below them, a lattice of subwords.
+"""Document probabilities from a lattice of subwords below the words of a corpus.
 
-A word's probability has two parts. Words seen in the learning documents keep
-their share of all tokens, less a small discount. What the discounts free goes
-to all words by their spelling: a word can be cut into vocabulary pieces in many
-ways, and a forward recursion over the lattice of pieces sums all of them. The
-vocabulary's own scores weight the pieces at first; the lattices of the words
-learned from then give each piece its expected count.
+A word can be cut into vocabulary pieces in many ways. A forward recursion over the
+lattice of pieces sums all of them, so a word's spelling has its marginal probability,
+whatever the word. The vocabulary's own scores weight the pieces, corrected once by how
+often the lattices of all words learned from use each piece.
 
-Documents come in kinds with vocabularies of their own, such as languages. A
-mixture model finds them in all documents to learn from; each kind keeps its own
-shares and falls back on those of all documents.
-
-A document tends to repeat its words. Its probability is therefore the marginal
-one over all word distributions around that of its kind (a Dirichlet prior),
-which needs only each word's count in the document.
+A word that the corpus has is one more arc across its lattice, which carries the word's
+share of all tokens less a small discount. What the discounts free is the weight of the
+spelled ways. A document's probability is the product over its words and its end, the
+marginal one over all ways to cut the text.
 
 Every different word is weighed once. The most frequent words go to all tasks;
 a document's other words meet their probabilities in a join.
@@ -24,7 +19,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
+from math import exp, inf, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +34,7 @@ from quarry.sources.tables import read_table
 
 HASH = np.uint64(0x100000001B3)
 CELLS = 1 << 16
-BUCKETS = 1 << 12
+LONG = 1_000  # words of more bytes are gone through one by one
 LN10 = float(np.log(10))
 END = b"\n"  # stands for a text's end among its words, where it can't occur
 
@@ -104,7 +99,7 @@ def lattices(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, n
     at = 0
     while at < len(order):
         stop = at + 1
-        while stop < len(order) and sizes[order[stop]] * (stop + 1 - at) <= CELLS:
+        while stop < len(order) and sizes[order[stop]] * (stop + 1 - at) <= CELLS and sizes[order[stop]] <= LONG:
             stop += 1
         rows, longest = order[at:stop], int(sizes[order[stop - 1]])
         text = np.frombuffer(b"".join((b" " + words[i]).ljust(longest, b"\0") for i in rows), np.uint8)
@@ -122,8 +117,34 @@ def lattices(words: list[bytes], pieces: Pieces) -> Iterator[tuple[np.ndarray, n
         at = stop
 
 
+def arcs(found: dict, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pieces in a single word start and end, their log-weights and the pieces, by their ends."""
+    at = {n: np.flatnonzero(piece[0] >= 0) for n, piece in found.items()}
+    starts = np.concatenate(list(at.values()))
+    ends = np.concatenate([a + n for n, a in at.items()])
+    pieces = np.concatenate([found[n][0, a] for n, a in at.items()])
+    order = np.argsort(ends, kind="stable")
+    return starts[order], ends[order], weights[pieces[order]], pieces[order]
+
+
+def sum_ways(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, longest: int) -> np.ndarray:
+    """The log-weight of all ways from 0 to each place, given arcs by their ends."""
+    total = [-inf] * (longest + 1)
+    total[0] = 0.0
+    for i in range(0, len(ends), CELLS):
+        part = slice(i, i + CELLS)
+        for start, end, weight in zip(starts[part].tolist(), ends[part].tolist(), weights[part].tolist()):
+            low, high = total[start] + weight, total[end]
+            if low > high:
+                low, high = high, low
+            total[end] = high + log1p(exp(low - high)) if high > -inf else high
+    return np.array(total)
+
+
 def forward(found: dict, weights: np.ndarray, rows: int, longest: int) -> np.ndarray:
     """The log-weight of all ways to cut each word up to each of its bytes."""
+    if longest > LONG:
+        return sum_ways(*arcs(found, weights)[:3], longest)[None]
     total = np.full((rows, longest + 1), -np.inf)
     total[:, 0] = 0
     for i in range(1, longest + 1):
@@ -149,6 +170,13 @@ def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
     for rows, sizes, found in lattices(words, pieces):
         longest, row = int(sizes.max()), np.arange(len(rows))
         total = forward(found, pieces.weights, len(rows), longest)
+        if longest > LONG:
+            # The ways to the end are those from 0 of the reversed word.
+            starts, ends, weights, used = arcs(found, pieces.weights)
+            back = np.argsort(-starts, kind="stable")
+            rest = sum_ways((longest - ends)[back], (longest - starts)[back], weights[back], longest)[::-1]
+            counts += np.bincount(used, np.exp(total[0, starts] + weights + rest[ends] - total[0, -1]), len(counts))
+            continue
         rest = np.full((len(rows), longest + 1), -np.inf)
         rest[row, sizes] = -total[row, sizes]
         for i in range(longest - 1, -1, -1):
@@ -176,8 +204,8 @@ def add_tables(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.n
     return table
 
 
-def learn_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> Pieces:
-    """Weights that fit the spelling of ``words`` (``word``, each once); without words, the given ones."""
+def learn_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
+    """Weights by the pieces' use in the lattices of ``words`` (``word``, each once); without words, the given ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(len(pieces.texts) + 1)
@@ -186,25 +214,8 @@ def learn_pieces(words: DataFrame, pieces: Pieces, rounds: int) -> Pieces:
             counts[-1] += batch.num_rows
         return counts
 
-    for _ in range(rounds):
-        *counts, n = add_tables(words.select("word"), count, len(pieces.texts) + 1)
-        if not n:
-            break
-        pieces = pieces.with_counts(np.array(counts), n)
-    return pieces
-
-
-def log_gamma(x, log):
-    """The logarithm of the gamma function for x >= 1, by Stirling's series; ``log`` and x are of numpy or of Spark."""
-    y = x + 6
-    shift = log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-    return (y - 0.5) * log(y) - y + 0.9189385332046727 + (1 - (1 / 30 - 1 / (105 * y * y)) / (y * y)) / (12 * y) - shift
-
-
-def log_repeats(log_weight, n, of):
-    """The log-weight of drawing a word n times when each draw adds one to its weight; ``of`` is numpy or Spark's functions."""
-    weight = of.exp(log_weight)
-    return log_weight + log_gamma(weight + n, of.log) - log_gamma(weight + 1, of.log)
+    *counts, n = add_tables(words.select("word"), count, len(pieces.texts) + 1)
+    return pieces.with_counts(np.array(counts), n) if n else pieces
 
 
 def log_add(share: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -220,135 +231,35 @@ def tokens_of(text: bytes) -> Counter:
     return counts
 
 
-def word_buckets(counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's bucket, and its count as far as it tells the document's kind: a word often repeated counts 20 times."""
-    at = np.fromiter(map(crc32, counts), np.int64, len(counts)) % BUCKETS
-    return at, np.minimum(np.fromiter(counts.values(), np.float32, len(counts)), 20)
-
-
-@dataclass(frozen=True)
-class Kinds:
-    """Kinds of documents: the log-probability of each bucket of words by kind, and of the kinds themselves."""
-
-    weights: np.ndarray
-    shares: np.ndarray
-
-    def choose(self, counts: Counter) -> int:
-        """The likeliest kind of a document with these words."""
-        at, n = word_buckets(counts)
-        return int((n @ self.weights[at] + self.shares).argmax())
-
-
-def bucket_tables(batches: Iterator[pa.RecordBatch], at_once: int = 250) -> Iterator[np.ndarray]:
-    """Documents (``bucket, n``) as tables of counts by document and bucket."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, at_once):
-            bucket, n = batch.slice(start, at_once).columns
-            sizes = np.diff(bucket.offsets.to_numpy())
-            table = np.zeros((len(sizes), BUCKETS), np.float32)
-            table[np.repeat(np.arange(len(sizes)), sizes), bucket.flatten().to_numpy()] = n.flatten().to_numpy()
-            yield table
-
-
-def learn_kinds(documents: DataFrame, kinds: int, steps: int = 25) -> Kinds:
-    """A mixture of ``kinds`` distributions of word buckets, fitted to all documents in at most ``steps`` steps.
-
-    The documents stay in Spark. A step's tasks add up their documents by kind
-    and bucket, and only the sum of these tables comes back.
-    """
-    folder = work_folder(documents.sparkSession, "document-kinds")
-
-    def shorten(texts: list[bytes]) -> list:
-        sums = [np.bincount(*word_buckets(tokens_of(t)), BUCKETS) for t in texts]
-        at = [np.flatnonzero(s) for s in sums]
-        return [at, [s[i] for s, i in zip(sums, at)]]
-
-    map_texts(documents, F.col("text"), shorten, "bucket array<int>, n array<float>", ("doc_id",)) \
-        .select("bucket", "n").write.parquet(f"{folder}/buckets")
-    rows = documents.sparkSession.read.parquet(f"{folder}/buckets")
-
-    def fit(weights: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        """Better weights and shares, and the documents' log-probability by the given ones."""
-        size = len(shares)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums, members, fitted = np.zeros((BUCKETS, size)), np.zeros(size), 0.0
-            for table in bucket_tables(batches):
-                member = table @ weights + shares
-                most = member.max(axis=1, keepdims=True)
-                member = np.exp(member - most)
-                whole = member.sum(axis=1, keepdims=True)
-                member /= whole
-                sums += table.T @ member
-                members += member.sum(axis=0)
-                fitted += float((most + np.log(whole)).sum())
-            return np.array([*sums.ravel(), *members, fitted])
-
-        found = add_tables(rows, count, BUCKETS * size + size + 1)
-        sums, members = found[:BUCKETS * size].reshape(BUCKETS, size) + 0.01, found[BUCKETS * size:-1]
-        return (np.log(sums / sums.sum(axis=0)).astype(np.float32),
-                np.log((members + 1) / (members.sum() + size)).astype(np.float32), found[-1])
-
-    def worst(weights: np.ndarray) -> np.ndarray:
-        """The counts of the document that loses most by the kinds so far, against a kind of its own."""
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            most, found = -np.inf, None
-            for table in bucket_tables(batches):
-                sizes = table.sum(axis=1)
-                own = (table * np.log(np.maximum(table, 1))).sum(axis=1) - sizes * np.log(sizes)
-                loss = own - (table @ weights).max(axis=1)
-                if loss.max() > most:
-                    most, found = float(loss.max()), table[loss.argmax()].tolist()
-            if found:
-                yield pa.RecordBatch.from_pylist([{"loss": most, "n": found}])
-
-        return np.array(rows.mapInArrow(find, "loss double, n array<double>").orderBy(F.desc("loss"), "n").first()["n"])
-
-    weights, shares, _ = fit(np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
-    if rows.isEmpty():
-        return Kinds(np.zeros((BUCKETS, kinds), np.float32), np.zeros(kinds, np.float32))
-    # Each kind starts half from all documents and half from the one that the kinds so far fit worst.
-    for _ in range(kinds - 1):
-        start = worst(weights)
-        start = (start / start.sum() + np.exp(weights[:, 0])) / 2
-        weights = np.column_stack([weights, np.log(start)]).astype(np.float32)
-    shares, before = np.zeros(kinds, np.float32), -np.inf
-    for _ in range(steps):
-        weights, shares, fitted = fit(weights, shares)
-        if fitted - before < 1e-5 * abs(fitted):
-            break
-        before = fitted
-    return Kinds(weights, shares)
-
-
-def count_words(documents: DataFrame, learns: Column, kinds: Kinds) -> DataFrame:
-    """``word, counts, seen``: every different word, its count in the documents to learn from, by kind, and in all.
+def count_words(documents: DataFrame, learns: Column) -> DataFrame:
+    """``word, count, seen``: every different word, its count in the documents to learn from, and in all.
 
     Each batch of texts is counted together before its words leave the task.
     """
-    n = len(kinds.shares)
 
     def count(texts: list[bytes], learns: list[bool]) -> list:
-        found = [Counter() for _ in range(n + 1)]  # the last is for documents that are not learned from
+        learned, others = Counter(), Counter()
         for text, learn in zip(texts, learns):
-            words = tokens_of(text)
-            found[kinds.choose(words) if learn else n].update(words)
-        rest = [[]] * (len(texts) - 1)
-        return [[[w for words in found for w in words], *rest], [[k for k, words in enumerate(found) for _ in words], *rest],
-                [[c for words in found for c in words.values()], *rest]]
+            (learned if learn else others).update(tokens_of(text))
+        seen, rest = learned + others, [[]] * (len(texts) - 1)
+        return [[[*seen], *rest], [[learned[w] for w in seen], *rest], [[*seen.values()], *rest]]
+
+    counted = map_texts(documents, F.col("text"), count, "word array<binary>, count array<bigint>, seen array<bigint>",
+                        ("doc_id",), learns, 5_000)
+    return counted.select(F.inline(F.arrays_zip("word", "count", "seen"))).groupBy("word") \
+        .agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+
 
-    counted = map_texts(documents, F.col("text"), count, "word array<binary>, kind array<int>, n array<bigint>",
-                        ("doc_id",), learns, 2_000)
-    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
-    return counted.select(F.inline(F.arrays_zip("word", "kind", "n"))).groupBy("word") \
-        .agg(*[of(k).alias(f"n{k}") for k in range(n)], F.sum("n").alias("seen")) \
-        .select("word", F.array(*[f"n{k}" for k in range(n)]).alias("counts"), "seen")
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """Words that were seen more often than some number of times, which is chosen so that there are ``most`` at most."""
+    level = F.floor(F.log2("seen") * 8)
+    levels = words.filter("seen > 1").groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("level")).collect()
+    fits = [r.level for r, n in zip(levels, np.cumsum([r.n for r in levels])) if n <= most]
+    return words.filter(level >= (fits[-1] if fits else inf))
 
 
 def document_scores(documents: DataFrame, learns: Column, vocabulary: Vocabulary, id_column: str = "doc_id",
-                    text_column: str = "text", frequent: int = 200_000, prior: float = 3_000.0,
-                    rounds: int = 6, kinds: int = 8) -> DataFrame:
+                    text_column: str = "text", frequent: int = 200_000) -> DataFrame:
     """The log10 probability of each document's words and its end, as ``score``.
 
     Learns from the documents for which ``learns`` (an expression over the id,
@@ -358,77 +269,54 @@ def document_scores(documents: DataFrame, learns: Column, vocabulary: Vocabulary
     bytes 09 to 0D, A-Z lower-cased. NULL and empty texts have only an end; one
     row per input row; an empty table gives an empty result; with nothing to
     learn from, the spelling alone counts. ``frequent`` bounds the words sent to
-    all tasks, ``prior`` is the weight of a kind's word distribution in tokens.
+    all tasks.
     """
     spark = documents.sparkSession
     folder = work_folder(spark, "word-scores")
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    learns = F.coalesce(learns, F.lit(False))
-    kind_of = learn_kinds(texts.filter(learns), kinds)
-    count_words(texts, learns, kind_of).write.parquet(f"{folder}/counts")
-    count = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    counts = spark.read.parquet(f"{folder}/counts").withColumn("count", count)
+    count_words(texts, F.coalesce(learns, F.lit(False))).write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     known = counts.filter("count > 0")
-    of_kind = [F.col("counts")[k] for k in range(kinds)]
-    total, distinct, once, twice, *by_kind = (x or 0 for x in known.agg(
-        F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2),
-        *map(F.sum, of_kind), *[F.count_if(c > 0) for c in of_kind]).first())
-    ends = (known.filter(F.col("word") == F.lit(bytearray(END))).first() or {"counts": [0] * kinds})["counts"]
-    shares = np.log((np.array(ends, float) + 1) / (sum(ends) + kinds))
-    pieces = learn_pieces(known, first_pieces(vocabulary), rounds)
+    total, distinct, once, twice = (x or 0 for x in known.agg(
+        F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first())
+    pieces = learn_pieces(known, first_pieces(vocabulary))
     discount = (once + 1) / (once + 2 * twice + 2)
-    sizes, free = [float(max(n, 1)) for n in by_kind[:kinds]], []
-    for n, different in zip(by_kind[:kinds], by_kind[kinds:]):
-        free.append(float(np.log(discount * different / n)) if n else 0.0)
-    free_of_all = np.log(discount * distinct / total) if total else 0.0
+    free = np.log(discount * distinct / total) if total else 0.0
 
     def weigh(words: list[bytes], n: list[int]) -> list:
-        """The logarithm of each word's general probability, from its count and its spelling."""
-        seen = np.maximum(np.array(n, float) - discount, 0) / max(total, 1)
-        return [log_add(seen, free_of_all + spell(words, pieces))]
+        """The logarithm of each word's probability, from its count and its spelling."""
+        return [log_add(np.maximum(np.array(n, float) - discount, 0) / max(total, 1), free + spell(words, pieces))]
 
-    map_texts(counts, F.col("word"), weigh, "general double", ("word", "counts", "count", "seen"), F.col("count"), 10_000) \
-        .select("row.*", "general").write.parquet(f"{folder}/weights")
+    map_texts(counts, F.col("word"), weigh, "weight double", ("word", "count", "seen"), F.col("count"), 10_000) \
+        .select("row.*", "weight").write.parquet(f"{folder}/weights")
     weights = spark.read.parquet(f"{folder}/weights")
-    weights.filter("seen > 1").orderBy(F.desc("seen"), "word").limit(frequent).write.parquet(f"{folder}/frequent")
-    table = spark.read.parquet(f"{folder}/frequent").toPandas()
+    table = most_frequent(weights, frequent).toPandas()
     places = spark.sparkContext.broadcast({bytes(w): i for i, w in enumerate(table["word"])})
-    own = np.array(table["counts"].to_list(), float).reshape(-1, kinds)
-    own = log_add(np.maximum(own - discount, 0) / sizes, np.add.outer(table["general"].to_numpy(float), free))
-    arrays = spark.sparkContext.broadcast((table["count"].to_numpy(float), own + np.log(prior)))
+    arrays = spark.sparkContext.broadcast((table["count"].to_numpy(float), table["weight"].to_numpy(float)))
 
     def score(texts: list[bytes]) -> list:
         rows, (counted, weighed), place = [], arrays.value, places.value
         for text in texts:
             words = tokens_of(text)
-            kind = kind_of.choose(words)
             at = np.fromiter((place.get(w, -1) for w in words), np.int64, len(words))
             n = np.fromiter(words.values(), float, len(words))
             rare = [{"word": w, "n": k} for (w, k), i in zip(words.items(), at.tolist()) if i < 0]
             size, at, n = int(n.sum()), at[at >= 0], n[at >= 0]
-            seen, whole = counted[at], np.array([float(prior), prior + size])
-            drawn = log_repeats(weighed[at, kind], n, np).sum() + shares[kind]
-            spread = np.diff(log_gamma(whole + 1, np.log) - np.log(whole))[0]
-            rows.append((kind, size, int(n[seen > 0].sum()),
-                         float(n @ np.log(seen + 1) - size * np.log(total + distinct + 1)), float(drawn - spread), rare))
+            seen = counted[at]
+            rows.append((size, int(n[seen > 0].sum()), float(n @ np.log(seen + 1) - size * np.log(total + distinct + 1)),
+                         float(n @ weighed[at]), rare))
         return list(zip(*rows, strict=True))
 
-    scored = map_texts(texts, F.col("text"), score, "kind int, n_tokens bigint, n_known bigint, base double, score double, "
+    scored = map_texts(texts, F.col("text"), score, "n_tokens bigint, n_known bigint, base double, score double, "
                        "rare array<struct<word: binary, n: bigint>>", ("doc_id",))
     # Written before the join, so that a row keeps its number when a lost task runs again.
-    scored.select("row.doc_id", F.monotonically_increasing_id().alias("number"), "kind", "n_tokens", "n_known", "base",
-                  "score", "rare").write.parquet(f"{folder}/documents")
+    scored.select("row.doc_id", F.monotonically_increasing_id().alias("number"), "n_tokens", "n_known", "base", "score", "rare") \
+        .write.parquet(f"{folder}/documents")
     scored = spark.read.parquet(f"{folder}/documents")
-    by_kind = lambda values: F.array(*map(F.lit, values))[F.col("kind")]
-    own = F.greatest(F.col("counts")[F.col("kind")] - discount, F.lit(0.0)) / by_kind(sizes)
-    rest = by_kind(free) + F.col("general")
-    weight = F.log(F.lit(prior)) + F.when(own > 0, F.log(own + F.exp(rest))).otherwise(rest)
-    rare = scored.select("number", "kind", F.inline("rare")).join(weights.drop("seen"), "word") \
-        .select("number", "n", "count", weight.alias("weight"))
-    sums = rare.groupBy("number").agg(
+    sums = scored.select("number", F.inline("rare")).join(weights.drop("seen"), "word").groupBy("number").agg(
         F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("known"),
         F.sum(F.col("n") * F.log(F.col("count") + 1.0)).alias("more_base"),
-        F.sum(log_repeats(F.col("weight"), F.col("n"), F)).alias("more_score"))
+        F.sum(F.col("n") * F.col("weight")).alias("more_score"))
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
     return scored.drop("rare").join(sums, "number", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(int(total)).cast("bigint").alias("train_tokens"),
