@@ -25,6 +25,9 @@ from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
 
+FOLDER = "buckets-"
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text with A-Z lower-cased, in UTF-8; NULL counts as empty."""
     return F.unhex(F.sha2(lower_ascii(text).cast("binary"), 256))
@@ -34,12 +37,19 @@ def open_index(spark: SparkSession, path: str, id_type: str = "bigint", buckets:
     """Registers the index stored at ``path``, creating it when there is none, and returns its table name.
 
     ``buckets`` is fixed when the index is created (default: the session's
-    shuffle partitions); open an existing index with the same number.
+    shuffle partitions) and kept in its folder's name. An existing index keeps
+    its number; asking for another one is an error.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    stored = [int(f.getPath().getName().removeprefix(FOLDER)) for f in files.globStatus(folder.suffix(f"/{FOLDER}*")) or []]
+    if stored and buckets not in (None, *stored):
+        raise ValueError(f"the index at {path} has {stored[0]} buckets, not {buckets}")
+    buckets = stored[0] if stored else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files.mkdirs(folder.suffix(f"/{FOLDER}{buckets}"))
     table = f"text_digests_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {table} (digest BINARY, keep_id {id_type}) USING parquet "
-              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+              f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}/{FOLDER}{buckets}'")
     return table
 
 

@@ -5,6 +5,8 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
+
 from quarry.llm import decontaminate, exact_dedup
 from tests.llm.brute import lower, random_texts, table
 
@@ -28,6 +30,22 @@ def test_copies_match_plain_grouping_and_later_loads_find_the_index(spark, scrat
     assert exact_dedup.add_documents(table(spark, []), index).count() == 0
 
 
+def test_an_index_opened_again_finds_every_copy(spark, scratch):
+    texts = random_texts(9, 150, 4)
+    first = exact_dedup.open_index(spark, f"{scratch}/index", buckets=5)
+    kept = exact_dedup.drop_exact_copies(table(spark, enumerate(texts)), first).count()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = exact_dedup.open_index(spark, f"{scratch}/index")
+        assert exact_dedup.drop_exact_copies(table(spark, enumerate(texts, 1_000)), again).count() == 0
+        assert spark.table(again).count() == kept == len(set(texts))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    with pytest.raises(ValueError, match="5 buckets"):
+        exact_dedup.open_index(spark, f"{scratch}/index", buckets=4)
+
+
 def test_passages_match_plain_search_in_one_block_and_in_many(spark):
     rng = random.Random(3)
     items = [*enumerate(random_texts(5, 15, 20, 12)), (50, "Two WORDS"), (51, ""), (52, None), (53, "...")]
