@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import map_texts
+from quarry.llm.rows import map_texts, sample_by_hash
 
 Features = Callable[[bytes], list[float]]
 
@@ -88,20 +88,17 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
-    """``doc_id, label, text`` of at most ``rows`` labelled documents.
+    """``doc_id, label, text`` of about ``rows`` labelled documents at most, chosen by a hash of their id.
 
-    Beyond that many, those with the smallest hash of their id are taken, a
-    uniform choice that does not depend on partitioning. The chosen ids are few
-    enough to be broadcast, so the texts stay where they lie.
+    The chosen ids are few enough to be broadcast, so the texts stay where they lie.
     """
-    chosen = labels.filter(F.col(target).isNotNull()).select("doc_id", F.col(target).alias("label")) \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = sample_by_hash(labels.filter(F.col(target).isNotNull()).select("doc_id", F.col(target).alias("label")), "doc_id", rows)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def labelled_features(documents: DataFrame, labels: DataFrame, target: str, features: Features,
                       rows: int = 60_000) -> tuple[np.ndarray, np.ndarray]:
-    """Features and 0/1 labels of at most ``rows`` labelled documents, on the driver."""
+    """Features and 0/1 labels of about ``rows`` labelled documents at most, on the driver."""
     found = labelled_texts(documents, labels, target, rows)
     table = map_texts(found, F.col("text"), lambda texts: [[features(t) for t in texts]], "features array<double>",
                       keep=("doc_id", "label")).select("row.doc_id", "row.label", "features").toPandas()

@@ -128,7 +128,7 @@ def sum_differences(block: pa.Table) -> pa.Table:
                      "value": join(value), "seen": np.full(sum(map(len, a)), len(terms))})
 
 
-def source_distances(groups: DataFrame, shares: DataFrame, at_once: int = 250, cells: int = 2_000_000) -> DataFrame:
+def source_distances(groups: DataFrame, shares: DataFrame, at_once: int = 250, cells: int = 250_000) -> DataFrame:
     """``lang, a, b, value``: how far every two groups of a language are apart, by their numbers.
 
     ``groups`` has ``lang, group`` (numbered from 0 in each language), ``groups``

@@ -19,14 +19,16 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import map_texts
+from quarry.llm.rows import map_texts, sample_by_hash
 from quarry.llm.text import LOWER
 from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
 BUCKETS = 1 << 16
-HIDDEN = re.compile(rb"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-DECLARED = re.compile(rb"<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-z]+)", re.I)
+# Each pattern goes through a page once, however malformed: a comment or script without an end
+# runs to the end of the page, a tag to the next one, and white space is not tried twice.
+HIDDEN = re.compile(rb"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*+>|\Z)|<[^<>]*+>?", re.S | re.I)
+DECLARED = re.compile(rb"<html\b[^<>]*?\blang\s*+=\s*+[\"']?+\s*+([a-z]+)", re.I)
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -54,10 +56,10 @@ class Languages:
         return total - total.max(initial=-np.inf)
 
 
-def learn_languages(documents: DataFrame, rows: int = 20_000, languages: int = 100) -> Languages:
-    """Fits the sequences of at most ``rows`` documents (``doc_id, text, lang``), the choice being by a hash
-    of their ids; the ``languages`` most frequent ones are told apart."""
-    sample = documents.filter("lang IS NOT NULL").select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def learn_languages(documents: DataFrame, rows: int = 20_000) -> Languages:
+    """Fits the sequences of about ``rows`` documents (``doc_id, text, lang``) at most, the choice being by a hash
+    of their ids; all of their languages are told apart."""
+    sample = sample_by_hash(documents.filter("lang IS NOT NULL"), "doc_id", rows).select("doc_id", "text", "lang")
 
     def count(texts: list[bytes], names: list[str]) -> list:
         sums: dict[str, np.ndarray] = {}
@@ -68,11 +70,9 @@ def learn_languages(documents: DataFrame, rows: int = 20_000, languages: int = 1
 
     counts = map_texts(sample, F.col("text"), count, "n array<struct<lang: string, bucket: int, n: bigint>>", ("doc_id",),
                        F.col("lang")).select(F.inline("n")).groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    names = sorted(counts.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index[:languages])
+    names = sorted(counts.lang.unique())
     table = np.full((len(names), BUCKETS), 0.1)
-    for i, name in enumerate(names):
-        own = counts[counts.lang == name]
-        table[i, own.bucket.to_numpy(int)] += own.n.to_numpy(float)
+    table[np.searchsorted(names, counts.lang.to_numpy(str)), counts.bucket.to_numpy(int)] += counts.n.to_numpy(float)
     return Languages(names, np.log(table / table.sum(axis=1, keepdims=True)))
 
 

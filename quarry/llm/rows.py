@@ -28,6 +28,15 @@ def keep_rows(documents: DataFrame, id_column: str, key: Column, stays: DataFram
     return joined.withColumn("n", first).filter("n = 1").select("row.*")
 
 
+def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows if there are at most ``most``, else about as many: those whose ``key`` has a hash below a limit.
+
+    A uniform choice that does not depend on partitioning and needs no sorting.
+    """
+    share = most / max(rows.count(), 1)
+    return rows if share >= 1 else rows.filter(F.xxhash64(key) < int((2 * share - 1) * 2**63))
+
+
 def map_texts(documents: DataFrame, text: Column, function: Callable[..., Sequence], fields: str,
               keep: Sequence[str] = ("*",), beside: Column | None = None,
               at_once: int = 500) -> DataFrame:

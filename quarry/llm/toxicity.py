@@ -60,13 +60,12 @@ def stem(word: bytes) -> bytes:
     return word[:STEM] + b"*"
 
 
-def learn_lexicon(labelled: DataFrame, labels: DataFrame, rows: int = 30_000, least: int = 5, ratio: float = 5.0,
-                  words: int = 5_000) -> dict[bytes, float]:
+def learn_lexicon(labelled: DataFrame, labels: DataFrame, rows: int = 30_000, least: int = 5, ratio: float = 5.0) -> dict[bytes, float]:
     """Insults with their weights: the log of how much likelier a toxic text has the word than another one.
 
     Takes words and word beginnings that ``least`` toxic texts have and that are
-    ``ratio`` times as frequent there, at most ``words`` of them, and those of
-    INSULTS that the labelled texts (at most ``rows``) don't contradict.
+    ``ratio`` times as frequent there, and those of INSULTS that the labelled
+    texts (about ``rows`` at most, which bounds the lexicon) don't contradict.
     """
     texts = labelled_texts(labelled, labels, "toxic", rows)
 
@@ -82,7 +81,7 @@ def learn_lexicon(labelled: DataFrame, labels: DataFrame, rows: int = 30_000, le
         .withColumn("weight", F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1)))
     start = [w.encode() for w in INSULTS.split()]
     telling = (F.col("t") >= least) & (F.col("weight") >= float(np.log(ratio)))
-    learned = counts.filter(telling).orderBy(F.desc("weight"), "term").limit(words).collect()
+    learned = counts.filter(telling).collect()
     known = counts.filter(F.col("term").isin(start) & (F.col("t") + F.col("c") >= least)).collect()
     lexicon = dict.fromkeys(start, float(np.log(ratio))) | {bytes(r.term): r.weight for r in [*known, *learned]}
     return {word: w for word, w in lexicon.items() if w > 1}

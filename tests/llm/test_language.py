@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from time import monotonic
 
 import pytest
 
@@ -46,5 +47,23 @@ def test_no_evidence_and_empty_tables(spark, languages):
     assert language.page_languages(pages, nothing).first().lang is None
 
 
+def test_every_language_is_told_apart(spark):
+    """Also where there are very many; each has words of its own here."""
+    text = lambda i: f"{chr(0x4E00 + i)}a " * 20
+    rows = [(i, text(i), f"l{i:03}") for i in range(130)]
+    found = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert found.names == [lang for _, _, lang in rows]
+    assert all(found.likelihood(text(i).encode(), 1.0).argmax() == i for i in range(130))
+
+
+@pytest.mark.parametrize("part", [b"<!--", b"<script ", b"<html lang", b"<html lang= ", b"</script  ", b"<", b" ", b"<html lang=" + b" " * 5_000])
+def test_malformed_pages_take_time_in_proportion(part):
+    page, begun = b"<html><script>" + part * (1_000_000 // len(part)), monotonic()
+    language.page_text(page[14:]), language.page_text(page), language.DECLARED.search(page[14:])
+    assert monotonic() - begun < 3
+
+
 def test_visible_text():
+    assert language.page_text(b"a<!-- never closed <b>c") == b"a "
+    assert language.page_text(b"<p>a<b class=x<i>b") == b" a  b"
     assert language.page_text(b"<a href='x'>A &amp; B</a><!-- c --><style>p{}</style>").split() == [b"A", b"&", b"B"]
