@@ -69,18 +69,22 @@ def share_of_total(df: DataFrame, key: str | Sequence[str], measure: Column, nam
         share_name, F.try_divide(F.col(name).cast("double") * F.lit(scale), total.cast("double")))
 
 
-def collapse_rare(df: DataFrame, col: str, numerator: int, denominator: int, label: str = "Other") -> DataFrame:
+def collapse_rare(df: DataFrame, col: str, numerator: int, denominator: int, label: str = "Other",
+                  total: Column | None = None) -> DataFrame:
     """Relabels values whose share of rows is strictly below numerator/denominator.
 
+    NULL is no value: it stays NULL, and its rows don't count in the total unless
+    another ``total`` is given.
+
     The comparison is done in integers, ``denominator * n < numerator * total``,
     so a threshold like 1.7% has no floating-point edge. Counting is one
     partial aggregation; the per-value counts are small and joined back.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    total = scalar(counts, F.sum("__n"))
+    counts = df.dropna(subset=[col]).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    total = scalar(counts, F.sum("__n")) if total is None else total
     rare = counts.filter(F.lit(denominator) * F.col("__n") < F.lit(numerator) * total) \
         .select(F.col(col).alias("__rare_value"), F.lit(True).alias("__is_rare"))
-    joined = df.join(rare, df[col].eqNullSafe(rare["__rare_value"]), "left")
+    joined = df.join(rare, df[col] == rare["__rare_value"], "left")
     return joined.withColumn(col, F.when(F.col("__is_rare"), F.lit(label)).otherwise(F.col(col))) \
         .drop("__rare_value", "__is_rare")
 

@@ -51,13 +51,11 @@ def media_longest_movies(shows: DataFrame, first_year: int = 1980, last_year: in
     return top_k(movies, [F.col("runtime").desc(), F.col("id").asc()], k).select("id", "title", "runtime")
 
 
-def media_runtime_effect(shows: DataFrame, latest: DataFrame) -> DataFrame:
+def media_runtime_effect(shows: DataFrame) -> DataFrame:
     """Correlation of runtime with rating, and with revenue where revenue is known (> 0)."""
     movies = shows.filter((F.col("kind") == MOVIE_KIND) & F.col("runtime").isNotNull())
-    revenue = latest.filter(F.col("media_type") == "movie").select("id", "revenue")
-    joined = movies.join(revenue, "id", "left")
     known = F.when(F.col("revenue") > 0, F.col("revenue"))
-    return joined.agg(F.count(F.lit(1)).alias("n"), pearson("runtime", "vote_average").alias("corr_rating"),
+    return movies.agg(F.count(F.lit(1)).alias("n"), pearson("runtime", "vote_average").alias("corr_rating"),
                       pearson(F.when(known.isNotNull(), F.col("runtime")), known).alias("corr_revenue"))
 
 
@@ -181,8 +179,8 @@ def runtime_rating_regression(latest: DataFrame) -> DataFrame:
         .when(ok, F.lit(None).cast("double")).alias("r2"))
 
 
-def _shows(spark: SparkSession, folder: str) -> DataFrame:
-    return shows_unique(read_table(spark, folder, "api_titles"), read_table(spark, folder, "title_catalog"))
+def _shows(spark: SparkSession, folder: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    return shows_unique(read_table(spark, folder, "api_titles"), read_table(spark, folder, "title_catalog"), carry)
 
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,7 +196,7 @@ def media_longest_movies_from_tables(spark: SparkSession, folder: str) -> DataFr
 
 
 def media_runtime_effect_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return media_runtime_effect(_shows(spark, folder), _latest(spark, folder))
+    return media_runtime_effect(_shows(spark, folder, ("revenue",)))
 
 
 def media_peak_series_year_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,8 +71,8 @@ def apps_quarantine_job(listings: DataFrame, trusted_path: str, quarantine_path:
 
 
 def relabelled(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows with rare categories relabelled 'Other'."""
-    return collapse_rare(cleaned, "category", RARE_NUMERATOR, RARE_DENOMINATOR, OTHER)
+    """Cleaned rows with rare categories relabelled 'Other'; every cleaned row counts in the total."""
+    return collapse_rare(cleaned, "category", RARE_NUMERATOR, RARE_DENOMINATOR, OTHER, scalar(cleaned, F.count(F.lit(1))))
 
 
 def unique_apps(cleaned: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ clean AS (
   WHERE TRY_CAST(replace(replace(installs, '+', ''), ',', '') AS BIGINT) IS NOT NULL),
 counts AS (SELECT category, count(*) AS n FROM clean GROUP BY category),
 rel AS (
-  SELECT c.* REPLACE (CASE WHEN 1000 * k.n < 17 * (SELECT count(*) FROM clean) THEN 'Other'
+  SELECT c.* REPLACE (CASE WHEN c.category IS NOT NULL AND 1000 * k.n < 17 * (SELECT count(*) FROM clean) THEN 'Other'
                            ELSE c.category END AS category)
   FROM clean c JOIN counts k ON c.category IS NOT DISTINCT FROM k.category),
 uniq AS (

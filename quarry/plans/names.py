@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parse import whole_number
 from quarry.operators.relational import best_row_per_key, scalar, top_k
+from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
 
 NAME_COLUMNS = ["given_name", "sex", "total", "birth_year"]
 
 
 def read_names_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The names CSV with its header, every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """The names CSV with its header, every column as text exactly as written."""
+    return read_csv(spark, path)
 
 
 def names_profile(names: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def names_report_job(spark: SparkSession, source_csv: str, target: str) -> DataF
             "earliest_rows": names_earliest_rows(names),
         }
         for name, df in reports.items():
-            df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False) \
+            df.repartition(1).write.mode("overwrite").option("ignoreNullFields", False) \
                 .json(f"{target.rstrip('/')}/reports/{name}")
         export_names(names, f"{target.rstrip('/')}/export")
     finally:

@@ -12,6 +12,8 @@ fetch, one catalog runtime per title, so counts are not inflated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,9 +115,11 @@ def star_schema_job(spark: SparkSession, movies_path: str, series_path: str, cat
     return publish_star_schema(shows, dim_show_path, dim_actor_path, fact_path)
 
 
-def shows_unique(api_titles: DataFrame, catalog: DataFrame) -> DataFrame:
+def shows_unique(api_titles: DataFrame, catalog: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (kind, id) for analysis: newest fetch, drama and romance, movies of
-    1980-1990, and one runtime per catalog title (the largest readable one)."""
+    1980-1990, and one runtime per catalog title (the largest readable one).
+
+    ``carry`` names further columns of the newest fetch to keep."""
     latest = drama_romance(api_titles_latest(api_titles))
     released = iso_date("release_date")
     movies = latest.filter((F.col("media_type") == "movie") & released.between(
@@ -126,11 +130,11 @@ def shows_unique(api_titles: DataFrame, catalog: DataFrame) -> DataFrame:
         F.lit(MOVIE_KIND).alias("kind"), "id", "title", "original_language", "overview",
         lead_name("cast").alias("main_actor"), "popularity", "release_date", "vote_average", "vote_count",
         F.when(F.col("__title").isNotNull(), F.col("__runtime")).otherwise(F.col("runtime").cast("int"))
-        .alias("runtime"))
+        .alias("runtime"), *carry)
     series = latest.filter(F.col("media_type") == "tv").select(
         F.lit(SERIES_KIND).alias("kind"), "id", F.col("name").alias("title"), "original_language", "overview",
         lead_name("cast").alias("main_actor"), "popularity", F.col("first_air_date").alias("release_date"),
-        "vote_average", "vote_count", F.lit(None).cast("int").alias("runtime"))
+        "vote_average", "vote_count", F.lit(None).cast("int").alias("runtime"), *carry)
     return movies.unionByName(series)
 
 

@@ -288,7 +288,7 @@ def best_row_per_key_of(rows: DataFrame) -> DataFrame:
 
 
 def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state's percentage of all sale rows (NULL state included as its own group)."""
+    """Each state's percentage of all sale rows that have a state."""
     return relational.share_of_total(_sales(spark, folder), "state", F.count(F.lit(1)))
 
 

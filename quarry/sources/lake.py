@@ -44,6 +44,7 @@ def land_raw_zone(spark: SparkSession, source: str, root: str, run_date: str | d
     name to its dataset; a source is a file of that name or a folder of part
     files. Each row keeps its source's name (else that of its file).
     ``run_date``'s files of every dataset are replaced; other dates stay unchanged.
+    A line is a row, so a line break inside a quoted field ends the row.
     """
     day = as_date(run_date)
     known = F.filter(F.split("_metadata.file_path", "/"), lambda part: part.isin(*datasets))

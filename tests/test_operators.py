@@ -55,9 +55,11 @@ def test_first_of_copies_keeps_smallest_line(spark):
 
 
 def test_collapse_rare_and_shares(spark):
-    df = spark.createDataFrame([("A",)] * 983 + [("B",)] * 16 + [(None,)], "c string")
-    out = {r.c: r.n for r in share_of_total(collapse_rare(df, "c", 17, 1000), "c", F.count(F.lit(1))).collect()}
-    assert out == {"A": 983, "Other": 17}
+    df = spark.createDataFrame([("A",)] * 984 + [("B",)] * 16 + [("C",)] * 17 + [(None,)] * 5, "c string")
+    count = lambda rows: {r.c: r["count"] for r in rows.groupBy("c").count().collect()}
+    assert count(collapse_rare(df, "c", 16, 1017)) == {"A": 984, "B": 16, "C": 17, None: 5}
+    assert count(collapse_rare(df, "c", 17, 1017)) == {"A": 984, "Other": 16, "C": 17, None: 5}
+    assert count(collapse_rare(df, "c", 17, 1017, total=F.lit(1022))) == {"A": 984, "Other": 33, None: 5}
     shares = share_of_total(df, "c", F.count(F.lit(1))).collect()
     assert abs(sum(r.share for r in shares) - 100.0) < 1e-9
 
