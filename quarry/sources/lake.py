@@ -8,9 +8,8 @@ Layout conventions:
 * an upserted table is a set of merges ``<root>/merge=<name>``, each with the
   newest row per key of one batch. A merge writes its own rows only; readers
   take the newest row per key over all merges;
-* a small table of totals is a series of complete versions ``<root>/version=<n>``.
-  Readers use the highest committed version, so a failed write never leaves
-  a half-written table visible.
+* a table of totals is a set of sums ``<root>/batch=<n>``, one for each batch of a
+  stream; readers add them up.
 """
 
 from __future__ import annotations
@@ -110,82 +109,6 @@ def read_newest(spark: SparkSession, root: str, keys: Sequence[str], newest_firs
     return newest_per_key(spark.read.parquet(root).drop("merge"), keys, newest_first)
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of an upserted table whose write committed (a ``_SUCCESS`` marker exists)."""
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    out = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_versioned(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The highest committed version of an upserted table (or the given one); None if empty."""
-    versions = committed_versions(spark, root)
-    if version is None:
-        if not versions:
-            return None
-        version = versions[-1]
-    return spark.read.parquet(f"{root.rstrip('/')}/version={version}")
-
-
-def upsert_newest(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-                  newest_first: Sequence[Column], version: int | None = None) -> int:
-    """Merges ``updates`` into the table at ``root``: one row per key, the newest wins.
-
-    The new version is the newest row per key over the previous version and
-    the updates, written as a complete table. Re-merging rows already merged,
-    or merging in any order or split, yields the same rows, so reruns are
-    idempotent. ``version`` pins the version number (a stream passes its batch
-    id, so a replayed batch rewrites the same version); by default it is one
-    past the highest committed version. Returns the version written.
-    """
-    versions = committed_versions(spark, root)
-    if version is None:
-        version = (versions[-1] + 1) if versions else 0
-    previous = [v for v in versions if v < version]
-    merged = updates.select(*updates.columns)
-    if previous:
-        base = spark.read.parquet(f"{root.rstrip('/')}/version={previous[-1]}")
-        merged = base.unionByName(merged)
-    newest = newest_per_key(merged, keys, newest_first)
-    newest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
-    return version
-
-
-def remove_version(spark: SparkSession, root: str, version: int) -> None:
-    """Deletes one version folder of an upserted table. Callers pass only versions
-    they wrote themselves in the same run."""
-    fs, path = _fs(spark, f"{root.rstrip('/')}/version={version}")
-    if fs.exists(path):
-        fs.delete(path, True)
-
-
-class VersionsWritten:
-    """Tracks the versions a long-running job wrote, and removes the superseded ones.
-
-    Only versions recorded here (written by this process in this run) are ever
-    removed, and the ``keep`` newest always stay, so a reader that listed the
-    table a moment ago still finds the version it chose.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
-        self._spark, self._root, self._keep, self._versions = spark, root, keep, []
-
-    def add(self, version: int) -> None:
-        if version not in self._versions:
-            self._versions.append(version)
-        self._versions.sort()
-        while len(self._versions) > self._keep:
-            remove_version(self._spark, self._root, self._versions.pop(0))
-
-
 def register_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet",
                    partitioned: bool = False, options: Mapping[str, str] | None = None) -> DataFrame:
     """Makes a lake directory queryable by name, discovering its partitions.

@@ -7,16 +7,16 @@ the same id and the same files) overwrites exactly what its first attempt
 wrote, so no row is lost or applied twice across stops and restarts.
 
 * ``run_titles_upsert``: newest fetch per title, merged into the table that batch merges fill, too.
-* ``run_seller_revenue``: running completed revenue per seller, kept in
-  Spark's state store and published as a versioned table.
+* ``run_seller_revenue``: running completed revenue per seller.
 * ``run_daily_units``: daily completed units with a lateness rule decided
   per row, so the totals do not depend on arrival order; each day is emitted
   once the load clock passes its deadline and again when its totals change, and
   late rows go to their own table.
-  The per-day totals are a small versioned table that each batch adds to.
 
-The two jobs that keep totals number their versions by batch, so a new checkpoint
-needs a new table; they raise an error otherwise.
+The last two write each batch's own sums as plain Parquet, and readers add them up.
+So a batch costs what its rows cost, and Spark keeps no state between batches. A new
+checkpoint would read all rows again, so it needs a new table; the jobs raise an error
+otherwise.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ from quarry.plans.sales import COMPLETED
 from quarry.operators.relational import scalar
 from quarry.operators.sets import newest_per_key
 from quarry.plans.zones import latest_titles
-from quarry.sources.lake import (VersionsWritten, committed_versions, merge_newest, path_exists, read_versioned,
-                                 upsert_newest)
+from quarry.sources.lake import merge_newest, path_exists
+
+REVENUE_SUMS = "seller_id bigint, revenue decimal(38,2), n_rows bigint, batch bigint"
+DAILY_SUMS = "sold_on date, units bigint, n_on_time bigint, n_late bigint, max_loaded_at timestamp_ntz, batch bigint"
 
 
 def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int | None) -> DataFrame:
@@ -40,9 +42,14 @@ def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int |
     return reader.parquet(source_dir)
 
 
-def _check_totals(spark: SparkSession, checkpoint: str, table_root: str) -> None:
-    if committed_versions(spark, table_root) and not path_exists(spark, f"{checkpoint}/metadata"):
-        raise ValueError(f"{table_root} holds totals of another checkpoint; a new one would count its rows again")
+def _check_totals(spark: SparkSession, checkpoint: str, root: str) -> None:
+    if path_exists(spark, root) and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{root} holds totals of another checkpoint; a new one would count its rows again")
+
+
+def _read_sums(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All batches' sums; none before the first batch."""
+    return spark.read.schema(schema).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], schema)
 
 
 def _run(stream_writer) -> None:
@@ -73,28 +80,23 @@ def run_titles_upsert(spark: SparkSession, source_dir: str, schema: str, table_r
 
 def run_seller_revenue(spark: SparkSession, source_dir: str, schema: str, table_root: str, checkpoint: str,
                        max_files: int | None = None, status: str = COMPLETED) -> DataFrame:
-    """Keeps the completed revenue and row count per seller while sale rows stream in.
-
-    The running totals live in the state store (checkpointed); each batch emits
-    the sellers it changed (update mode), which are upserted into version
-    ``batch_id`` of the totals table, the latest batch winning per seller.
-    """
+    """Keeps the completed revenue and row count per seller while sale rows stream in, and returns them."""
     _check_totals(spark, checkpoint, table_root)
-    rows = _source(spark, source_dir, schema, max_files).filter(F.col("status") == F.lit(status))
-    totals = rows.groupBy("seller_id").agg(
-        F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("n_rows"))
 
-    written = VersionsWritten(spark, table_root)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        revenue = F.coalesce(F.sum(F.col("quantity") * F.col("unit_price")), F.lit(0)).cast("decimal(38,2)")
+        batch.groupBy("seller_id").agg(revenue.alias("revenue"), F.count(F.lit(1)).alias("n_rows")) \
+            .write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("__batch", F.lit(batch_id))
-        written.add(upsert_newest(batch.sparkSession, table_root, stamped, ["seller_id"],
-                                  [F.col("__batch").desc()], version=batch_id))
+    _run(_source(spark, source_dir, schema, max_files).filter(F.col("status") == F.lit(status)).writeStream.foreachBatch(add)
+         .option("checkpointLocation", checkpoint))
+    return seller_revenue(spark, table_root)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
-    table = read_versioned(spark, table_root)
-    return None if table is None else table.select("seller_id", "revenue", "n_rows")
+
+def seller_revenue(spark: SparkSession, table_root: str) -> DataFrame:
+    """The totals of all batches so far."""
+    return _read_sums(spark, table_root, REVENUE_SUMS).groupBy("seller_id") \
+        .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("n_rows").alias("n_rows"))
 
 
 def on_time(lateness_days: int = 2):
@@ -108,42 +110,31 @@ def run_daily_units(spark: SparkSession, source_dir: str, schema: str, out_root:
     """Streams completed sale rows into a per-day totals table and a late-rows table.
 
     Whether a row is late is decided from its own sale day and load time, so
-    totals do not depend on the order rows arrive in. Each batch adds its
-    per-day sums to the previous version of the daily table (one row per day)
-    and writes version ``batch_id``; it writes its late rows under
+    totals do not depend on the order rows arrive in. Each batch writes its
+    per-day sums under ``daily/batch=<id>``, its late rows under
     ``late/batch_id=<id>`` and the closed days that it closed or changed under
-    ``closed/batch_id=<id>``. Rows of any status move the load clock. A replayed batch rewrites exactly these outputs
-    from the same previous version, so nothing is counted twice, and the work
-    per batch grows with the number of days, not with the stream's history.
+    ``closed/batch_id=<id>``. Rows of any status move the load clock. A replayed
+    batch rewrites exactly these outputs, so nothing is counted twice.
     """
     daily_root = f"{out_root}/daily"
     _check_totals(spark, checkpoint, daily_root)
     counts = F.col("status").eqNullSafe(F.lit(status))
     rows = _source(spark, source_dir, schema, max_files).withColumns(
         {"on_time": counts & on_time(lateness_days), "late": counts & ~on_time(lateness_days)})
-    written = VersionsWritten(spark, daily_root)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
         try:
-            partial = batch.groupBy("sold_on").agg(
-                F.coalesce(F.sum(F.when(F.col("on_time"), F.col("quantity"))), F.lit(0)).cast("bigint")
-                .alias("units"),
+            batch.groupBy("sold_on").agg(
+                F.coalesce(F.sum(F.when(F.col("on_time"), F.col("quantity"))), F.lit(0)).cast("bigint").alias("units"),
                 F.count_if("on_time").alias("n_on_time"), F.count_if("late").alias("n_late"),
-                F.max("loaded_at").alias("max_loaded_at"))
-            earlier = [v for v in committed_versions(session, daily_root) if v < batch_id]
-            previous = read_versioned(session, daily_root, earlier[-1]) if earlier else None
-            merged = partial if previous is None else previous.unionByName(partial)
-            daily = merged.groupBy("sold_on").agg(
-                F.sum("units").cast("bigint").alias("units"), F.sum("n_on_time").cast("bigint").alias("n_on_time"),
-                F.sum("n_late").cast("bigint").alias("n_late"), F.max("max_loaded_at").alias("max_loaded_at"))
-            daily.write.mode("overwrite").parquet(f"{daily_root}/version={batch_id}")
+                F.max("loaded_at").alias("max_loaded_at")).write.mode("overwrite").parquet(f"{daily_root}/batch={batch_id}")
             batch.filter("late").drop("on_time", "late").write.mode("overwrite") \
                 .parquet(f"{out_root}/late/batch_id={batch_id}")
-            current = read_versioned(session, daily_root, batch_id)
-            _emit_closed_days(previous, current, f"{out_root}/closed/batch_id={batch_id}", lateness_days)
-            written.add(batch_id)
+            sums = _read_sums(session, daily_root, DAILY_SUMS)
+            before, now = (_closed_days(_add_days(sums.filter(F.col("batch") < end)), lateness_days) for end in (batch_id, batch_id + 1))
+            now.exceptAll(before).write.mode("overwrite").parquet(f"{out_root}/closed/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -154,17 +145,16 @@ def _deadline(lateness_days: int):
     return F.to_timestamp(F.date_add(F.col("sold_on"), lateness_days + 1)).cast("timestamp_ntz")
 
 
-def _emit_closed_days(previous: DataFrame | None, current: DataFrame, path: str, lateness_days: int) -> None:
-    """Writes the days whose deadline the load clock has passed, with their totals so far,
-    unless an earlier batch wrote the same. The clock is the latest load time seen."""
-    totals = ["sold_on", "units", "n_on_time", "n_late"]
+def _add_days(sums: DataFrame) -> DataFrame:
+    """Each day's totals over the given batches."""
+    return sums.groupBy("sold_on").agg(*[F.sum(c).alias(c) for c in ("units", "n_on_time", "n_late")], F.max("max_loaded_at").alias("max_loaded_at"))
 
-    def closed(daily: DataFrame) -> DataFrame:
-        clock = scalar(daily, F.max("max_loaded_at"))
-        return daily.filter((_deadline(lateness_days) <= clock) & (F.col("n_on_time") + F.col("n_late") > 0)).select(*totals)
 
-    days = closed(current) if previous is None else closed(current).exceptAll(closed(previous))
-    days.write.mode("overwrite").parquet(path)
+def _closed_days(daily: DataFrame, lateness_days: int) -> DataFrame:
+    """The days whose deadline the load clock has passed, with their totals. The clock is the latest load time seen."""
+    clock = scalar(daily, F.max("max_loaded_at"))
+    return daily.filter((_deadline(lateness_days) <= clock) & (F.col("n_on_time") + F.col("n_late") > 0)) \
+        .select("sold_on", "units", "n_on_time", "n_late")
 
 
 def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
@@ -175,7 +165,7 @@ def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
 def daily_units(spark: SparkSession, out_root: str, lateness_days: int = 2) -> DataFrame:
     """The latest per-day totals, with ``closed`` true once the load clock (the latest
     load time seen) has passed the day's lateness deadline."""
-    daily = read_versioned(spark, f"{out_root}/daily")
+    daily = _add_days(_read_sums(spark, f"{out_root}/daily", DAILY_SUMS))
     clock = scalar(daily, F.max("max_loaded_at"))
     return daily.filter("n_on_time + n_late > 0").select("sold_on", "units", "n_on_time", "n_late", (_deadline(lateness_days) <= clock)
                         .alias("closed"))

@@ -10,7 +10,7 @@ import pytest
 
 from quarry.operators.sets import newest_per_key
 from quarry.plans import media, sales, zones
-from quarry.sources.lake import merge_newest, read_versioned
+from quarry.sources.lake import merge_newest
 from quarry.streaming import jobs
 from tests.oracle import normalized
 
@@ -82,15 +82,14 @@ def test_daily_units_do_not_depend_on_arrival_order(spark, scratch):
     assert results[0] == results[1] == [("2024-01-10", 12, 2, 1, True), ("2024-01-20", 2, 1, 0, False)]
 
 
-def test_superseded_versions_written_in_the_run_are_removed(spark, scratch):
+def test_a_batch_adds_only_its_own_sums_and_new_checkpoints_are_refused(spark, scratch):
     source, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
-    for i in range(5):
-        _arrive(spark, [(i, i, 1, Decimal("1"), "Concluído", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))],
+    for i in range(3):
+        _arrive(spark, [(i, i % 2, 1, Decimal("1"), "Concluído", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))],
                 SALE_SCHEMA, source, f"f{i}")
-    jobs.run_seller_revenue(spark, f"{source}/*", SALE_SCHEMA, table, ckpt, max_files=1)
-    versions = sorted(d for d in os.listdir(table) if d.startswith("version="))
-    assert versions == ["version=3", "version=4"]
-    assert read_versioned(spark, table).count() == 5
+    totals = jobs.run_seller_revenue(spark, f"{source}/*", SALE_SCHEMA, table, ckpt, max_files=1)
+    assert {r.seller_id: r.n_rows for r in totals.collect()} == {0: 2, 1: 1}
+    assert [spark.read.parquet(f"{table}/batch={i}").count() for i in range(3)] == [1, 1, 1]
     with pytest.raises(ValueError, match="another checkpoint"):
         jobs.run_seller_revenue(spark, f"{source}/*", SALE_SCHEMA, table, f"{ckpt}-new")
 

@@ -14,7 +14,7 @@ from quarry.plans import admissions, names, zones
 from quarry.plans.catalog import CATALOG_COLUMNS
 from quarry.sources import files, lake
 from quarry.sources.files import read_json_arrays, write_json_arrays
-from quarry.sources.lake import read_versioned, upsert_newest
+from quarry.sources.lake import merge_newest, read_newest
 
 
 def _catalog_line(ref, source, title, year="1985", genres="Drama", runtime="90"):
@@ -113,8 +113,8 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch):
     for i, parts in enumerate(([a, b], [b, a], [rows], [rows, rows])):
         root = os.path.join(scratch, f"table{i}")
         for part in parts:
-            upsert_newest(spark, root, spark.createDataFrame(part, schema), ["k"], order)
-        results.append(sorted((r.k, r.v) for r in read_versioned(spark, root).collect()))
+            merge_newest(spark.createDataFrame(part, schema), root, ["k"], order)
+        results.append(sorted((r.k, r.v) for r in read_newest(spark, root, ["k"], order).collect()))
     assert all(r == [(1, "new"), (2, "only"), (3, "newer")] for r in results)
 
 
