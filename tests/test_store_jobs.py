@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from quarry.plans import audit, catalog_tables, customers, trusted_sales
+from quarry.plans import audit, catalog_tables, customers, release, titles, trusted_sales
 from tests.oracle import assert_matches_sql
 
 SALES = ("sale_id long, seller_id long, customer_id long, customer_name string, product_id long, product_name string, channel string, "
@@ -34,7 +34,13 @@ def sale(sale_id, loaded_at=at(1), status="Concluído", customer=1, product=1, s
     (customers.products_bought_together_from_tables, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (customers.customer_cohort_retention_from_tables, customers.CUSTOMER_COHORT_RETENTION_SQL),
     (audit.broken_references_from_tables, audit.BROKEN_REFERENCES_SQL),
-    (catalog_tables.catalog_relational_from_tables, catalog_tables.CATALOG_TITLES_SQL)])
+    (catalog_tables.catalog_relational_from_tables, catalog_tables.CATALOG_TITLES_SQL),
+    (customers.customer_value_scores_from_tables, customers.CUSTOMER_VALUE_SCORES_SQL),
+    (trusted_sales.monthly_revenue_restated_from_tables, trusted_sales.MONTHLY_REVENUE_RESTATED_SQL),
+    (trusted_sales.stock_cover_from_tables, trusted_sales.STOCK_COVER_SQL),
+    (release.store_release_from_tables, release.STORE_RELEASE_SQL),
+    (titles.title_audience_changes_from_tables, titles.TITLE_AUDIENCE_CHANGES_SQL),
+    (titles.title_links_from_tables, titles.TITLE_LINKS_SQL)])
 def test_matches_sql(spark, data_root, tables, query, sql):
     assert assert_matches_sql(query(spark, f"{data_root}/{tables}"), f"{data_root}/{tables}", sql) > 0
 
@@ -129,3 +135,33 @@ def test_catalog_gaps_are_filled_by_the_most_frequent_text(spark, scratch):
     got = catalog_tables.catalog_relational_job(catalog, scratch).orderBy("title_ref").collect()
     assert list(map(tuple, got)) == [("movies.csv", "tt1", None, 1988, None, "Comedy", 2, 3), ("movies.csv", "tt2", None, None, None, None, 0, 0)]
     assert spark.read.parquet(f"{scratch}/artists").count() == 2
+
+
+def test_equal_customers_score_alike(spark, scratch):
+    """Six of ten customers bought once; nobody has fewer purchases than they."""
+    bought = [1] * 6 + [2, 3, 3, 9]
+    rows = [sale(100 * c + i, customer=c) for c, n in enumerate(bought) for i in range(n)]
+    got = customers.customer_value_scores(spark.createDataFrame(rows, SALES), scratch).collect()
+    assert {r.customer_id: r.frequency_score for r in got} == {**{c: 1 for c in range(6)}, 6: 4, 7: 4, 8: 4, 9: 5}
+    assert {r.recency_score for r in got} == {1}
+
+
+def test_restated_month_tells_late_sales_from_corrections(spark):
+    """January closes as the third of February starts."""
+    rows = [sale(1, at(6)), sale(2, at(2, 2), price="1.00"), sale(3, at(3, 2), price="10.00"),  # in time, in time, late
+            sale(4, at(6), price="5.00"), sale(4, at(9, 3), status="Cancelado", price="5.00"), sale(5, at(6), status="Em aberto"), sale(5, at(7, 2), price="4.00")]
+    got = trusted_sales.monthly_revenue_restated(spark.createDataFrame(rows + rows[:2], SALES)).collect()
+    assert list(map(tuple, got)) == [(dt.date(2018, 1, 1), *map(Decimal, ("8.50", "17.50", "10.00", "-1.00")))]
+
+
+def test_release_holds_no_person(spark, scratch):
+    """The people are made up for the test."""
+    sales = spark.createDataFrame([sale(1, customer=7000000001, seller=2, names=("Ana Lima", "Lamp"))], SALES)
+    sellers = spark.createDataFrame([(2, "Rui Sá", "Acre")], "seller_id long, seller_name string, state string")
+    dependents = spark.createDataFrame([(3, "Bia Sá", dt.date(2001, 2, 3), 2)], "dependent_id long, dependent_name string, born_on date, seller_id long")
+    (row,) = release.store_release_job(sales, sellers, dependents, "caju", scratch).collect()
+    assert (row.customer_key, row.seller_state, row.n_dependents) == ("4e9d569d2618f9c704c35c650939b0d659e1ac16", "Acre", 1)
+    for name in ("sales", "sellers", "dependents"):
+        text = str(spark.read.parquet(f"{scratch}/{name}").collect())
+        assert not any(private in text for private in ("Ana", "Rui", "Bia", "7000000001", "date(2001"))
+    assert spark.read.parquet(f"{scratch}/dependents").columns == ["dependent_key", "birth_year", "seller_key"]
