@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import defaultdict
@@ -69,3 +70,19 @@ def test_passages_match_plain_search_in_one_block_and_in_many(spark):
         got = decontaminate.find_test_passages(table(spark, texts), benchmark, width=6, words_at_once=at_once).collect()
         assert sorted((r.row.doc_id, r.n_words, sum(h.stop - h.start for h in r.hits), r["items"]) for r in got) == want
     assert decontaminate.find_test_passages(table(spark, texts), benchmark.limit(0)).filter("size(hits) > 0").count() == 0
+
+
+def test_long_test_texts_are_cut_without_losing_a_window():
+    text = " ".join(f"w{i}" for i in range(23))
+    for most in (3, 5, 22, 100):
+        passages = [p.decode().split() for p in decontaminate.cut_long(text.encode(), 3, most)]
+        windows = [tuple(p[i:i + 3]) for p in passages for i in range(len(p) - 2)]
+        assert windows == [(f"w{i}", f"w{i + 1}", f"w{i + 2}") for i in range(21)] and max(map(len, passages)) <= most
+    assert decontaminate.cut_long(b"two words", 3, 9) == [b"two words"]
+
+
+def test_two_million_test_words_stay_small():
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(200_000)]
+    items = [(str(i), " ".join(rng.choices(words, k=2_000)).encode()) for i in range(1_000)]
+    assert len(pickle.dumps(decontaminate.TestWindows(items, 10), protocol=5)) < 100_000_000
