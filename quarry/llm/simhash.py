@@ -222,9 +222,11 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     members = links.select("a", "b").unionAll(links.select("b", "b")).toDF("a", "b")
     joined = connected_components(members, "a", "b").select(F.col("member").alias("fingerprint"), "component")
     group = F.coalesce("component", "fingerprint")
-    parts_of = prints.join(joined, "fingerprint", "left").select("fingerprint", "smallest", group.alias("g"))
-    least = parts_of.groupBy("g").agg(F.min("smallest").alias("component_id"))
-    parts_of.join(least, "g").select("fingerprint", "component_id", F.col("g").alias("group")).write.parquet(f"{folder}/groups")
+    # Written, so that adaptive execution can split the join where one group has very many fingerprints.
+    prints.join(joined, "fingerprint", "left").select("fingerprint", "smallest", group.alias("g")).write.parquet(f"{folder}/parts")
+    parts_of = spark.read.parquet(f"{folder}/parts")
+    parts_of.groupBy("g").agg(F.min("smallest").alias("component_id")).write.parquet(f"{folder}/least")
+    parts_of.join(spark.read.parquet(f"{folder}/least"), "g").select("fingerprint", "component_id", F.col("g").alias("group")).write.parquet(f"{folder}/groups")
     return rows.join(spark.read.parquet(f"{folder}/groups"), "fingerprint") \
         .select("doc_id", "fingerprint", "component_id", "group")
 
