@@ -165,3 +165,23 @@ def test_release_holds_no_person(spark, scratch):
         text = str(spark.read.parquet(f"{scratch}/{name}").collect())
         assert not any(private in text for private in ("Ana", "Rui", "Bia", "7000000001", "date(2001"))
     assert spark.read.parquet(f"{scratch}/dependents").columns == ["dependent_key", "birth_year", "seller_key"]
+
+
+def test_recommendations_find_held_out_purchases(spark, scratch):
+    """Made-up customers buy mostly from one of four shelves; one purchase of each is held out."""
+    rng = random.Random(6)
+    rows, held_out, owned = [], {}, {}
+    for customer in range(120):
+        shelf = customer % 4
+        bought = rng.sample(range(10 * shelf, 10 * shelf + 10), 6) + [40 + rng.randrange(3)]
+        held_out[customer], *owned[customer] = bought
+        rows += [sale(1_000 * customer + p, customer=customer, product=p) for p in owned[customer]]
+    rows.append(sale(999_999, customer=500, product=77))
+    got = customers.product_recommendations(spark.createDataFrame(rows, SALES), scratch).collect()
+    offers = {c: [r.product_id for r in sorted(got, key=lambda r: r["rank"]) if r.customer_id == c] for c in [*owned, 500]}
+    assert all(len(set(o)) == 5 and not set(o) & set(owned.get(c, [77])) for c, o in offers.items())
+    popular = [p for p, _ in Counter(p for o in owned.values() for p in o).most_common()]
+    hits = sum(held_out[c] in offers[c] for c in owned)
+    by_popularity = sum(held_out[c] in [p for p in popular if p not in owned[c]][:5] for c in owned)
+    assert hits > 0.9 * len(owned) > 3 * by_popularity
+    assert customers.product_recommendations(spark.createDataFrame([], SALES), f"{scratch}/empty").count() == 0
