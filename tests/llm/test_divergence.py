@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -59,6 +60,13 @@ def test_reports_match_comparing_everything(spark, least, leading, at_once):
     assert set(map(tuple, got)) == plain_divergence(rows, least, leading)
 
 
+def test_terms_in_many_parts_give_the_same_distances(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "source_distances", partial(divergence.source_distances, cells=60))
+    rows = made_up_rows(9, 200)
+    got = divergence.source_divergence(table(spark, rows), 2, 10, 3).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_divergence(rows, 2, 10))
+
+
 def test_skyband_keeps_exactly_what_few_dominate():
     rng = np.random.default_rng(2)
     for size in (0, 1, 700):
