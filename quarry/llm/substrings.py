@@ -11,10 +11,11 @@ are paths which several of them walk. The graph is never stored edge by edge:
    pieces of all documents compact into one row by grouping, however many copies
    there are. Only where paths part, so that an anchor has different pieces, are
    those rows opened into windows, to find the first document of each.
-3. Joined back through their coordinates in the source, the pieces tell which
-   words of a document are covered.
+3. Each repeated span knows its coordinates in the first document that has it.
+   The words found there are digested, and a span is removed from a later
+   document only if the words at its own coordinates have the same 128-bit digest.
 
-Windows are equal when their anchors' and their own 64-bit hashes are.
+Hashes of 64 bits thus propose what is equal, and the source texts decide.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2 ** 64)
 LAST = 2 ** 63 - 1
 KEY = ("doc", "digest")
+SOURCE = ("source_doc", "source_digest", "source_start", "source_stop")
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
@@ -73,9 +75,27 @@ def row_key(id_column: str, text_column: str) -> list[Column]:
     return [F.coalesce(F.col(id_column), F.lit(LAST)).alias("doc"), F.xxhash64(text_column).alias("digest")]
 
 
-def covered_words(texts: DataFrame, size: int, anchor: int) -> DataFrame:
-    """The ranges of words (``start, stop``) of ``texts`` (``doc, digest, text``) that lie in windows
-    which a text with a smaller ``doc`` has too; a range may be returned in overlapping parts."""
+def digest_words(words: list[bytes], start: int, stop: int) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words[start:stop]))
+
+
+def digest_sources(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The digest (``proof``) of the words at every different source of ``spans``, read from ``texts``."""
+    places = spans.select(*SOURCE).distinct().groupBy(F.col("source_doc").alias("doc"), F.col("source_digest").alias("digest")) \
+        .agg(F.collect_list(F.struct("source_start", "source_stop")).alias("places"))
+
+    def digest(batch: list[bytes], places: list[list[dict]]) -> list:
+        split = map(bytes.split, batch)
+        return [[[p | {"proof": digest_words(words, *p.values())} for p in wanted] for words, wanted in zip(split, places)]]
+
+    found = map_texts(texts.join(places, [*KEY]), F.col("text"), digest,
+                      "proofs array<struct<source_start: bigint, source_stop: bigint, proof: binary>>", KEY, F.col("places"))
+    return found.select(F.col("row.doc").alias("source_doc"), F.col("row.digest").alias("source_digest"), F.inline("proofs")).distinct()
+
+
+def repeated_words(texts: DataFrame, size: int, anchor: int) -> DataFrame:
+    """The ranges of words (``start, stop``) of ``texts`` (``doc, digest, text``) that lie in windows whose hashes
+    a text with a smaller ``doc`` has too, and the digest of that text's words (``proof``). Ranges may overlap."""
     spark = texts.sparkSession
     folder = work_folder(spark, "shared-passages")
 
@@ -107,35 +127,47 @@ def covered_words(texts: DataFrame, size: int, anchor: int) -> DataFrame:
     places = spark.read.parquet(f"{folder}/pieces")
 
     # One row for each different piece. Where an anchor has only one, all its windows were first in the same document.
-    places.groupBy("anchor", "piece").agg(F.min("doc").alias("owner"), F.max("size").alias("size")) \
+    first = F.min(F.struct(*KEY, "start")).alias("source")
+    places.groupBy("anchor", "piece").agg(first, F.max("doc").alias("last"), F.max("size").alias("size")) \
         .write.parquet(f"{folder}/paths")
     paths = spark.read.parquet(f"{folder}/paths")
     forks = paths.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     straight = paths.join(forks, "anchor", "left_anti").select(
-        "anchor", "piece", "owner", F.lit(0).alias("low"), (F.col("size") - 1).alias("high"))
+        "anchor", "piece", "source", F.lit(0).alias("low"), (F.col("size") - 1).alias("high"))
 
     # Other pieces are opened, as each of their windows may have been first elsewhere.
     opened = places.join(forks, "anchor").groupBy("anchor", "piece") \
-        .agg(F.min("doc").alias("first"), F.first("windows").alias("windows")) \
-        .select("anchor", "piece", "first", F.posexplode("windows").alias("at", "window"))
+        .agg(first, F.max("doc").alias("last"), F.first("windows").alias("windows")) \
+        .select("anchor", "piece", "last", "source", F.posexplode("windows").alias("at", "window")) \
+        .withColumn("source", F.col("source").withField("start", F.col("source.start") + F.col("at")))
     opened.write.parquet(f"{folder}/windows")
     opened = spark.read.parquet(f"{folder}/windows")
-    owners = opened.groupBy("anchor", "window").agg(F.min("first").alias("owner"))
-    # Neighbouring windows that the same document has first go together again.
-    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "piece", "owner").orderBy("at"))
-    spans = opened.join(owners, ["anchor", "window"]).withColumn("run", run).groupBy("anchor", "piece", "owner", "run") \
-        .agg(F.min("at").alias("low"), F.max("at").alias("high")).drop("run").unionByName(straight)
-    return places.drop("windows", "size").join(spans, ["anchor", "piece"]).filter("owner < doc") \
-        .select(*KEY, (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + size).alias("stop"))
+    owners = opened.groupBy("anchor", "window").agg(F.min("source").alias("source"))
+    # Neighbouring windows that follow on one another in the same source go together again.
+    begin = F.col("source").withField("start", F.col("source.start") - F.col("at"))
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "piece", "begin").orderBy("at"))
+    parted = opened.drop("source").join(owners, ["anchor", "window"]).filter("source.doc < last") \
+        .withColumn("begin", begin).withColumn("run", run).groupBy("anchor", "piece", "begin", "run") \
+        .agg(F.min("source").alias("source"), F.min("at").alias("low"), F.max("at").alias("high")).drop("begin", "run")
+    source = F.col("source")
+    straight.unionByName(parted).select(
+        "anchor", "piece", "low", "high", source["doc"].alias("source_doc"), source["digest"].alias("source_digest"),
+        source["start"].alias("source_start"), (source["start"] + F.col("high") - F.col("low") + size).alias("source_stop")) \
+        .write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    proven = spans.join(digest_sources(texts, spans), [*SOURCE])
+    return places.drop("windows", "size").join(proven, ["anchor", "piece"]).filter("source_doc < doc").select(
+        *KEY, (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + size).alias("stop"), "proof")
 
 
 def cut_words(text: bytes, ranges: list[dict] | None) -> tuple[int, int, bytes]:
-    """The text's number of words, how many of them lie in a range, and the others joined by a space."""
+    """The text's number of words, how many of them lie in a range whose digest they have, and the others joined by a space."""
     words = text.split()
     edges = np.zeros(len(words) + 1, np.int64)
     for r in ranges or []:
-        edges[r["start"]] += 1
-        edges[r["stop"]] -= 1
+        if digest_words(words, r["start"], r["stop"]) == r["proof"]:
+            edges[r["start"]] += 1
+            edges[r["stop"]] -= 1
     stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
     return len(words), len(words) - len(stay), b" ".join(words if len(stay) == len(words) else [words[i] for i in stay])
 
@@ -152,8 +184,8 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     empty table gives an empty result. ``anchor`` is at most ``size``.
     """
     texts = documents.select(*row_key(id_column, text_column), F.col(text_column).alias("text"))
-    ranges = covered_words(texts, size, anchor).groupBy(*KEY).agg(
-        F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    ranges = repeated_words(texts, size, anchor).groupBy(*KEY).agg(
+        F.collect_set(F.struct("start", "stop", "proof")).alias("ranges"))
     rows = documents.select(F.struct(*keep).alias("row"), *row_key(id_column, text_column),
                             F.col(text_column).alias("text")).join(ranges, [*KEY], "left")
     return map_texts(rows, F.col("text"), lambda texts, ranges: list(zip(*map(cut_words, texts, ranges), strict=True)),

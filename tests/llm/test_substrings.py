@@ -49,3 +49,18 @@ def test_equal_runs_have_equal_hashes_wherever_they_stand():
     whole = substrings.hash_runs(substrings.hash_words(made), 7)
     part = substrings.hash_runs(substrings.hash_words(made[100:140]), 7)
     assert (whole[100:134] == part).all() and len(set(whole.tolist())) == 294
+
+
+def test_words_other_than_those_at_the_source_stay():
+    ranges = [{"start": 0, "stop": 3, "proof": substrings.digest_words([b"z", b"a", b"b", b"c"], 1, 4)}]
+    assert substrings.cut_words(b"a b c d", ranges) == (4, 3, b"d")
+    assert substrings.cut_words(b"a b x d", ranges) == (4, 0, b"a b x d")
+
+
+def test_sources_are_read_at_their_coordinates(spark):
+    texts = spark.createDataFrame([(1, 10, "a b c d"), (1, 10, "a b c d"), (2, 20, "e f")], "doc bigint, digest bigint, text string")
+    spans = spark.createDataFrame([(1, 10, 1, 3), (1, 10, 1, 3), (1, 10, 0, 4), (2, 20, 0, 1)],
+                                  ", ".join(f"{c} bigint" for c in substrings.SOURCE))
+    got = {(r.source_doc, r.source_start, r.source_stop): bytes(r.proof) for r in substrings.digest_sources(texts, spans).collect()}
+    digest = lambda text: substrings.digest_words(text.split(), 0, 9)
+    assert got == {(1, 1, 3): digest(b"b c"), (1, 0, 4): digest(b"a b c d"), (2, 0, 1): digest(b"e")}
