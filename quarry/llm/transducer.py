@@ -11,6 +11,10 @@ such costs, but neighbours: two pieces can follow one another only when merging
 their joined text gives just these two. Other neighbours cost infinitely much,
 and exactly one way through is left: the encoding that merging would give.
 
+The vocabulary is compiled into an automaton once. Composing it with a word gives
+the arcs between the word's characters, and one pass over these, in order, keeps
+the cheapest way to each character.
+
 No piece runs from one word into the next, so texts are encoded word by word, and
 words that occur again are not encoded again. Most vocabularies have no piece of
 letters and punctuation either; with these, the two are encoded apart.
@@ -19,8 +23,12 @@ letters and punctuation either; with these, the two are encoded apart.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from heapq import merge
+from itertools import chain
 from math import inf
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -49,6 +57,18 @@ def normalise(text: str, vocabulary: Vocabulary) -> str:
     return SPACE + text if text and vocabulary.dummy_prefix else text
 
 
+class Remembered(dict):
+    """The results of a function by its argument, each computed when first asked for."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        value = self[key] = self.function(key)
+        return value
+
+
 class Transducer:
     """Encodes and decodes texts with a vocabulary that has byte fallback and no character map."""
 
@@ -57,22 +77,26 @@ class Transducer:
             raise ValueError("the model needs byte fallback, no character map and no pieces of its own making")
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in vocabulary.normal):
             raise ValueError("a piece runs from one word into the next")
+        if any(vocabulary.scores[i] > 0 for i in vocabulary.normal.values()):
+            raise ValueError("a piece has a negative cost")
         self.vocabulary = vocabulary
         self.word = WORD if any(map(PART_BORDER.search, vocabulary.normal)) else WORD_PART
         self.costs = {p: -vocabulary.scores[i] for p, i in vocabulary.normal.items()}
-        self.longest = max(map(len, self.costs), default=1)
-        self.beginnings = ahocorasick.Automaton()
+        self.arcs = ahocorasick.Automaton()
         for piece in self.costs:
-            self.beginnings.add_word(piece, 0)
+            self.arcs.add_word(piece, piece)
+        self.arcs.make_automaton()
+        self.characters = {p for p in self.costs if len(p) == 1}
         self.unknown_cost = max(self.costs.values(), default=0) + UNKNOWN_PENALTY
         self.merges = lru_cache(100_000)(self._merges)
         self.follows = lru_cache(1_000_000)(self._follows)
-        self.words: dict[str, list[int]] = {}
+        self.cost = lru_cache(1_000_000)(self._neighbour_cost) if vocabulary.kind == BPE else self._piece_cost
+        self.words = Remembered(self.encode_word)
         self.bytes = {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
         self.output = {i: p.replace(SPACE, " ").encode() for p, i in vocabulary.normal.items()} | self.bytes
 
     def __reduce__(self):
-        return Transducer, (self.vocabulary,)
+        return compiled, (self.vocabulary,)
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
         """How merging forms the piece from its characters: each merge's cost, and the first and last part after it.
@@ -105,61 +129,51 @@ class Transducer:
             else:
                 j += 1
 
+    def _neighbour_cost(self, before: str, piece: str) -> float:
+        return 0.0 if self.merges(piece) and (not before or self._follows(before, piece)) else inf
+
+    def _piece_cost(self, before: str, piece: str) -> float:
+        return self.costs.get(piece, self.unknown_cost)
+
+    def compose(self, word: str) -> Iterable[tuple[int, str]]:
+        """The transducer's arcs that fit the word: each piece in it with its last character's place, in the order of
+        these places and the longest first. A character without a piece has an arc of its own, for its bytes."""
+        if not self.arcs:
+            return enumerate(word)
+        if self.characters.issuperset(word):
+            return self.arcs.iter(word)
+        unknown = ((i, c) for i, c in enumerate(word) if c not in self.characters)
+        return merge(self.arcs.iter(word), unknown, key=itemgetter(0))
+
     def path(self, word: str) -> list[str]:
         """The pieces of the word's cheapest way through; a character without a piece stands for itself."""
-        return self.merge_path(word) if self.vocabulary.kind == BPE else self.score_path(word)
-
-    def score_path(self, word: str) -> list[str]:
         best, back = [0.0] + [inf] * len(word), [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                cost = best[start] + self.costs.get(piece, self.unknown_cost if end - start == 1 else inf)
-                if cost < best[end]:
-                    best[end], back[end] = cost, piece
+        cost = self.cost
+        for last, piece in self.compose(word):
+            end = last + 1
+            # No cost is negative, so an arc that starts no cheaper than the best way to its end can't improve on that.
+            if best[end] and best[start := end - len(piece)] < best[end]:
+                total = best[start] + cost(back[start], piece)
+                if total < best[end]:
+                    best[end], back[end] = total, piece
         pieces, end = [], len(word)
         while end:
             pieces.append(back[end])
             end -= len(back[end])
         return pieces[::-1]
 
-    def merge_path(self, word: str) -> list[str]:
-        """The same where only neighbours have costs. At most one way of finite cost leads to each character,
-        so the search takes the longest piece first, goes back where no piece can follow, and meets no
-        character twice."""
-        costs, merges, follows = self.costs, self.merges, self.follows
-        reach, longest = self.beginnings.longest_prefix, self.longest
-        pieces, before, at, end, size = [], "", 0, len(word), reach(word[:longest]) or 1
-        while at < end:
-            piece = word[at:at + size]
-            if (piece in costs and merges(piece) or len(piece) == 1) and (not at or follows(before, piece)):
-                pieces.append(piece)
-                before = piece
-                at += len(piece)
-                size = reach(word[at:at + longest]) or 1
-                continue
-            size = len(piece) - 1
-            while not size:
-                size = len(pieces.pop()) - 1
-                at -= size + 1
-                before = pieces[-1] if pieces else ""
-        return pieces
-
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> tuple[int, ...]:
         normal, by_byte, pieces = self.vocabulary.normal, self.vocabulary.byte_ids, self.path(word)
         ids = (*map(normal.get, pieces),)
         if None in ids:
             ids = tuple(i for p in pieces for i in ([normal[p]] if p in normal else [by_byte[b] for b in p.encode()]))
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        self.words[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for word in self.word.findall(normalise(text, self.vocabulary)):
-            ids += self.words.get(word) or self.encode_word(word)
-        return ids
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        words = self.word.findall(normalise(text, self.vocabulary))
+        return list(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are no UTF-8 become replacement characters."""
@@ -167,6 +181,12 @@ class Transducer:
         return text[1:] if self.vocabulary.dummy_prefix and text[:1] == " " else text
 
 
+@lru_cache(2)
+def compiled(vocabulary: Vocabulary) -> Transducer:
+    """The vocabulary's transducer, which a Python worker keeps from one task to the next."""
+    return Transducer(vocabulary)
+
+
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text",
                  keep: tuple[str, ...] = ("*",)) -> DataFrame:
     """``row`` (the kept columns), ``ids``, the text's pieces, and ``exact``: whether decoding them gives the text back.

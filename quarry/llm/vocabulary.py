@@ -27,6 +27,9 @@ class Vocabulary:
     squeeze_spaces: bool
     character_map: bytes
 
+    def __hash__(self) -> int:
+        return hash((self.kind, *self.pieces))
+
 
 def default_model() -> str:
     """The model file in the folder that TOKENIZER_DIR names."""

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pickle
 import random
 
 import pytest
@@ -67,3 +68,29 @@ def test_tables(spark):
     assert all((r.n_tokens == 0) == (not r.row.text) for r in counted)
     assert transducer.encode_texts(table(spark, []), vocabulary).count() == 0
     assert token_counts.count_tokens(table(spark, []), vocabulary).count() == 0
+
+
+def all_ways(word, mine):
+    """Every way to write the word with pieces, and with single characters that have none."""
+    if not word:
+        yield []
+    for end in range(1, len(word) + 1):
+        if word[:end] in mine.costs or end == 1 and word[0] not in mine.costs:
+            yield from ([word[:end], *rest] for rest in all_ways(word[end:], mine))
+
+
+def test_the_path_is_the_cheapest_of_all(unigram_file):
+    for file in (default_model(), unigram_file):
+        mine = transducer.Transducer(read_vocabulary(file))
+        for word in ("▁the", "▁station", "ereading", "▁▁x日é", "日\x01", "▁Queue"):
+            cost = lambda way: sum(map(mine.cost, ["", *way], way))
+            ways = [*all_ways(word, mine)]
+            cheapest = min(map(cost, ways))
+            assert cost(mine.path(word)) == pytest.approx(cheapest) and cheapest < float("inf")
+            if file == default_model():
+                assert [w for w in ways if cost(w) == cheapest] == [mine.path(word)]
+
+
+def test_workers_compile_a_vocabulary_once():
+    mine = transducer.Transducer(read_vocabulary(default_model()))
+    assert pickle.loads(pickle.dumps(mine)) is pickle.loads(pickle.dumps(mine))
