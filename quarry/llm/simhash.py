@@ -194,7 +194,8 @@ def link_through_points(prints: DataFrame, distance: int) -> DataFrame:
     hubs = points.groupBy("point").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("n"))
     if not odd:
         hubs = hubs.filter("n > 1")
-    return far.join(hubs, "point").filter("a <> b").select("a", "b").distinct()
+    # A merge join, as Spark's estimate leaves out how many points each fingerprint has, and would broadcast them all.
+    return far.join(hubs.hint("merge"), "point").filter("a <> b").select("a", "b").distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 4,

@@ -54,6 +54,13 @@ def test_links_connect_all_close_fingerprints(spark, distance, parts, crowd):
     assert groups(made, lambda a, b: (a, b) in both) == groups(made, close)
 
 
+@pytest.mark.parametrize("distance", [3, 4])
+def test_points_around_fingerprints_are_never_broadcast(spark, distance):
+    links = simhash.link_through_points(spark.createDataFrame([(i, i) for i in range(4)], "a bigint, f bigint"), distance)
+    assert {(r.a, r.b) for r in links.collect()} >= {(1, 0), (2, 0), (3, 0)}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_thresholds_cover_the_distance_at_least_cost():
     cost, chosen = simhash.choose_thresholds([1e9, 10, 10, 10], [16] * 4, 1000, 4)
     assert sum(t + 1 for t in chosen) == 5 and chosen[0] == -1 and cost > 0
