@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -85,6 +86,25 @@ def test_one_id_has_its_newest_name_on_all_facts(spark, scratch):
     assert sum(r.amount for r in got) == Decimal("12.50")
 
 
+def exchanged(df) -> list[set[str]]:
+    """The columns of each exchange between tasks in the query's plan."""
+    def nodes(node):
+        yield node
+        for i in range(node.children().size()):
+            yield from nodes(node.children().apply(i))
+    plan = df._jdf.queryExecution().executedPlan().executedPlan()
+    return [set(re.findall(r"(\w+)#", node.output().mkString(" "))) for node in nodes(plan) if node.nodeName() == "Exchange"]
+
+
+def test_versions_are_judged_before_they_meet(spark):
+    sales = spark.createDataFrame([sale(1, at(1)), sale(1, at(2), quantity=0), sale(2, at(1), status=None), sale(2, at(2)), sale(3, at(1)),
+                                   sale(3, at(2), status=None), sale(4, quantity=None), sale(5, status="concluído")], SALES)
+    bought = customers.purchases(sales)
+    assert bought.columns == [*sales.columns, "month"]
+    assert [(r.sale_id, r.loaded_at, r.month) for r in bought.collect()] == [(2, at(2), dt.date(2018, 1, 1))]
+    assert exchanged(bought.select("customer_id", "month")) == [{"sale_id", "loaded_at", "customer_id", "month", "counts"}]
+
+
 @pytest.mark.parametrize("at_once", [1_000, 2])
 def test_pairs_in_small_and_in_divided_baskets(spark, scratch, at_once):
     rng = random.Random(2)
