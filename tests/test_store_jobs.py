@@ -87,7 +87,7 @@ def test_one_id_has_its_newest_name_on_all_facts(spark, scratch):
 
 
 def exchanged(df) -> list[set[str]]:
-    """The columns of each exchange between tasks in the query's plan."""
+    """The columns of each exchange between tasks in the plan of a query that hasn't run yet."""
     def nodes(node):
         yield node
         for i in range(node.children().size()):
@@ -116,6 +116,21 @@ def test_pairs_in_small_and_in_divided_baskets(spark, scratch, at_once):
     assert all(r.lift == pytest.approx(r.n_baskets * 25 / (single[r.product_a] * single[r.product_b])) for r in got) and len(got) == len(set(got))
 
 
+def test_pairs_are_counted_where_they_are_made(spark):
+    items = spark.createDataFrame([(c, p) for c in range(4) for p in range(5)], "customer_id long, product_id long")
+    pairs = customers.basket_pairs(items, ["customer_id"], 2, 3)
+    assert not any({"product_a", "product_b"} <= columns for columns in exchanged(pairs))
+    assert sorted(map(tuple, pairs.collect())) == [(a, b, 4) for a, b in itertools.combinations(range(5), 2)]
+
+
+def test_unknown_products_and_customers_make_no_pairs(spark, scratch):
+    """They still count as baskets, as does a basket of one product."""
+    rows = [sale(10 * i + p, customer=c, product=p or None) for i, c in enumerate((1, 2, None, None, 3)) for p in range(3 if i < 4 else 2)]
+    got = customers.products_bought_together(spark.createDataFrame(rows, SALES), f"{scratch}/some").collect()
+    assert list(map(tuple, got)) == [(1, 2, 2, 2 * 4 / (4 * 3))]
+    assert customers.products_bought_together(spark.createDataFrame([], SALES), f"{scratch}/none").collect() == []
+
+
 def test_forecast_beats_repeating_the_last_months(spark):
     """On made-up products with a level and a season each, the last three months being held out."""
     rng = random.Random(3)
