@@ -189,6 +189,18 @@ def test_restated_month_tells_late_sales_from_corrections(spark):
     assert list(map(tuple, got)) == [(dt.date(2018, 1, 1), *map(Decimal, ("8.50", "17.50", "10.00", "-1.00")))]
 
 
+def test_restated_months_shuffle_each_sale_once(spark):
+    """Copies, unknown statuses, days and prices, and loads without a time keep their meaning."""
+    rows = [sale(1, at(6)), sale(1, at(6)), sale(1, at(9, 3), price="3.00"), sale(1, at(9, 3), price="3.00"),
+            sale(2, at(6)), sale(2, at(8), status=None), sale(3, at(6), price=None), sale(4, at(6), sold_on=None, price="7.00"),
+            sale(5, None, price="1.00"), sale(5, None, price="1.00"), sale(6, None, price="20.00"), sale(6, at(7), price="30.00")]
+    restated = trusted_sales.monthly_revenue_restated(spark.createDataFrame(rows, SALES))
+    assert [columns for columns in exchanged(restated) if "sale_id" in columns] == [{"sale_id", "loaded_at", "counts", "month", "quantity", "unit_price"}]
+    assert {r.month: tuple(r)[1:] for r in restated.collect()} == {
+        None: tuple(map(Decimal, ("0.00", "7.00", "0.00", "7.00"))),
+        dt.date(2018, 1, 1): tuple(map(Decimal, ("32.50", "34.00", "0.00", "1.50")))}
+
+
 def test_release_holds_no_person(spark, scratch):
     """The people are made up for the test."""
     sales = spark.createDataFrame([sale(1, customer=7000000001, seller=2, names=("Ana Lima", "Lamp"))], SALES)
